@@ -57,12 +57,13 @@ def _attach_requests(requests: DataFrame, ranked: DataFrame, columns: list[str])
             .select("request_id", F.col("rank").cast("int").alias("rank"), *columns))
 
 
-BY_SCORE = [F.col("score").desc(), F.col("business_id").asc()]
+def _by_score() -> list[Column]:
+    return [F.col("score").desc(), F.col("business_id").asc()]
 
 
 def trending_businesses(requests: DataFrame, scored_businesses: DataFrame, n: int = TOP_N) -> DataFrame:
     """The n best-scoring matches of each request, ranked by score, then id."""
-    ranked = _rank_per_request(trending_candidates(requests, scored_businesses), BY_SCORE, n)
+    ranked = _rank_per_request(trending_candidates(requests, scored_businesses), _by_score(), n)
     return _attach_requests(requests, ranked, ["business_id", "name", "score"])
 
 
@@ -71,14 +72,14 @@ def trending_by_name(requests: DataFrame, scored_businesses: DataFrame, n: int =
     matches = trending_candidates(requests, scored_businesses)
     per_name = Window.partitionBy("city", "category", "name").orderBy(F.col("business_id").desc())
     kept = matches.withColumn("_n", F.row_number().over(per_name)).where(F.col("_n") == 1).drop("_n")
-    ranked = _rank_per_request(kept, BY_SCORE, n)
+    ranked = _rank_per_request(kept, _by_score(), n)
     return _attach_requests(requests, ranked, ["business_id", "name", "score"])
 
 
 def trending_by_checkins(requests: DataFrame, scored_businesses: DataFrame, counts: DataFrame,
                          shortlist: int = 100, n: int = TOP_N) -> DataFrame:
     """The ``shortlist`` best-scoring matches, re-ranked by check-in count; n kept."""
-    short = _rank_per_request(trending_candidates(requests, scored_businesses), BY_SCORE, shortlist)
+    short = _rank_per_request(trending_candidates(requests, scored_businesses), _by_score(), shortlist)
     with_counts = (short.drop("rank")
                    .join(counts.select("business_id", "checkins"), "business_id", "left")
                    .withColumn("checkins", F.coalesce("checkins", F.lit(0)).cast("bigint")))

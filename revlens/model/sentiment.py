@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
@@ -50,12 +49,16 @@ class SingleLabelError(ValueError):
     """Raised when training data holds only one label."""
 
 
-def require_both_labels(train: DataFrame) -> None:
-    """Refuse to train on one class: MLlib would fit it and predict nonsense."""
-    seen = train.agg(F.countDistinct("label").alias("n")).first()["n"]
-    if seen < 2:
+def require_both_labels(train: DataFrame) -> int:
+    """Refuse to train on one class (MLlib would fit it and predict nonsense).
+
+    Returns the number of training rows, counted in the same pass.
+    """
+    stats = train.agg(F.count("*").alias("rows"), F.countDistinct("label").alias("labels")).first()
+    if stats["labels"] < 2:
         raise SingleLabelError(
-            f"training rows hold {seen} distinct label(s); both 0.0 and 1.0 are needed")
+            f"training rows hold {stats['labels']} distinct label(s); both 0.0 and 1.0 are needed")
+    return int(stats["rows"])
 
 
 def naive_bayes_pipeline(num_features: int = MODEL_BUCKETS, smoothing: float = 1.0) -> Pipeline:
@@ -72,12 +75,12 @@ def logistic_regression_pipeline(num_features: int = MODEL_BUCKETS) -> Pipeline:
 
 
 def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit after checking both labels are present; the training rows are
+    """Fit after checking both labels are present. The training rows are
     persisted for the duration, since the estimator passes over them more
     than once."""
-    require_both_labels(train)
     cached = train.select("text", "label").persist()
     try:
+        require_both_labels(cached)
         return pipeline.fit(cached)
     finally:
         cached.unpersist()
@@ -92,14 +95,6 @@ def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
                   "rawPrediction", "prediction"))
 
 
-@dataclass
-class Evaluation:
-    train_rows: int
-    test_rows: int
-    accuracy: float
-    majority_rate: float
-
-
 def evaluation_frame(predicted_test: DataFrame) -> DataFrame:
     """One row: test_rows, accuracy, majority_rate over predicted test rows."""
     return predicted_test.agg(
@@ -172,22 +167,27 @@ def load_model(path: str) -> PipelineModel:
 
 
 def retrain(current: DataFrame, models_root: str | None = None,
-            num_features: int = MODEL_BUCKETS) -> tuple[PipelineModel, DataFrame, str | None]:
+            num_features: int = MODEL_BUCKETS) -> tuple[PipelineModel, dict, str | None]:
     """Train on the training split, evaluate on the test split, save whatever the result.
 
-    Returns the model, a one-row metrics frame (train_rows, test_rows,
-    accuracy, majority_rate, num_features) and the saved folder.
+    Returns the model, the metrics (train_rows, test_rows, accuracy,
+    majority_rate, num_features) and the folder it was saved to.
     """
     rows = training_rows(current)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = fit(naive_bayes_pipeline(num_features), train)
-    metrics = (evaluation_frame(predict(model, test))
-               .select(F.lit(train.count()).cast("bigint").alias("train_rows"),
-                       F.col("test_rows").cast("bigint"), "accuracy", "majority_rate",
-                       F.lit(num_features).cast("int").alias("num_features")))
-    path = None
-    if models_root:
-        first = metrics.first()
-        path = save_model(model, models_root, first.asDict())
+    evaluated = evaluation_frame(predict(model, test)).first()
+    metrics = {
+        "train_rows": require_both_labels(train),
+        "test_rows": int(evaluated["test_rows"]),
+        "accuracy": evaluated["accuracy"],
+        "majority_rate": evaluated["majority_rate"],
+        "num_features": int(num_features),
+    }
+    path = save_model(model, models_root, metrics) if models_root else None
     return model, metrics, path
+
+
+METRICS_SCHEMA = ("train_rows bigint, test_rows bigint, accuracy double, majority_rate double, "
+                  "num_features int")

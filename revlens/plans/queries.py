@@ -23,7 +23,7 @@ from revlens.operators.reviews import (
     storable_condition,
     typed_reviews,
 )
-from revlens.session import ensure_utc, new_run_dir, store_dir
+from revlens.session import ensure_utc, new_run_dir, table_dir
 from revlens.sources.keyed import KeyedTable, replace_table
 from revlens.sources.tables import read_table, table_path
 from revlens.streaming import jobs as stream_jobs
@@ -44,7 +44,17 @@ def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return f"{store_dir(spark, tables_dir)}/{name}"
+    return table_dir(spark, tables_dir, name)
+
+
+def _stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current reviews written once to the shared folder and read back.
+
+    Jobs that use the current reviews more than once read this table, so the
+    de-duplication shuffle runs once per job, as it would against the stored
+    keyed review table.
+    """
+    return replace_table(_current(spark, tables_dir), _store(spark, tables_dir, "current_reviews"))
 
 
 def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -52,7 +62,7 @@ def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scorecard.business_scorecard(_current(spark, tables_dir))
+    return scorecard.business_scorecard(_stored_current(spark, tables_dir))
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -262,7 +272,7 @@ def friend_reviews_of_business(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def business_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = _current(spark, tables_dir)
+    current = _stored_current(spark, tables_dir)
     return discovery.business_view(_table(spark, tables_dir, "view_requests"),
                                    scorecard.business_scorecard(current),
                                    _edges(spark, tables_dir), current)
@@ -407,7 +417,7 @@ def trained_model(spark: SparkSession, tables_dir: str,
     """The naive Bayes pipeline trained on the training split (memoised per session)."""
     key = (id(spark), tables_dir, num_features)
     if key not in _MODELS:
-        rows = model_ops.training_rows(_current(spark, tables_dir))
+        rows = model_ops.training_rows(_stored_current(spark, tables_dir))
         _MODELS[key] = model_ops.fit(model_ops.naive_bayes_pipeline(num_features),
                                      rows.where(F.col("split") == "train"))
     return _MODELS[key]
@@ -415,10 +425,12 @@ def trained_model(spark: SparkSession, tables_dir: str,
 
 def retrain_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, evaluate on held-out reviews, and save to a new versioned folder."""
-    model, metrics, _ = model_ops.retrain(_current(spark, tables_dir),
+    model, metrics, _ = model_ops.retrain(_stored_current(spark, tables_dir),
                                           _store(spark, tables_dir, "models"))
     _MODELS[(id(spark), tables_dir, MODEL_BUCKETS)] = model
-    return spark.createDataFrame([metrics.first()], metrics.schema)
+    row = tuple(metrics[k] for k in ("train_rows", "test_rows", "accuracy", "majority_rate",
+                                     "num_features"))
+    return spark.createDataFrame([row], model_ops.METRICS_SCHEMA)
 
 
 def naive_bayes_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -426,7 +438,7 @@ def naive_bayes_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = model_ops.training_rows(_current(spark, tables_dir))
+    rows = model_ops.training_rows(_stored_current(spark, tables_dir))
     return model_ops.predict(trained_model(spark, tables_dir), rows.where(F.col("split") == "test"))
 
 
@@ -442,7 +454,7 @@ def sentiment_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFram
 
 def logistic_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy of naive Bayes and logistic regression on the same split."""
-    rows = model_ops.training_rows(_current(spark, tables_dir))
+    rows = model_ops.training_rows(_stored_current(spark, tables_dir))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     lr = model_ops.fit(model_ops.logistic_regression_pipeline(), train)
@@ -498,7 +510,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the topic with the saved model and keep the newest review per key."""
     run = new_run_dir(spark, "score-stream")
-    _, _, path = model_ops.retrain(_current(spark, tables_dir), f"{run}/models")
+    model_ops.save_model(trained_model(spark, tables_dir), f"{run}/models")
     model = model_ops.load_model(model_ops.latest_model_path(spark, f"{run}/models"))
     query = stream_jobs.start_scoring(_message_stream(spark, tables_dir), model, f"{run}/reviews",
                                       f"{run}/rejects", f"{run}/checkpoint")
@@ -560,6 +572,6 @@ def stream_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_jobs.start_batches(_message_stream(spark, tables_dir), handle,
                                       f"{run}/checkpoint")
     stream_jobs.run_until_caught_up(query)
-    stored = table.current()
+    stored = table.compact(f"{run}/reviews-compacted").current()
     card = scorecard.business_scorecard(stored.withColumn("label", star_label("stars")))
     return replace_table(card, f"{run}/scorecard", ["business_id"])

@@ -78,15 +78,23 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def store_dir(spark: SparkSession, tables_dir: str) -> str:
-    """Folder of the stored tables built from one input folder.
+def store_dir(spark: SparkSession, tables_dir: str) -> str | None:
+    """Folder of the stored tables built from one input folder, if one is configured.
 
-    ``revlens.store.dir`` names it explicitly; otherwise it lies below the
-    shared folder and is derived from the input path, so that re-running a job
-    on the same input finds and replaces its own tables.
+    ``revlens.store.dir`` names a stable root; below it each input folder gets
+    its own subfolder, so re-running a job on the same input finds and
+    replaces its own tables. Without it, jobs write to a new run folder below
+    the shared folder every time.
     """
     explicit = spark.conf.get("revlens.store.dir", None)
-    base = explicit.rstrip("/") if explicit else f"{shared_dir(spark)}/revlens-store"
+    if not explicit:
+        return None
     key = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(tables_dir) if "://" not in tables_dir
                      else tables_dir).hex[:16]
-    return f"{base}/{key}"
+    return f"{explicit.rstrip('/')}/{key}"
+
+
+def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """Where a job stores table ``name``: below the configured store, else in a new run folder."""
+    root = store_dir(spark, tables_dir)
+    return f"{root}/{name}" if root else new_run_dir(spark, name)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from revlens.model.sentiment import predict
+from revlens.model.sentiment import latest_model_path, load_model, predict
 from revlens.operators.keyed import latest_per_key
 from revlens.sources.keyed import KeyedTable
 from revlens.sources.tables import MESSAGE_SCHEMA
@@ -76,13 +76,16 @@ def review_table(spark: SparkSession, path: str) -> KeyedTable:
 
 
 def start_scoring(stream: DataFrame, model: PipelineModel, table_path: str, rejects_path: str,
-                  checkpoint: str, available_now: bool = True) -> StreamingQuery:
+                  checkpoint: str, available_now: bool = True,
+                  model_version: str | None = None) -> StreamingQuery:
     """Classify every valid review on the stream and upsert it into the review table.
 
     The model is loaded by the caller once, before the query starts; a new
     model is adopted by restarting the query with it on the same checkpoint.
-    Invalid messages go to ``rejects_path`` with their reason.
+    Invalid messages go to ``rejects_path`` with their reason. With
+    ``model_version`` each stored row also records the model that scored it.
     """
+    columns = list(SCORED_COLUMNS) + (["model_version"] if model_version else [])
     spark = stream.sparkSession
     table = review_table(spark, table_path)
     rejected = KeyedTable(spark, rejects_path, ["partition", "offset"], ["partition"])
@@ -93,13 +96,30 @@ def start_scoring(stream: DataFrame, model: PipelineModel, table_path: str, reje
             rejected.upsert(rejects(decoded), batch_id)
             valid = valid_reviews(decoded).withColumnRenamed("review", "text")
             scored = predict(model, valid).withColumnRenamed("text", "review")
-            table.upsert(scored.select(*SCORED_COLUMNS), batch_id)
+            if model_version:
+                scored = scored.withColumn("model_version", F.lit(model_version))
+            table.upsert(scored.select(*columns), batch_id)
         finally:
             decoded.unpersist()
 
     return start_batches(stream, handle, checkpoint, available_now)
 
 
+def start_scoring_with_latest(stream: DataFrame, models_root: str, table_path: str,
+                              rejects_path: str, checkpoint: str,
+                              available_now: bool = True) -> StreamingQuery:
+    """Start scoring with the most recently registered model.
+
+    To adopt a newly retrained model, stop the running query and call this
+    again with the same checkpoint: the stream resumes after the last
+    finished micro-batch, and later batches are scored by the new model.
+    """
+    path = latest_model_path(stream.sparkSession, models_root)
+    version = path.rstrip("/").rsplit("/", 1)[-1]
+    return start_scoring(stream, load_model(path), table_path, rejects_path, checkpoint,
+                         available_now, model_version=version)
+
+
 def start_routing(stream: DataFrame, log_path: str, rejects_path: str, checkpoint: str,
                   available_now: bool = True) -> StreamingQuery:
     """Split the stream into a log of valid review messages and a rejects table."""

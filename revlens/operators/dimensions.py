@@ -113,3 +113,17 @@ def checkin_counts(businesses: DataFrame, checkins: DataFrame) -> DataFrame:
     return (businesses.select("business_id")
             .join(counts, "business_id", "left")
             .select("business_id", F.coalesce("checkins", F.lit(0)).cast("bigint").alias("checkins")))
+
+
+def checkin_hour_profile(checkins: DataFrame) -> DataFrame:
+    """Check-ins per business, weekday (1 = Sunday .. 7 = Saturday) and hour of day.
+
+    Lists are exploded in place and counted with a partial aggregate, so a
+    business with thousands of check-ins adds one small row per map task.
+    """
+    parsed = F.transform(F.coalesce(split_list("date"), F.array().cast("array<string>")),
+                         lambda x: F.try_to_timestamp(x, F.lit(TIME_FORMAT)))
+    return (checkins.select("business_id", F.explode(parsed).alias("t"))
+            .where(F.col("t").isNotNull())
+            .groupBy("business_id", F.dayofweek("t").alias("weekday"), F.hour("t").alias("hour"))
+            .agg(F.count("*").alias("checkins")))

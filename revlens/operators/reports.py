@@ -183,3 +183,17 @@ def popular_business_pages(requests: DataFrame, per_day: int = 5) -> DataFrame:
     return (daily.withColumn("rank", F.row_number().over(window))
             .where(F.col("rank") <= per_day)
             .select("day", F.col("rank").cast("int").alias("rank"), "business_id", "requests", "users"))
+
+
+def business_star_gap(businesses: DataFrame, current: DataFrame) -> DataFrame:
+    """Listed business rating against the mean star value of its current reviews.
+
+    A large gap marks a listing whose rating no longer reflects what reviewers
+    say. Businesses without a rated current review are left out.
+    """
+    review_stars = (current.where(F.col("stars").isNotNull())
+                    .groupBy("business_id")
+                    .agg(F.count("*").alias("rated_reviews"), F.avg("stars").alias("review_stars")))
+    return (businesses.select("business_id", to_number("stars").alias("listed_stars"))
+            .join(review_stars, "business_id")
+            .withColumn("gap", F.col("review_stars") - F.col("listed_stars")))

@@ -371,7 +371,22 @@ UNION ALL SELECT 'friend_edges', (SELECT count(*) FROM edges)
 UNION ALL SELECT 'friend_vertices', (SELECT count(*) FROM (
   SELECT user_id FROM users UNION SELECT friend_id FROM edges))"""
 
+CHECKIN_HOUR_PROFILE_SQL = """
+SELECT business_id, CAST(dayofweek(t) + 1 AS INTEGER) AS weekday, CAST(hour(t) AS INTEGER) AS hour,
+       count(*) AS checkins
+FROM (SELECT business_id, TRY_STRPTIME(trim(unnest(string_split(date, ','))), '%Y-%m-%d %H:%M:%S') AS t
+      FROM checkins)
+WHERE t IS NOT NULL GROUP BY ALL"""
+
+BUSINESS_STAR_GAP_SQL = "WITH " + _CURRENT + """
+SELECT b.business_id, TRY_CAST(trim(b.stars) AS DOUBLE) AS listed_stars, count(*) AS rated_reviews,
+       avg(c.star_value) AS review_stars, avg(c.star_value) - TRY_CAST(trim(b.stars) AS DOUBLE) AS gap
+FROM businesses b JOIN cur c ON c.business_id = b.business_id
+WHERE c.star_value IS NOT NULL GROUP BY b.business_id, b.stars"""
+
 ORACLE_SQL: dict[str, str] = {
+    "checkin_hour_profile": CHECKIN_HOUR_PROFILE_SQL,
+    "business_star_gap": BUSINESS_STAR_GAP_SQL,
     "business_scorecard": BUSINESS_SCORECARD_SQL,
     "load_reviews_batch": LOAD_REVIEWS_BATCH_SQL,
     "upsert_reviews": UPSERT_REVIEWS_SQL,

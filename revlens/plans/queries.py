@@ -240,6 +240,17 @@ def business_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.business_categories(_table(spark, tables_dir, "businesses"))
 
 
+def checkin_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check-ins per business, weekday and hour: when each business is busy."""
+    return dimensions.checkin_hour_profile(_table(spark, tables_dir, "checkins"))
+
+
+def business_star_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed rating against the mean star value of current reviews, per business."""
+    return reports.business_star_gap(_table(spark, tables_dir, "businesses"),
+                                     _current(spark, tables_dir))
+
+
 def checkin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dimensions.checkin_counts(_table(spark, tables_dir, "businesses"),
                                      _table(spark, tables_dir, "checkins"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.session import shared_dir
+
 NO_FRIENDS_MARKER = "None"
 
 
@@ -116,8 +118,6 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     to the shared checkpoint folder to keep lineage short; rounds stop when a
     round leaves the edge set unchanged.
     """
-    from revlens.session import shared_dir
-
     shared_dir(spark)
     pairs = (edges.where(F.col("user_id") != F.col("friend_id"))
              .select(F.least("user_id", "friend_id").alias("a"),
@@ -126,10 +126,11 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
     current = pairs.checkpoint()
     for _ in range(max_rounds):
         stepped = _small_star(_large_star(current)).checkpoint()
-        unchanged = (stepped.exceptAll(current).isEmpty()
-                     and current.exceptAll(stepped).isEmpty())
+        changed = (stepped.withColumn("_new", F.lit(True))
+                   .join(current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
+                   .where(F.col("_new").isNull() | F.col("_old").isNull()))
         current = stepped
-        if unchanged:
+        if changed.isEmpty():
             break
     else:
         raise RuntimeError("connected components did not converge")

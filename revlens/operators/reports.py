@@ -7,7 +7,7 @@ adds one partial row per map task, not a hot reducer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.values import distinct_list, parse_local_time, to_number, to_whole
@@ -154,17 +154,27 @@ def _long(one_row: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return one_row.select(F.inline(pairs))
 
 
+def row_fingerprint(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON form (null fields omitted, so null and '' differ).
+
+    Identical rows share it; grouping by it finds copies without moving the
+    rows' text through a shuffle.
+    """
+    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+
+
 def review_validation_report(raw: DataFrame, businesses: DataFrame) -> DataFrame:
     """Failing rows per check (zero included), over all review records.
 
-    Row checks are one aggregate. Repeats come from counting identical rows
-    (a partial aggregate, so copies collapse before the shuffle) and then the
-    distinct rows per (user, business) pair.
+    Row checks are one aggregate. Repeats are counted on narrow rows: each
+    record becomes (fingerprint, user, business), identical records collapse
+    in a partial aggregate, and the distinct ones are counted per pair.
     """
     flags = row_checks(raw, businesses)
     per_row = _long(flags.agg(*[F.count(F.when(F.col(c), 1)).alias(c) for c in ROW_CHECKS]),
                     ROW_CHECKS)
-    copies = raw.groupBy(*raw.columns).agg(F.count("*").alias("_n"))
+    copies = (raw.select(row_fingerprint(raw).alias("_row"), "user_id", "business_id")
+              .groupBy("_row", "user_id", "business_id").agg(F.count("*").alias("_n")))
     repeated_row = _long(copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))
                                     .alias("repeated_row")), ("repeated_row",))
     per_pair = (copies.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())

@@ -395,12 +395,18 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MODEL_BUCKETS) -> DataFrame:
-    """Terms by occurrences (then code point order), with counts and a 0-based index."""
-    docs = text_terms(_documents(spark, tables_dir)).select("review_id", "terms")
-    per_doc = (docs.select("review_id", F.explode("terms").alias("term"))
-               .groupBy("review_id", "term").agg(F.count("*").alias("n")))
-    totals = per_doc.groupBy("term").agg(F.sum("n").cast("bigint").alias("term_count"),
-                                         F.count("*").alias("doc_count"))
+    """Terms by occurrences (then code point order), with counts and a 0-based index.
+
+    Occurrences and per-document presence are exploded side by side and
+    summed in one partial aggregate per term; the cut to ``max_terms`` is a
+    bounded top-k, so only that many rows ever meet in one task.
+    """
+    docs = text_terms(_documents(spark, tables_dir)).select("terms")
+    seen = (docs.select(F.explode("terms").alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))
+            .unionByName(docs.select(F.explode(F.array_distinct("terms")).alias("term"),
+                                     F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    totals = seen.groupBy("term").agg(F.sum("occ").cast("bigint").alias("term_count"),
+                                      F.sum("doc").cast("bigint").alias("doc_count"))
     top = totals.orderBy(F.col("term_count").desc(), F.col("term").asc()).limit(max_terms)
     order = Window.orderBy(F.col("term_count").desc(), F.col("term").asc())
     return top.withColumn("index", (F.row_number().over(order) - 1).cast("int"))

@@ -402,9 +402,12 @@ def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MOD
     bounded top-k, so only that many rows ever meet in one task.
     """
     docs = text_terms(_documents(spark, tables_dir)).select("terms")
-    seen = (docs.select(F.explode("terms").alias("term"), F.lit(1).alias("occ"), F.lit(0).alias("doc"))
-            .unionByName(docs.select(F.explode(F.array_distinct("terms")).alias("term"),
-                                     F.lit(0).alias("occ"), F.lit(1).alias("doc"))))
+    marks = F.concat(
+        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
+                                                F.lit(0).alias("doc"))),
+        F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
+                                                                  F.lit(1).alias("doc"))))
+    seen = docs.select(F.inline(marks))
     totals = seen.groupBy("term").agg(F.sum("occ").cast("bigint").alias("term_count"),
                                       F.sum("doc").cast("bigint").alias("doc_count"))
     top = totals.orderBy(F.col("term_count").desc(), F.col("term").asc()).limit(max_terms)

@@ -13,7 +13,15 @@ repeats; then append the adjacent pairs of the remaining words.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, SQLTransformer, StopWordsRemover
+from pyspark.ml.feature import (
+    IDF,
+    CountVectorizer,
+    HashingTF,
+    NGram,
+    RegexTokenizer,
+    SQLTransformer,
+    StopWordsRemover,
+)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,3 +92,27 @@ def featurize(df: DataFrame, num_features: int = PARITY_BUCKETS, text_col: str =
     """``df`` with terms and a hashed term-count ``features`` vector."""
     stages = term_stages(text_col, **options) + [hashing_stage(num_features)]
     return Pipeline(stages=stages).fit(df).transform(df).drop("normalized", "tokens")
+
+
+def tf_idf(df: DataFrame, num_features: int = MODEL_BUCKETS, text_col: str = "text") -> DataFrame:
+    """``df`` with hashed term counts rescaled by inverse document frequency.
+
+    IDF is ln((documents + 1) / (documents with the bucket + 1)), fitted on
+    ``df`` itself in one aggregation pass.
+    """
+    stages = term_stages(text_col) + [
+        HashingTF(inputCol="terms", outputCol="tf", numFeatures=num_features),
+        IDF(inputCol="tf", outputCol="features")]
+    return Pipeline(stages=stages).fit(df).transform(df).drop("normalized", "tokens")
+
+
+def count_vectorize(df: DataFrame, vocab_size: int = MODEL_BUCKETS, min_df: float = 1.0,
+                    text_col: str = "text") -> DataFrame:
+    """``df`` with term counts over a fitted vocabulary of at most ``vocab_size`` terms.
+
+    The vocabulary (the most frequent terms) is what the fitted model holds,
+    so its size is bounded by ``vocab_size``.
+    """
+    stages = term_stages(text_col) + [
+        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=min_df)]
+    return Pipeline(stages=stages).fit(df).transform(df).drop("normalized", "tokens")

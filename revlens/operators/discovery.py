@@ -19,6 +19,39 @@ def _no_apostrophes(c: Column) -> Column:
     return F.regexp_replace(c, "'", "")
 
 
+NO_VALUE = "no value"
+
+
+def fill_defaults(df: DataFrame) -> DataFrame:
+    """Serving defaults: missing categories, id or name read ``no value``; a missing score 0.0."""
+    out = df
+    for c in ("categories", "business_id", "name"):
+        if c in df.columns:
+            out = out.withColumn(c, F.coalesce(F.col(c), F.lit(NO_VALUE)))
+    if "score" in df.columns:
+        out = out.withColumn("score", F.coalesce(F.col("score"), F.lit(0.0)))
+    return out
+
+
+def attach_scores(businesses: DataFrame, scores: DataFrame) -> DataFrame:
+    """Every business with its score (left join), serving defaults filled in."""
+    return fill_defaults(businesses.select("business_id", "name", "city", "categories")
+                         .join(scores.select("business_id", "score"), "business_id", "left"))
+
+
+def filter_city(businesses: DataFrame, city: str) -> DataFrame:
+    """Businesses of one city, matched exactly (case and spaces count)."""
+    return businesses.where(F.col("city") == F.lit(city)).select("categories", "business_id", "name")
+
+
+def filter_category(businesses: DataFrame, category: str) -> DataFrame:
+    """Businesses whose categories (apostrophes removed) contain ``category`` (apostrophes
+    removed) as a case-sensitive substring; null categories never match."""
+    wanted = category.replace("'", "")
+    return businesses.where(F.col("categories").isNotNull()
+                            & _no_apostrophes(F.col("categories")).contains(F.lit(wanted)))
+
+
 def business_scores_or_zero(businesses: DataFrame, scores: DataFrame) -> DataFrame:
     """business_id, name, city, categories and score; 0.0 for unscored businesses."""
     return (businesses.select("business_id", "name", "city", "categories")
@@ -76,13 +109,17 @@ def trending_by_name(requests: DataFrame, scored_businesses: DataFrame, n: int =
     return _attach_requests(requests, ranked, ["business_id", "name", "score"])
 
 
+def attach_checkins(candidates: DataFrame, counts: DataFrame) -> DataFrame:
+    """Candidates with their check-in count (0 for businesses without any)."""
+    return (candidates.join(counts.select("business_id", "checkins"), "business_id", "left")
+            .withColumn("checkins", F.coalesce("checkins", F.lit(0)).cast("bigint")))
+
+
 def trending_by_checkins(requests: DataFrame, scored_businesses: DataFrame, counts: DataFrame,
                          shortlist: int = 100, n: int = TOP_N) -> DataFrame:
     """The ``shortlist`` best-scoring matches, re-ranked by check-in count; n kept."""
     short = _rank_per_request(trending_candidates(requests, scored_businesses), _by_score(), shortlist)
-    with_counts = (short.drop("rank")
-                   .join(counts.select("business_id", "checkins"), "business_id", "left")
-                   .withColumn("checkins", F.coalesce("checkins", F.lit(0)).cast("bigint")))
+    with_counts = attach_checkins(short.drop("rank"), counts)
     ranked = _rank_per_request(
         with_counts, [F.col("checkins").desc(), F.col("score").desc(), F.col("business_id").asc()], n)
     return _attach_requests(requests, ranked, ["business_id", "name", "score", "checkins"])

@@ -30,6 +30,18 @@ def business_scores(current: DataFrame) -> DataFrame:
             .withColumn("score", F.col("positive_count") / F.col("review_count")))
 
 
+def ranked_reviews(current: DataFrame, label: float, k: int = TOP_K) -> DataFrame:
+    """Reviews of one polarity ranked at most ``k`` by ``useful`` within their business.
+
+    Output: business_id, review_id, useful, text, rank (ties share a rank).
+    """
+    window = Window.partitionBy("business_id").orderBy(F.col("useful").desc_nulls_last())
+    return (labelled(current).where(F.col("label") == F.lit(label))
+            .select("business_id", "review_id", "useful", "text")
+            .withColumn("rank", F.rank().over(window))
+            .where(F.col("rank") <= k))
+
+
 def top_review_texts(current: DataFrame, k: int = TOP_K, strict: bool = False) -> DataFrame:
     """Per business, the distinct texts of the k most useful reviews of each polarity.
 

@@ -384,7 +384,99 @@ SELECT b.business_id, TRY_CAST(trim(b.stars) AS DOUBLE) AS listed_stars, count(*
 FROM businesses b JOIN cur c ON c.business_id = b.business_id
 WHERE c.star_value IS NOT NULL GROUP BY b.business_id, b.stars"""
 
+SCAN_BUSINESSES_SQL = "SELECT * FROM businesses"
+SCAN_USERS_SQL = "SELECT * FROM users"
+SCAN_CHECKINS_SQL = "SELECT * FROM checkins"
+SCAN_REVIEWS_SQL = "SELECT * FROM reviews"
+
+FILTER_POLAR_REVIEWS_SQL = "WITH " + _CURRENT + """
+SELECT review_id, business_id, star_value AS stars, text FROM cur WHERE star_value IN (1, 2, 4, 5)"""
+
+LABEL_FROM_STARS_SQL = "WITH " + _CURRENT + " SELECT review_id, star_value AS stars, label FROM cur"
+
+FILTER_USERS_SQL = """
+SELECT user_id, name, friends FROM users
+WHERE user_id IN (SELECT user_id FROM view_requests WHERE user_id IS NOT NULL)"""
+
+FILTER_CITY_SQL = """
+SELECT city, categories, business_id, name FROM businesses
+WHERE city IN (SELECT city FROM trending_requests WHERE city IS NOT NULL)"""
+
+FILTER_CATEGORY_SQL = "WITH " + _CURRENT + _CANDIDATES + " SELECT request_id, business_id, name FROM cand"
+
+ATTACH_SCORES_SQL = "WITH " + _SCORECARD + """
+SELECT COALESCE(b.business_id, 'no value') AS business_id, COALESCE(b.name, 'no value') AS name, b.city,
+       COALESCE(b.categories, 'no value') AS categories, COALESCE(card.score, 0.0) AS score
+FROM businesses b LEFT JOIN card USING (business_id)"""
+
+ATTACH_CHECKINS_SQL = "WITH " + _CURRENT + _CANDIDATES + """,
+top100 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id
+                                              ORDER BY score DESC, business_id) AS rank FROM cand)
+  WHERE rank <= 100),
+cc AS (
+  SELECT business_id, (SELECT count(*) FROM unnest(string_split(date, ',')) u(x)
+                       WHERE trim(x) <> '') AS checkins FROM checkins)
+SELECT t.business_id, t.request_id, CAST(t.rank AS INTEGER) AS rank, t.name, t.score,
+       COALESCE(cc.checkins, 0) AS checkins
+FROM top100 t LEFT JOIN cc USING (business_id)"""
+
+COLLECT_REVIEWS_SQL = "WITH " + _SCORECARD + """
+SELECT business_id, top5positive, top5negative FROM card"""
+
+BUSINESS_SCORE_SQL = "WITH " + _SCORECARD + """
+SELECT business_id, positive_count, review_count, score FROM card"""
+
+_RANKED = """
+SELECT business_id, review_id, useful_n AS useful, text, CAST(r AS INTEGER) AS rank FROM (
+  SELECT *, rank() OVER (PARTITION BY business_id ORDER BY useful_n DESC NULLS LAST) AS r
+  FROM cur WHERE label = {label})
+WHERE r <= 5"""
+
+TOP_POSITIVE_REVIEWS_SQL = "WITH " + _CURRENT + _RANKED.format(label="1.0")
+TOP_NEGATIVE_REVIEWS_SQL = "WITH " + _CURRENT + _RANKED.format(label="0.0")
+
+NORMALIZE_TEXT_SQL = """
+SELECT review_id, lower(trim(regexp_replace(text, '[,.!?:;]', '', 'g'))) AS normalized
+FROM (SELECT DISTINCT ON (review_id) review_id, text FROM reviews WHERE text IS NOT NULL)"""
+
+EXPLODE_FRIENDS_SQL = """
+SELECT user_id, unnest(string_split(friends, ',')) AS friend FROM users WHERE friends IS NOT NULL"""
+
+CLEAN_FRIEND_IDS_SQL = """
+SELECT user_id, replace(unnest(string_split(friends, ',')), ' ', '') AS friend_id
+FROM users WHERE friends IS NOT NULL"""
+
+STRIP_APOSTROPHES_SQL = """
+SELECT request_id, category, replace(category, chr(39), '') AS match_category FROM trending_requests"""
+
+TOKENIZE_SQL = """
+SELECT review_id, list_filter(
+         regexp_split_to_array(lower(trim(regexp_replace(text, '[,.!?:;]', '', 'g'))), '\\s+'),
+         lambda x: x <> '') AS tokens
+FROM (SELECT DISTINCT ON (review_id) review_id, text FROM reviews WHERE text IS NOT NULL)"""
+
 ORACLE_SQL: dict[str, str] = {
+    "scan_businesses": SCAN_BUSINESSES_SQL,
+    "scan_users": SCAN_USERS_SQL,
+    "scan_checkins": SCAN_CHECKINS_SQL,
+    "scan_reviews": SCAN_REVIEWS_SQL,
+    "filter_polar_reviews": FILTER_POLAR_REVIEWS_SQL,
+    "label_from_stars": LABEL_FROM_STARS_SQL,
+    "filter_users": FILTER_USERS_SQL,
+    "filter_city": FILTER_CITY_SQL,
+    "filter_category": FILTER_CATEGORY_SQL,
+    "attach_scores": ATTACH_SCORES_SQL,
+    "attach_checkins": ATTACH_CHECKINS_SQL,
+    "collect_reviews": COLLECT_REVIEWS_SQL,
+    "business_score": BUSINESS_SCORE_SQL,
+    "top_positive_reviews": TOP_POSITIVE_REVIEWS_SQL,
+    "top_negative_reviews": TOP_NEGATIVE_REVIEWS_SQL,
+    "normalize_text": NORMALIZE_TEXT_SQL,
+    "explode_friends": EXPLODE_FRIENDS_SQL,
+    "clean_friend_ids": CLEAN_FRIEND_IDS_SQL,
+    "strip_apostrophes": STRIP_APOSTROPHES_SQL,
+    "tokenize": TOKENIZE_SQL,
     "checkin_hour_profile": CHECKIN_HOUR_PROFILE_SQL,
     "business_star_gap": BUSINESS_STAR_GAP_SQL,
     "business_scorecard": BUSINESS_SCORECARD_SQL,

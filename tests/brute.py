@@ -167,3 +167,63 @@ def components(vertices: set[str], edges: list[tuple[str, str]]) -> dict[str, st
                 ra, rb = rb, ra
             parent[rb] = ra
     return {v: find(v) for v in vertices}
+
+
+def review_winners_from_rows(reviews: list[dict], messages: list[dict]) -> dict:
+    """Surviving review per (user, business) over review rows and valid messages."""
+    rows = []
+    for r in reviews:
+        if r["user_id"] is None or r["business_id"] is None or r["text"] is None:
+            continue
+        rows.append({"review_id": r["review_id"], "user_id": r["user_id"],
+                     "business_id": r["business_id"], "date": parse_time(r["date"]),
+                     "text": r["text"], "stars": star_number(r["stars"]),
+                     "useful": whole_number(r["useful"])})
+    for m in valid_messages(messages):
+        obj = m["obj"]
+        rows.append({"review_id": m["review_id"], "user_id": m["user_id"],
+                     "business_id": m["business_id"], "date": m["date"],
+                     "text": as_text(obj["text"]), "stars": star_number(obj.get("stars")),
+                     "useful": whole_number(obj.get("useful"))})
+    return winners(rows)
+
+
+def whole_number(v) -> int | None:
+    if v is None or isinstance(v, bool):
+        return None
+    if isinstance(v, int):
+        return v
+    text = str(v).strip()
+    return int(text) if re.fullmatch(r"[+-]?\d+", text) else None
+
+
+def label_of(stars: float | None) -> float | None:
+    if stars in (4.0, 5.0):
+        return 1.0
+    if stars in (1.0, 2.0):
+        return 0.0
+    return None
+
+
+def scorecard(rows: list[dict], k: int = 5) -> dict:
+    """business_id -> (score, positive_count, review_count, top5positive, top5negative)."""
+    by_business: dict = {}
+    for r in rows:
+        lab = label_of(r["stars"])
+        if lab is not None:
+            by_business.setdefault(r["business_id"], []).append((lab, r["useful"], r["text"]))
+    out = {}
+    for b, items in by_business.items():
+        pos = sum(1 for lab, _, _ in items if lab == 1.0)
+        tops = []
+        for polarity in (1.0, 0.0):
+            same = [(u, t) for lab, u, t in items if lab == polarity]
+            chosen = set()
+            for u, t in same:
+                greater = sum(1 for u2, _ in same
+                              if (u is None and u2 is not None) or (u is not None and u2 is not None and u2 > u))
+                if greater + 1 <= k:
+                    chosen.add(t)
+            tops.append(sorted(chosen) or None)
+        out[b] = (round(pos / len(items), 6), pos, len(items), tops[0], tops[1])
+    return out

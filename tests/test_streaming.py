@@ -185,3 +185,12 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     table.upsert(valid, 7)
     assert sorted(tuple(r) for r in table.current().collect()) == first
     assert [r[0] for r in first] == ["r2", "r3"]
+
+
+def test_stream_scorecard_over_batch_and_stream(spark, data_root):
+    tables = f"{data_root}/{SCALE}"
+    got = {r["business_id"]: (round(r["score"], 6), r["positive_count"], r["review_count"],
+                              r["top5positive"], r["top5negative"])
+           for r in queries.stream_scorecard(spark, tables).collect()}
+    best = brute.review_winners_from_rows(brute.read_rows(tables, "reviews"), _messages(data_root))
+    assert got == brute.scorecard(list(best.values()))

@@ -126,3 +126,40 @@ def test_batch_predictions_cover_every_current_review(spark, data_root):
     bad = got.where(~F.col("sentiment").isin(0.0, 1.0) | (F.col("probability") < 0)
                     | (F.col("probability") > 1))
     assert bad.count() == 0
+
+
+def test_featurized_reviews_match_murmur3_buckets(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    rows = queries.featurize_reviews(spark, tables).collect()
+    texts = {r["review_id"]: r["text"]
+             for r in current_reviews(spark.read.parquet(f"{tables}/reviews.parquet")).collect()}
+    assert rows and all(r["label"] in (0.0, 1.0) for r in rows)
+    for r in rows:
+        assert r["terms"] == brute.terms(texts[r["review_id"]])
+        assert list(r["features"]) == brute.hashed_counts(texts[r["review_id"]], 20)
+
+
+def test_tf_idf_rescales_by_document_frequency(spark, data_root):
+    from revlens.functions.text import tf_idf
+    from revlens.operators.reviews import distinct_documents
+
+    tables = f"{data_root}/sf0.001"
+    docs = distinct_documents(spark.read.parquet(f"{tables}/reviews.parquet"))
+    got = {r["review_id"]: r["features"].toArray().tolist()
+           for r in tf_idf(docs, 20).select("review_id", "features").collect()}
+    counts = {r["review_id"]: brute.hashed_counts(r["text"], 20) for r in docs.collect()}
+    n = len(counts)
+    df = [sum(1 for c in counts.values() if c[i] > 0) for i in range(20)]
+    for rid, c in counts.items():
+        want = [c[i] * math.log((n + 1) / (df[i] + 1)) for i in range(20)]
+        assert got[rid] == pytest.approx(want, abs=1e-9)
+
+
+def test_count_vectorizer_counts_every_term(spark, data_root):
+    from revlens.functions.text import count_vectorize
+    from revlens.operators.reviews import distinct_documents
+
+    tables = f"{data_root}/sf0.001"
+    docs = distinct_documents(spark.read.parquet(f"{tables}/reviews.parquet"))
+    for r in count_vectorize(docs).select("text", "features").collect():
+        assert sum(r["features"].toArray()) == len(brute.terms(r["text"]))

@@ -64,10 +64,11 @@ def reviews_within_two_hops(requests: DataFrame, edges: DataFrame, current: Data
     """Current reviews of each request's business by people one or two hops away.
 
     Output: request_id, reviewer_id, hops (least number of hops), review_id.
-    The first hop expands the requesting user; the second is answered from
-    the reviewers' side: followers of each reviewer of a requested business,
-    joined to the first hop on (middle person, business). Every joined row is
-    a path to a real answer, so nothing grows with the square of a degree.
+    The search runs from both ends and meets in the middle: the requester's
+    friends on one side; on the other, every reviewer of a requested business
+    (reachable in one hop through itself) and each of the reviewer's followers
+    (reachable in two). One join on (middle person, business) finds all paths,
+    so nothing grows with the square of a degree.
     """
     req = (requests.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
            .select("request_id", "user_id", "business_id"))
@@ -76,17 +77,16 @@ def reviews_within_two_hops(requests: DataFrame, edges: DataFrame, current: Data
     requested = req.select("business_id").distinct()
     reviews = (current.join(requested, "business_id", "left_semi")
                .select(F.col("user_id").alias("reviewer_id"), "business_id", "review_id"))
-    direct = (first.join(reviews, (first.via == reviews.reviewer_id)
-                         & (first.business_id == reviews.business_id))
-              .select("request_id", "user_id", "reviewer_id", F.lit(1).alias("hops"), "review_id"))
+    itself = reviews.select(F.col("reviewer_id").alias("via"), "business_id", "reviewer_id",
+                            "review_id", F.lit(1).alias("hops"))
     followers = (edges.join(reviews, edges.friend_id == reviews.reviewer_id)
-                 .select(F.col("user_id").alias("via"), "reviewer_id", "business_id", "review_id"))
-    second = (first.join(followers, ["via", "business_id"])
-              .select("request_id", "user_id", "reviewer_id", F.lit(2).alias("hops"), "review_id"))
-    return (direct.unionByName(second)
+                 .select(F.col("user_id").alias("via"), "business_id", "reviewer_id", "review_id",
+                         F.lit(2).alias("hops")))
+    return (first.join(itself.unionByName(followers), ["via", "business_id"])
             .where(F.col("reviewer_id") != F.col("user_id"))
-            .groupBy("request_id", "reviewer_id")
-            .agg(F.min("hops").cast("int").alias("hops"), F.first("review_id").alias("review_id")))
+            .groupBy("request_id", "reviewer_id", "review_id")
+            .agg(F.min("hops").cast("int").alias("hops"))
+            .select("request_id", "reviewer_id", "hops", "review_id"))
 
 
 def degree_summary(users: DataFrame, edges: DataFrame) -> DataFrame:

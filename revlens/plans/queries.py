@@ -69,6 +69,11 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.friend_edges(_table(spark, tables_dir, "users"))
 
 
+def _stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Friend edges written once and read back, for jobs that use them more than once."""
+    return replace_table(_edges(spark, tables_dir), _store(spark, tables_dir, "friend_edges"))
+
+
 # ---------------------------------------------------------------- reviews and scores
 
 
@@ -291,12 +296,13 @@ def business_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def friend_of_friend_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.reviews_within_two_hops(_table(spark, tables_dir, "view_requests"),
-                                         _edges(spark, tables_dir), _current(spark, tables_dir))
+                                         _stored_edges(spark, tables_dir),
+                                         _stored_current(spark, tables_dir))
 
 
 def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     users = _table(spark, tables_dir, "users")
-    edges = graph.friend_edges(users)
+    edges = _stored_edges(spark, tables_dir)
     return graph.connected_components(spark, graph.friend_vertices(users, edges), edges)
 
 
@@ -306,8 +312,7 @@ def friends_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def friend_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users = _table(spark, tables_dir, "users")
-    return graph.degree_summary(users, graph.friend_edges(users))
+    return graph.degree_summary(_table(spark, tables_dir, "users"), _stored_edges(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- discovery

@@ -63,15 +63,14 @@ def business_change_log(businesses: DataFrame, updates: DataFrame) -> DataFrame:
     """Which compared fields each update load changed against the previous version.
 
     Versions are ordered by ``loaded_at`` with the base row first. Copies
-    within one load collapse. A business whose first version is an update
+    within one load are identical rows and collapse in a hash ``distinct``. A business whose first version is an update
     logs ``['new']``; loads that change nothing log no row. The comparison is
     a ``lag`` over each business's versions, partitioned by business_id.
     """
     cols = list(COMPARED_BUSINESS_COLUMNS)
     base = businesses.select("business_id", F.lit(None).cast("timestamp").alias("loaded_at"),
                              F.lit(0).alias("_base"), *cols)
-    loads = (updates.select("business_id", "loaded_at", F.lit(1).alias("_base"), *cols)
-             .dropDuplicates(["business_id", "loaded_at"]))
+    loads = updates.select("business_id", "loaded_at", F.lit(1).alias("_base"), *cols).distinct()
     versions = base.unionByName(loads)
     window = Window.partitionBy("business_id").orderBy(F.col("_base"), F.col("loaded_at"))
     prev = {c: F.lag(c).over(window) for c in cols}

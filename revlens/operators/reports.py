@@ -166,22 +166,26 @@ def row_fingerprint(df: DataFrame) -> Column:
 def review_validation_report(raw: DataFrame, businesses: DataFrame) -> DataFrame:
     """Failing rows per check (zero included), over all review records.
 
-    Row checks are one aggregate. Repeats are counted on narrow rows: each
-    record becomes (fingerprint, user, business), identical records collapse
-    in a partial aggregate, and the distinct ones are counted per pair.
+    One scan: every record gets its row-check flags and a fingerprint, then
+    three aggregates follow, each on far fewer rows than the last. Identical
+    records collapse into one row per (fingerprint, user, business), distinct
+    records into one row per (user, business), and a final global sum gives
+    every count, the repeat counts included.
     """
-    flags = row_checks(raw, businesses)
-    per_row = _long(flags.agg(*[F.count(F.when(F.col(c), 1)).alias(c) for c in ROW_CHECKS]),
-                    ROW_CHECKS)
-    copies = (raw.select(row_fingerprint(raw).alias("_row"), "user_id", "business_id")
-              .groupBy("_row", "user_id", "business_id").agg(F.count("*").alias("_n")))
-    repeated_row = _long(copies.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))
-                                    .alias("repeated_row")), ("repeated_row",))
-    per_pair = (copies.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-                .groupBy("user_id", "business_id").agg(F.count("*").alias("_d")))
-    repeated_key = _long(per_pair.agg(F.coalesce(F.sum(F.col("_d") - 1), F.lit(0))
-                                      .alias("repeated_key")), ("repeated_key",))
-    return per_row.unionByName(repeated_row).unionByName(repeated_key)
+    flags = row_checks(raw, businesses).select(
+        row_fingerprint(raw).alias("_row"), "user_id", "business_id",
+        *[F.col(c).cast("int").alias(c) for c in ROW_CHECKS])
+    rows = (flags.groupBy("_row", "user_id", "business_id")
+            .agg(F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in ROW_CHECKS]))
+    keyed = F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
+    pairs = (rows.groupBy("user_id", "business_id")
+             .agg(F.count("*").alias("_d"), F.sum(F.col("_n") - 1).alias("_copies"),
+                  *[F.sum(c).alias(c) for c in ROW_CHECKS])
+             .withColumn("_extra_keys", F.when(keyed, F.col("_d") - 1).otherwise(F.lit(0))))
+    totals = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_CHECKS],
+                       F.coalesce(F.sum("_copies"), F.lit(0)).alias("repeated_row"),
+                       F.coalesce(F.sum("_extra_keys"), F.lit(0)).alias("repeated_key"))
+    return _long(totals, VALIDATION_CHECKS)
 
 
 def popular_business_pages(requests: DataFrame, per_day: int = 5) -> DataFrame:

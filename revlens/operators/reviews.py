@@ -58,5 +58,9 @@ def labelled(current: DataFrame) -> DataFrame:
 
 
 def distinct_documents(raw: DataFrame) -> DataFrame:
-    """One (review_id, text) per review id with a text. Repeated records are copies."""
-    return raw.where(F.col("text").isNotNull()).select("review_id", "text").dropDuplicates(["review_id"])
+    """One (review_id, text) per review id with a text.
+
+    Records repeating a review_id are copies, so a hash ``distinct`` over
+    (review_id, text) keeps one of each; copies collapse map-side.
+    """
+    return raw.where(F.col("text").isNotNull()).select("review_id", "text").distinct()

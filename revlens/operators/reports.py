@@ -105,8 +105,8 @@ def city_category_sentiment(businesses: DataFrame, scores: DataFrame) -> DataFra
 
 
 def text_key(c: str) -> F.Column:
-    """Trimmed, lower-cased text with each run of white space replaced by one space."""
-    return F.lower(F.trim(F.regexp_replace(F.col(c), r"\s+", " ")))
+    """The text trimmed (of spaces), lower-cased, then each run of white space made one space."""
+    return F.regexp_replace(F.lower(F.trim(F.col(c))), r"\s+", " ")
 
 
 def duplicate_review_texts(current: DataFrame) -> DataFrame:

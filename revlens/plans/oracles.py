@@ -125,7 +125,7 @@ WHERE b.city IS NOT NULL GROUP BY 1, 2"""
 DUPLICATE_REVIEW_TEXTS_SQL = "WITH " + _CURRENT + """
 SELECT text_key, count(*) AS reviews, count(DISTINCT business_id) AS businesses,
        count(DISTINCT user_id) AS users
-FROM (SELECT lower(trim(regexp_replace(text, '\\s+', ' ', 'g'))) AS text_key, business_id, user_id
+FROM (SELECT regexp_replace(lower(trim(text)), '\\s+', ' ', 'g') AS text_key, business_id, user_id
       FROM cur)
 WHERE text_key <> '' GROUP BY text_key HAVING count(*) >= 2"""
 

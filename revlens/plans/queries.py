@@ -3,12 +3,12 @@
 These are the entry points a scheduler or a notebook calls. Each reads the
 tables it needs (``<tables_dir>/<name>.parquet``), composes the operators,
 writes the tables its job stores (below the shared checkpoint folder, see
-``revlens.session.store_dir``) and returns the answer as a DataFrame.
+``revlens.session.table_dir``) and returns the answer as a DataFrame. Shared
+inputs come from ``revlens.plans.inputs``.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,141 +18,110 @@ from revlens.model import sentiment as model_ops
 from revlens.operators import approx, dimensions, discovery, graph, reports, scorecard
 from revlens.operators.reviews import (
     current_reviews,
-    distinct_documents,
     labelled,
     storable_condition,
     typed_reviews,
 )
-from revlens.session import ensure_utc, new_run_dir, table_dir
+from revlens.functions.values import star_label
+from revlens.plans.inputs import (
+    current_of,
+    documents_of,
+    edges_of,
+    input_table,
+    remember_model,
+    scorecard_of,
+    scored_businesses_of,
+    scores_of,
+    store_path,
+    stored_current_of,
+    stored_edges_of,
+    trained_model,
+)
+from revlens.session import ensure_utc, new_run_dir
 from revlens.sources.keyed import KeyedTable, replace_table
-from revlens.sources.tables import read_table, table_path
+from revlens.sources.messages import publish_rows
 from revlens.streaming import jobs as stream_jobs
 from revlens.streaming.messages import decode, parsed_fields, valid_reviews
-from revlens.functions.values import star_label
-from revlens.sources.messages import publish_rows
-
-# ---------------------------------------------------------------- helpers
-
-
-def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    ensure_utc(spark)
-    return read_table(spark, tables_dir, name)
-
-
-def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return current_reviews(_table(spark, tables_dir, "reviews"))
-
-
-def _store(spark: SparkSession, tables_dir: str, name: str) -> str:
-    return table_dir(spark, tables_dir, name)
-
-
-def _stored_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current reviews written once to the shared folder and read back.
-
-    Jobs that use the current reviews more than once read this table, so the
-    de-duplication shuffle runs once per job, as it would against the stored
-    keyed review table.
-    """
-    return replace_table(_current(spark, tables_dir), _store(spark, tables_dir, "current_reviews"))
-
-
-def _scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scorecard.business_scores(_current(spark, tables_dir))
-
-
-def _scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scorecard.business_scorecard(_stored_current(spark, tables_dir))
-
-
-def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.friend_edges(_table(spark, tables_dir, "users"))
-
-
-def _stored_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Friend edges written once and read back, for jobs that use them more than once."""
-    return replace_table(_edges(spark, tables_dir), _store(spark, tables_dir, "friend_edges"))
-
 
 # ---------------------------------------------------------------- reviews and scores
 
 
 def business_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and top review texts per business, stored as the scorecard table."""
-    card = _scorecard(spark, tables_dir)
-    return replace_table(card, _store(spark, tables_dir, "scorecard"), ["business_id"])
+    card = scorecard_of(spark, tables_dir)
+    return replace_table(card, store_path(spark, tables_dir, "scorecard"), ["business_id"])
 
 
 def load_reviews_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review record with typed stars, date and vote counts."""
-    return typed_reviews(_table(spark, tables_dir, "reviews"))
+    return typed_reviews(input_table(spark, tables_dir, "reviews"))
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load reviews into the keyed review table; rows without key or text go to rejects."""
-    raw = _table(spark, tables_dir, "reviews")
+    raw = input_table(spark, tables_dir, "reviews")
     ok = storable_condition()
     rejected = raw.where(~ok).withColumn(
         "reason", F.when(F.col("user_id").isNull(), "null_user_id")
         .when(F.col("business_id").isNull(), "null_business_id").otherwise("null_text"))
-    replace_table(rejected, _store(spark, tables_dir, "review_rejects"))
+    replace_table(rejected, store_path(spark, tables_dir, "review_rejects"))
     rows = current_reviews(raw).select(
         "review_id", "user_id", "business_id", "user_loc", F.col("text").alias("review"),
         "stars", "useful", "date")
-    table = stream_jobs.review_table(spark, _store(spark, tables_dir, "reviews"))
+    table = stream_jobs.review_table(spark, store_path(spark, tables_dir, "reviews"))
     table.upsert(rows, "load-reviews")
     return table.current()
 
 
 def most_useful_review(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scorecard.most_useful_review(_current(spark, tables_dir))
+    return scorecard.most_useful_review(current_of(spark, tables_dir))
 
 
 def star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.star_histogram(_table(spark, tables_dir, "reviews"))
+    return reports.star_histogram(input_table(spark, tables_dir, "reviews"))
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.label_balance(_current(spark, tables_dir))
+    return reports.label_balance(current_of(spark, tables_dir))
 
 
 def user_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.user_review_summary(_current(spark, tables_dir))
+    return reports.user_review_summary(current_of(spark, tables_dir))
 
 
 def monthly_business_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.monthly_business_sentiment(_current(spark, tables_dir))
+    return reports.monthly_business_sentiment(current_of(spark, tables_dir))
 
 
 def category_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.category_trend_by_month(_current(spark, tables_dir),
-                                           _table(spark, tables_dir, "businesses"))
+    return reports.category_trend_by_month(current_of(spark, tables_dir),
+                                           input_table(spark, tables_dir, "businesses"))
 
 
 def city_category_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.city_category_sentiment(_table(spark, tables_dir, "businesses"),
-                                           _scores(spark, tables_dir))
+    return reports.city_category_sentiment(input_table(spark, tables_dir, "businesses"),
+                                           scores_of(spark, tables_dir))
 
 
 def duplicate_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.duplicate_review_texts(_current(spark, tables_dir))
+    return reports.duplicate_review_texts(current_of(spark, tables_dir))
 
 
 def review_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.review_validation_report(_table(spark, tables_dir, "reviews"),
-                                            _table(spark, tables_dir, "businesses"))
+    return reports.review_validation_report(input_table(spark, tables_dir, "reviews"),
+                                            input_table(spark, tables_dir, "businesses"))
 
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_distinct_reviewers(_table(spark, tables_dir, "reviews"))
+    return approx.approx_distinct_reviewers(input_table(spark, tables_dir, "reviews"))
 
 
 def approx_useful_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.approx_useful_quantiles(_current(spark, tables_dir))
+    return approx.approx_useful_quantiles(current_of(spark, tables_dir))
 
 
 def approx_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return approx.top_categories(_current(spark, tables_dir), _table(spark, tables_dir, "businesses"))
+    return approx.top_categories(current_of(spark, tables_dir), input_table(spark, tables_dir, "businesses"))
 
 
 # ---------------------------------------------------------------- dimensions
@@ -160,23 +129,23 @@ def approx_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _load_keyed(spark: SparkSession, tables_dir: str, name: str, key: str,
                 rows: DataFrame) -> DataFrame:
-    table = KeyedTable(spark, _store(spark, tables_dir, name), [key], ["_load"])
+    table = KeyedTable(spark, store_path(spark, tables_dir, name), [key], ["_load"])
     table.upsert(rows.withColumn("_load", F.lit(0)), f"load-{name}")
     return table.current().drop("_load")
 
 
 def load_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = dimensions.project_businesses(_table(spark, tables_dir, "businesses"))
+    rows = dimensions.project_businesses(input_table(spark, tables_dir, "businesses"))
     return _load_keyed(spark, tables_dir, "businesses", "business_id", rows)
 
 
 def load_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = dimensions.project_users(_table(spark, tables_dir, "users"))
+    rows = dimensions.project_users(input_table(spark, tables_dir, "users"))
     return _load_keyed(spark, tables_dir, "users", "user_id", rows)
 
 
 def load_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = dimensions.project_checkins(_table(spark, tables_dir, "checkins"))
+    rows = dimensions.project_checkins(input_table(spark, tables_dir, "checkins"))
     return _load_keyed(spark, tables_dir, "checkins", "business_id", rows)
 
 
@@ -214,17 +183,17 @@ def ingest_dimensions_from(spark: SparkSession, businesses: DataFrame, users: Da
 def ingest_dimensions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole dimension load from the delivered tables (read with fixed string schemas)."""
     return ingest_dimensions_from(
-        spark, _table(spark, tables_dir, "businesses"), _table(spark, tables_dir, "users"),
-        _table(spark, tables_dir, "checkins"), _store(spark, tables_dir, "dimensions"))
+        spark, input_table(spark, tables_dir, "businesses"), input_table(spark, tables_dir, "users"),
+        input_table(spark, tables_dir, "checkins"), store_path(spark, tables_dir, "dimensions"))
 
 
 def merge_business_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply the update loads to the business table; the latest load wins."""
-    table = KeyedTable(spark, _store(spark, tables_dir, "business_versions"), ["business_id"],
+    table = KeyedTable(spark, store_path(spark, tables_dir, "business_versions"), ["business_id"],
                        ["loaded_at"])
-    base = _table(spark, tables_dir, "businesses").select(
+    base = input_table(spark, tables_dir, "businesses").select(
         *dimensions.STORED_BUSINESS_COLUMNS, F.lit(None).cast("timestamp").alias("loaded_at"))
-    updates = _table(spark, tables_dir, "business_updates").select(
+    updates = input_table(spark, tables_dir, "business_updates").select(
         *dimensions.STORED_BUSINESS_COLUMNS, "loaded_at")
     table.upsert(base, "base")
     table.upsert(updates, "updates")
@@ -233,32 +202,32 @@ def merge_business_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.business_change_log(_table(spark, tables_dir, "businesses"),
-                                          _table(spark, tables_dir, "business_updates"))
+    return dimensions.business_change_log(input_table(spark, tables_dir, "businesses"),
+                                          input_table(spark, tables_dir, "business_updates"))
 
 
 def checkin_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.checkin_times(_table(spark, tables_dir, "checkins"))
+    return dimensions.checkin_times(input_table(spark, tables_dir, "checkins"))
 
 
 def business_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.business_categories(_table(spark, tables_dir, "businesses"))
+    return dimensions.business_categories(input_table(spark, tables_dir, "businesses"))
 
 
 def checkin_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check-ins per business, weekday and hour: when each business is busy."""
-    return dimensions.checkin_hour_profile(_table(spark, tables_dir, "checkins"))
+    return dimensions.checkin_hour_profile(input_table(spark, tables_dir, "checkins"))
 
 
 def business_star_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed rating against the mean star value of current reviews, per business."""
-    return reports.business_star_gap(_table(spark, tables_dir, "businesses"),
-                                     _current(spark, tables_dir))
+    return reports.business_star_gap(input_table(spark, tables_dir, "businesses"),
+                                     current_of(spark, tables_dir))
 
 
 def checkin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.checkin_counts(_table(spark, tables_dir, "businesses"),
-                                     _table(spark, tables_dir, "checkins"))
+    return dimensions.checkin_counts(input_table(spark, tables_dir, "businesses"),
+                                     input_table(spark, tables_dir, "checkins"))
 
 
 # ---------------------------------------------------------------- friend graph
@@ -266,112 +235,103 @@ def checkin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_friend_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the edge and vertex tables; return the edges."""
-    users = _table(spark, tables_dir, "users")
-    edges = replace_table(graph.friend_edges(users), _store(spark, tables_dir, "friend_edges"))
-    replace_table(graph.friend_vertices(users, edges), _store(spark, tables_dir, "friend_vertices"))
+    users = input_table(spark, tables_dir, "users")
+    edges = replace_table(graph.friend_edges(users), store_path(spark, tables_dir, "friend_edges"))
+    replace_table(graph.friend_vertices(users, edges), store_path(spark, tables_dir, "friend_vertices"))
     return edges
 
 
 def friend_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users = _table(spark, tables_dir, "users")
+    users = input_table(spark, tables_dir, "users")
     return graph.friend_vertices(users, graph.friend_edges(users))
 
 
 def friends_of_user(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.friends_of(_table(spark, tables_dir, "view_requests"), _edges(spark, tables_dir))
+    return graph.friends_of(input_table(spark, tables_dir, "view_requests"), edges_of(spark, tables_dir))
 
 
 def friend_reviews_of_business(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (graph.friend_reviews(_table(spark, tables_dir, "view_requests"),
-                                 _edges(spark, tables_dir), _current(spark, tables_dir))
+    return (graph.friend_reviews(input_table(spark, tables_dir, "view_requests"),
+                                 edges_of(spark, tables_dir), current_of(spark, tables_dir))
             .select("request_id", "friend_id", "review_id", "review"))
 
 
 def business_view(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = _stored_current(spark, tables_dir)
-    return discovery.business_view(_table(spark, tables_dir, "view_requests"),
+    current = stored_current_of(spark, tables_dir)
+    return discovery.business_view(input_table(spark, tables_dir, "view_requests"),
                                    scorecard.business_scorecard(current),
-                                   _edges(spark, tables_dir), current)
+                                   edges_of(spark, tables_dir), current)
 
 
 def friend_of_friend_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.reviews_within_two_hops(_table(spark, tables_dir, "view_requests"),
-                                         _stored_edges(spark, tables_dir),
-                                         _stored_current(spark, tables_dir))
+    return graph.reviews_within_two_hops(input_table(spark, tables_dir, "view_requests"),
+                                         stored_edges_of(spark, tables_dir),
+                                         stored_current_of(spark, tables_dir))
 
 
 def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
-    users = _table(spark, tables_dir, "users")
-    edges = _stored_edges(spark, tables_dir)
+    users = input_table(spark, tables_dir, "users")
+    edges = stored_edges_of(spark, tables_dir)
     return graph.connected_components(spark, graph.friend_vertices(users, edges), edges)
 
 
 def friends_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discovery.friends_sentiment_summary(_table(spark, tables_dir, "view_requests"),
-                                               _edges(spark, tables_dir), _current(spark, tables_dir))
+    return discovery.friends_sentiment_summary(input_table(spark, tables_dir, "view_requests"),
+                                               edges_of(spark, tables_dir), current_of(spark, tables_dir))
 
 
 def friend_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return graph.degree_summary(_table(spark, tables_dir, "users"), _stored_edges(spark, tables_dir))
+    return graph.degree_summary(input_table(spark, tables_dir, "users"), stored_edges_of(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- discovery
 
 
-def _scored_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discovery.business_scores_or_zero(_table(spark, tables_dir, "businesses"),
-                                             _scores(spark, tables_dir))
-
-
 def trending_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discovery.trending_businesses(_table(spark, tables_dir, "trending_requests"),
-                                         _scored_businesses(spark, tables_dir))
+    return discovery.trending_businesses(input_table(spark, tables_dir, "trending_requests"),
+                                         scored_businesses_of(spark, tables_dir))
 
 
 def trending_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discovery.trending_by_name(_table(spark, tables_dir, "trending_requests"),
-                                      _scored_businesses(spark, tables_dir))
+    return discovery.trending_by_name(input_table(spark, tables_dir, "trending_requests"),
+                                      scored_businesses_of(spark, tables_dir))
 
 
 def trending_by_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    businesses = _table(spark, tables_dir, "businesses")
-    counts = dimensions.checkin_counts(businesses, _table(spark, tables_dir, "checkins"))
-    return discovery.trending_by_checkins(_table(spark, tables_dir, "trending_requests"),
-                                          _scored_businesses(spark, tables_dir), counts)
+    businesses = input_table(spark, tables_dir, "businesses")
+    counts = dimensions.checkin_counts(businesses, input_table(spark, tables_dir, "checkins"))
+    return discovery.trending_by_checkins(input_table(spark, tables_dir, "trending_requests"),
+                                          scored_businesses_of(spark, tables_dir), counts)
 
 
 def city_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discovery.city_leaderboard(_table(spark, tables_dir, "businesses"),
-                                      _scores(spark, tables_dir))
+    return discovery.city_leaderboard(input_table(spark, tables_dir, "businesses"),
+                                      scores_of(spark, tables_dir))
 
 
 def business_sentiment_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return discovery.scorecard_lookup(_table(spark, tables_dir, "view_requests"),
-                                      _scorecard(spark, tables_dir))
+    return discovery.scorecard_lookup(input_table(spark, tables_dir, "view_requests"),
+                                      scorecard_of(spark, tables_dir))
 
 
 def popular_business_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.popular_business_pages(_table(spark, tables_dir, "view_requests"))
+    return reports.popular_business_pages(input_table(spark, tables_dir, "view_requests"))
 
 
 # ---------------------------------------------------------------- text features
 
 
-def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_documents(_table(spark, tables_dir, "reviews"))
-
-
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_terms(_documents(spark, tables_dir)).select(
+    return text_terms(documents_of(spark, tables_dir)).select(
         "review_id", F.col("words").alias("tokens"))
 
 
 def review_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_terms(_documents(spark, tables_dir)).select("review_id", "bigrams")
+    return text_terms(documents_of(spark, tables_dir)).select("review_id", "bigrams")
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return featurize(_documents(spark, tables_dir), PARITY_BUCKETS).select(
+    return featurize(documents_of(spark, tables_dir), PARITY_BUCKETS).select(
         "review_id", vector_to_array("features").alias("features"),
         F.size("terms").cast("int").alias("n_terms"))
 
@@ -379,20 +339,15 @@ def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def featurize_reviews(spark: SparkSession, tables_dir: str, training: bool = True,
                       size: int = PARITY_BUCKETS) -> DataFrame:
     """Terms and hashed counts of current reviews; labelled ones only when training."""
-    current = _current(spark, tables_dir)
+    current = current_of(spark, tables_dir)
     rows = labelled(current) if training else current.withColumn("label", F.lit(None).cast("double"))
     return featurize(rows.select("review_id", "label", "text"), size).select(
         "review_id", "label", "terms", vector_to_array("features").alias("features"))
 
 
-def _term_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return text_terms(_documents(spark, tables_dir)).select(
-        "review_id", F.explode("terms").alias("term"))
-
-
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and smoothed IDF, ln((N + 1) / (df + 1)), of every term."""
-    docs = _documents(spark, tables_dir)
+    docs = documents_of(spark, tables_dir)
     n_docs = docs.count()
     terms = text_terms(docs).select("review_id", F.explode(F.array_distinct("terms")).alias("term"))
     return (terms.groupBy("term").agg(F.count("*").alias("df"))
@@ -406,7 +361,7 @@ def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MOD
     summed in one partial aggregate per term; the cut to ``max_terms`` is a
     bounded top-k, so only that many rows ever meet in one task.
     """
-    docs = text_terms(_documents(spark, tables_dir)).select("terms")
+    docs = text_terms(documents_of(spark, tables_dir)).select("terms")
     marks = F.concat(
         F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
                                                 F.lit(0).alias("doc"))),
@@ -424,35 +379,21 @@ def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MOD
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return model_ops.training_rows(_current(spark, tables_dir)).select("review_id", "label", "split")
+    return model_ops.training_rows(current_of(spark, tables_dir)).select("review_id", "label", "split")
 
 
 def training_review_cap(spark: SparkSession, tables_dir: str, cap: int = 10_000) -> DataFrame:
     """The ``cap`` labelled current reviews with the smallest review_id."""
-    return (labelled(_current(spark, tables_dir))
+    return (labelled(current_of(spark, tables_dir))
             .select("review_id", "business_id", "label")
             .orderBy("review_id").limit(cap))
 
 
-_MODELS: dict[tuple[int, str, int], PipelineModel] = {}
-
-
-def trained_model(spark: SparkSession, tables_dir: str,
-                  num_features: int = MODEL_BUCKETS) -> PipelineModel:
-    """The naive Bayes pipeline trained on the training split (memoised per session)."""
-    key = (id(spark), tables_dir, num_features)
-    if key not in _MODELS:
-        rows = model_ops.training_rows(_stored_current(spark, tables_dir))
-        _MODELS[key] = model_ops.fit(model_ops.naive_bayes_pipeline(num_features),
-                                     rows.where(F.col("split") == "train"))
-    return _MODELS[key]
-
-
 def retrain_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, evaluate on held-out reviews, and save to a new versioned folder."""
-    model, metrics, _ = model_ops.retrain(_stored_current(spark, tables_dir),
-                                          _store(spark, tables_dir, "models"))
-    _MODELS[(id(spark), tables_dir, MODEL_BUCKETS)] = model
+    model, metrics, _ = model_ops.retrain(stored_current_of(spark, tables_dir),
+                                          store_path(spark, tables_dir, "models"))
+    remember_model(spark, tables_dir, model)
     row = tuple(metrics[k] for k in ("train_rows", "test_rows", "accuracy", "majority_rate",
                                      "num_features"))
     return spark.createDataFrame([row], model_ops.METRICS_SCHEMA)
@@ -463,12 +404,12 @@ def naive_bayes_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = model_ops.training_rows(_stored_current(spark, tables_dir))
+    rows = model_ops.training_rows(stored_current_of(spark, tables_dir))
     return model_ops.predict(trained_model(spark, tables_dir), rows.where(F.col("split") == "test"))
 
 
 def batch_predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = _current(spark, tables_dir).select("review_id", "business_id", "text")
+    current = current_of(spark, tables_dir).select("review_id", "business_id", "text")
     return model_ops.predict(trained_model(spark, tables_dir), current).select(
         "review_id", "business_id", "sentiment", "probability")
 
@@ -479,7 +420,7 @@ def sentiment_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFram
 
 def logistic_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy of naive Bayes and logistic regression on the same split."""
-    rows = model_ops.training_rows(_stored_current(spark, tables_dir))
+    rows = model_ops.training_rows(stored_current_of(spark, tables_dir))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     lr = model_ops.fit(model_ops.logistic_regression_pipeline(), train)
@@ -492,7 +433,7 @@ def logistic_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stars_sentiment_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    current = labelled(_current(spark, tables_dir)).select("review_id", "business_id", "text", "label")
+    current = labelled(current_of(spark, tables_dir)).select("review_id", "business_id", "text", "label")
     predicted = model_ops.predict(trained_model(spark, tables_dir), current)
     return (predicted.groupBy("business_id")
             .agg(F.count("*").alias("labelled"),
@@ -504,7 +445,7 @@ def stars_sentiment_disagreement(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def _messages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _table(spark, tables_dir, "review_messages")
+    return input_table(spark, tables_dir, "review_messages")
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -515,7 +456,7 @@ def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every review record as a message on the review topic; count them."""
     topic = new_run_dir(spark, "topic-reviews")
-    published = publish_rows(_table(spark, tables_dir, "reviews"), topic)
+    published = publish_rows(input_table(spark, tables_dir, "reviews"), topic)
     return spark.createDataFrame([(published,)], "published bigint")
 
 
@@ -582,7 +523,7 @@ def superseded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scorecard of the review table after the batch load and the whole stream."""
     run = new_run_dir(spark, "stream-scorecard")
-    raw = _table(spark, tables_dir, "reviews")
+    raw = input_table(spark, tables_dir, "reviews")
     batch_rows = current_reviews(raw).select(
         "review_id", "user_id", "business_id", "user_loc", "text", "stars", "useful", "date")
     table = stream_jobs.review_table(spark, f"{run}/reviews")

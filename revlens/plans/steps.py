@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from revlens.functions.text import MODEL_BUCKETS, count_vectorize, normalize_text, text_terms, tf_idf
 from revlens.model import sentiment as model_ops
 from revlens.operators import dimensions, discovery, scorecard
-from revlens.plans.queries import (
-    _current,
-    _documents,
-    _scored_businesses,
-    _scores,
-    _stored_current,
-    _table,
+from revlens.plans.inputs import (
+    current_of,
+    documents_of,
+    input_table,
+    scored_businesses_of,
+    scores_of,
+    stored_current_of,
     trained_model,
 )
 from revlens.session import new_run_dir
@@ -33,22 +33,22 @@ from revlens.streaming.messages import decode, valid_reviews
 
 def scan_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The business export read with its fixed 14-string schema."""
-    return _table(spark, tables_dir, "businesses")
+    return input_table(spark, tables_dir, "businesses")
 
 
 def scan_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The user export read with its fixed 22-string schema."""
-    return _table(spark, tables_dir, "users")
+    return input_table(spark, tables_dir, "users")
 
 
 def scan_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The check-in export read with its fixed 2-string schema."""
-    return _table(spark, tables_dir, "checkins")
+    return input_table(spark, tables_dir, "checkins")
 
 
 def scan_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The review export read with an explicit 10-string schema (no inference)."""
-    return _table(spark, tables_dir, "reviews")
+    return input_table(spark, tables_dir, "reviews")
 
 
 def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def stream_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Message payloads as text."""
-    return _table(spark, tables_dir, "review_messages").select(
+    return input_table(spark, tables_dir, "review_messages").select(
         "partition", "offset", F.col("value").cast("string").alias("payload"))
 
 
@@ -77,20 +77,20 @@ def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.project_businesses(_table(spark, tables_dir, "businesses"))
+    return dimensions.project_businesses(input_table(spark, tables_dir, "businesses"))
 
 
 def project_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.project_users(_table(spark, tables_dir, "users"))
+    return dimensions.project_users(input_table(spark, tables_dir, "users"))
 
 
 def project_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.project_checkins(_table(spark, tables_dir, "checkins"))
+    return dimensions.project_checkins(input_table(spark, tables_dir, "checkins"))
 
 
 def project_scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews scored by the model, in the keyed review table's columns."""
-    current = _stored_current(spark, tables_dir)
+    current = stored_current_of(spark, tables_dir)
     scored = model_ops.predict(trained_model(spark, tables_dir), current)
     return scored.select("review_id", "user_id", "business_id", "user_loc",
                          F.col("text").alias("review"), "useful", "sentiment", "stars", "date")
@@ -98,13 +98,13 @@ def project_scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def filter_polar_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews with 1, 2, 4 or 5 stars (compared as numbers)."""
-    return (_current(spark, tables_dir).where(F.col("stars").isin(1.0, 2.0, 4.0, 5.0))
+    return (current_of(spark, tables_dir).where(F.col("stars").isin(1.0, 2.0, 4.0, 5.0))
             .select("review_id", "business_id", "stars", "text"))
 
 
 def label_from_stars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every current review with its star label (null for 3 stars and unparsable stars)."""
-    return _current(spark, tables_dir).select("review_id", "stars", "label")
+    return current_of(spark, tables_dir).select("review_id", "stars", "label")
 
 
 def filter_polarity(spark: SparkSession, tables_dir: str, value: float = 1.0) -> DataFrame:
@@ -114,15 +114,15 @@ def filter_polarity(spark: SparkSession, tables_dir: str, value: float = 1.0) ->
 
 def filter_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id, name and friend list of the users who requested a business page."""
-    ids = _table(spark, tables_dir, "view_requests").select("user_id")
-    return (_table(spark, tables_dir, "users").select("user_id", "name", "friends")
+    ids = input_table(spark, tables_dir, "view_requests").select("user_id")
+    return (input_table(spark, tables_dir, "users").select("user_id", "name", "friends")
             .join(ids, "user_id", "left_semi"))
 
 
 def filter_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Businesses of every requested city (exact match), as candidates for trending."""
-    cities = _table(spark, tables_dir, "trending_requests").select("city").distinct()
-    return (_table(spark, tables_dir, "businesses")
+    cities = input_table(spark, tables_dir, "trending_requests").select("city").distinct()
+    return (input_table(spark, tables_dir, "businesses")
             .join(cities, "city", "left_semi")
             .select("city", "categories", "business_id", "name"))
 
@@ -130,8 +130,8 @@ def filter_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 def filter_category(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trending request, the businesses of its city whose categories contain the
     requested category (apostrophes removed on both sides)."""
-    requests = _table(spark, tables_dir, "trending_requests")
-    matches = discovery.trending_candidates(requests, _scored_businesses(spark, tables_dir))
+    requests = input_table(spark, tables_dir, "trending_requests")
+    matches = discovery.trending_candidates(requests, scored_businesses_of(spark, tables_dir))
     return (requests.select("request_id", "city", "category")
             .join(matches, ["city", "category"])
             .select("request_id", "business_id", "name"))
@@ -139,7 +139,7 @@ def filter_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def strip_apostrophes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requested categories with apostrophes removed, as they are matched."""
-    return _table(spark, tables_dir, "trending_requests").select(
+    return input_table(spark, tables_dir, "trending_requests").select(
         "request_id", "category", F.regexp_replace("category", "'", "").alias("match_category"))
 
 
@@ -148,47 +148,47 @@ def strip_apostrophes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every business with its score; missing values take the serving defaults."""
-    return discovery.attach_scores(_table(spark, tables_dir, "businesses"), _scores(spark, tables_dir))
+    return discovery.attach_scores(input_table(spark, tables_dir, "businesses"), scores_of(spark, tables_dir))
 
 
 def attach_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trending shortlists (100 per request) with each business's check-in count."""
-    businesses = _table(spark, tables_dir, "businesses")
-    counts = dimensions.checkin_counts(businesses, _table(spark, tables_dir, "checkins"))
-    requests = _table(spark, tables_dir, "trending_requests")
-    short = discovery.trending_businesses(requests, _scored_businesses(spark, tables_dir), n=100)
+    businesses = input_table(spark, tables_dir, "businesses")
+    counts = dimensions.checkin_counts(businesses, input_table(spark, tables_dir, "checkins"))
+    requests = input_table(spark, tables_dir, "trending_requests")
+    short = discovery.trending_businesses(requests, scored_businesses_of(spark, tables_dir), n=100)
     return discovery.attach_checkins(short, counts)
 
 
 def collect_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business, the sorted distinct texts of its top positive and negative reviews."""
-    return scorecard.top_review_texts(_current(spark, tables_dir))
+    return scorecard.top_review_texts(current_of(spark, tables_dir))
 
 
 def business_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business: mean label (score), positive count and labelled review count."""
-    return _scores(spark, tables_dir)
+    return scores_of(spark, tables_dir)
 
 
 def top_positive_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positive current reviews ranked at most 5 by usefulness within their business."""
-    return scorecard.ranked_reviews(_current(spark, tables_dir), 1.0)
+    return scorecard.ranked_reviews(current_of(spark, tables_dir), 1.0)
 
 
 def top_negative_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Negative current reviews ranked at most 5 by usefulness within their business."""
-    return scorecard.ranked_reviews(_current(spark, tables_dir), 0.0)
+    return scorecard.ranked_reviews(current_of(spark, tables_dir), 0.0)
 
 
 def sort_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The scorecard in display order: score descending, then business_id."""
-    card = scorecard.business_scorecard(_stored_current(spark, tables_dir))
+    card = scorecard.business_scorecard(stored_current_of(spark, tables_dir))
     return card.orderBy(F.col("score").desc(), F.col("business_id").asc())
 
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the trained model, with the majority-class rate beside it."""
-    rows = model_ops.training_rows(_stored_current(spark, tables_dir))
+    rows = model_ops.training_rows(stored_current_of(spark, tables_dir))
     predicted = model_ops.predict(trained_model(spark, tables_dir),
                                   rows.where(F.col("split") == "test"))
     return model_ops.evaluation_frame(predicted)
@@ -199,23 +199,23 @@ def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_text_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Review texts with ``, . ! ? : ;`` deleted, trimmed and lower-cased."""
-    return _documents(spark, tables_dir).select("review_id", normalize_text("text").alias("normalized"))
+    return documents_of(spark, tables_dir).select("review_id", normalize_text("text").alias("normalized"))
 
 
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised texts split on white space (empty tokens dropped), before stop words."""
-    docs = _documents(spark, tables_dir)
+    docs = documents_of(spark, tables_dir)
     return text_terms(docs, stop_words=[]).select("review_id", F.col("words").alias("tokens"))
 
 
 def tf_idf_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hashed term counts of each document rescaled by inverse document frequency."""
-    return tf_idf(_documents(spark, tables_dir), MODEL_BUCKETS).select("review_id", "features")
+    return tf_idf(documents_of(spark, tables_dir), MODEL_BUCKETS).select("review_id", "features")
 
 
 def count_vectorize_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term counts of each document over the fitted vocabulary of its most frequent terms."""
-    return count_vectorize(_documents(spark, tables_dir)).select("review_id", "features")
+    return count_vectorize(documents_of(spark, tables_dir)).select("review_id", "features")
 
 
 # ---------------------------------------------------------------- friend lists
@@ -223,7 +223,7 @@ def count_vectorize_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def explode_friends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per comma separated element of each friend list, as delivered."""
-    users = _table(spark, tables_dir, "users")
+    users = input_table(spark, tables_dir, "users")
     return users.select("user_id", F.explode(F.split("friends", ",")).alias("friend"))
 
 
@@ -248,7 +248,7 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = f"{new_run_dir(spark, 'models')}"
     model_ops.save_model(trained_model(spark, tables_dir), root)
     model = model_ops.load_model(model_ops.latest_model_path(spark, root))
-    current = _stored_current(spark, tables_dir).select("review_id", "business_id", "text")
+    current = stored_current_of(spark, tables_dir).select("review_id", "business_id", "text")
     return model_ops.predict(model, current).select("review_id", "business_id", "sentiment",
                                                     "probability")
 

@@ -6,6 +6,7 @@ import datetime as dt
 from collections import Counter
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from revlens.model import sentiment as model_ops
@@ -19,15 +20,21 @@ from tests import brute
 SCALE = "sf0.01"
 
 
-def _messages(data_root):
-    return brute.read_rows(f"{data_root}/{SCALE}", "review_messages")
+def _messages(data_root, scale=SCALE):
+    return brute.read_rows(f"{data_root}/{scale}", "review_messages")
 
 
-def test_quarantine_reasons(spark, data_root):
+@pytest.fixture(params=["sf0.01", "odd"])
+def scale(request):
+    """Table folders the message jobs are checked on: sf0.01 and the odd-row copy."""
+    return request.param
+
+
+def test_quarantine_reasons(spark, data_root, scale):
     got = {(r["partition"], r["offset"]): (r["reason"], bytes(r["value"]) if r["value"] is not None else None)
-           for r in queries.quarantine_bad_messages(spark, f"{data_root}/{SCALE}").collect()}
+           for r in queries.quarantine_bad_messages(spark, f"{data_root}/{scale}").collect()}
     want = {}
-    for r in _messages(data_root):
+    for r in _messages(data_root, scale):
         reason = brute.reject_reason(r["value"])
         if reason:
             want[(r["partition"], r["offset"])] = (reason, r["value"])
@@ -51,12 +58,12 @@ def test_made_up_bad_messages_are_rejected_and_the_rest_flow(spark):
     assert [(r["review_id"], r["stars"]) for r in valid] == [("r3", 5.0)]
 
 
-def test_parsed_messages(spark, data_root):
+def test_parsed_messages(spark, data_root, scale):
     got = {(r["partition"], r["offset"]): (r["review_id"], r["business_id"], r["text"], r["stars"],
                                            r["useful"])
-           for r in queries.parse_review_messages(spark, f"{data_root}/{SCALE}").collect()}
+           for r in queries.parse_review_messages(spark, f"{data_root}/{scale}").collect()}
     want = {}
-    for r in _messages(data_root):
+    for r in _messages(data_root, scale):
         obj = brute.decode_message(r["value"])
         if obj is None:
             continue
@@ -70,11 +77,11 @@ def test_parsed_messages(spark, data_root):
     assert got == want
 
 
-def test_first_delivery_of_copies(spark, data_root):
+def test_first_delivery_of_copies(spark, data_root, scale):
     got = {(r["partition"], r["offset"]) for r in
-           queries.stream_dedup_messages(spark, f"{data_root}/{SCALE}").collect()}
+           queries.stream_dedup_messages(spark, f"{data_root}/{scale}").collect()}
     first = {}
-    for r in brute.valid_messages(_messages(data_root)):
+    for r in brute.valid_messages(_messages(data_root, scale)):
         key = r["value"]
         rank = (r["timestamp"], r["partition"], r["offset"])
         if key not in first or rank < first[key]:
@@ -82,11 +89,11 @@ def test_first_delivery_of_copies(spark, data_root):
     assert got == {(p, o) for _, p, o in first.values()}
 
 
-def test_hourly_counts(spark, data_root):
+def test_hourly_counts(spark, data_root, scale):
     got = {r["window_start"]: (r["messages"], r["valid"], r["rejected"], r["positive"], r["negative"])
-           for r in queries.stream_hourly_review_counts(spark, f"{data_root}/{SCALE}").collect()}
+           for r in queries.stream_hourly_review_counts(spark, f"{data_root}/{scale}").collect()}
     want: dict = {}
-    for r in _messages(data_root):
+    for r in _messages(data_root, scale):
         hour = r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
         m, v, rej, pos, neg = want.get(hour, (0, 0, 0, 0, 0))
         ok = brute.reject_reason(r["value"]) is None
@@ -97,11 +104,11 @@ def test_hourly_counts(spark, data_root):
     assert got == want
 
 
-def test_late_reviews(spark, data_root):
+def test_late_reviews(spark, data_root, scale):
     got = {(r["partition"], r["offset"]): r["lag"]
-           for r in queries.late_reviews(spark, f"{data_root}/{SCALE}").collect()}
+           for r in queries.late_reviews(spark, f"{data_root}/{scale}").collect()}
     want = {}
-    for r in brute.valid_messages(_messages(data_root)):
+    for r in brute.valid_messages(_messages(data_root, scale)):
         if r["date"] is None:
             continue
         published = r["timestamp"].replace(tzinfo=None)
@@ -111,10 +118,10 @@ def test_late_reviews(spark, data_root):
     assert got == want
 
 
-def test_superseded_messages(spark, data_root):
+def test_superseded_messages(spark, data_root, scale):
     got = {(r["partition"], r["offset"]): r["winner_review_id"]
-           for r in queries.superseded_messages(spark, f"{data_root}/{SCALE}").collect()}
-    valid = brute.valid_messages(_messages(data_root))
+           for r in queries.superseded_messages(spark, f"{data_root}/{scale}").collect()}
+    valid = brute.valid_messages(_messages(data_root, scale))
     best = brute.winners(valid)
     want = {}
     for r in valid:
@@ -187,10 +194,10 @@ def test_replaying_a_batch_changes_nothing(spark, tmp_path):
     assert [r[0] for r in first] == ["r2", "r3"]
 
 
-def test_stream_scorecard_over_batch_and_stream(spark, data_root):
-    tables = f"{data_root}/{SCALE}"
+def test_stream_scorecard_over_batch_and_stream(spark, data_root, scale):
+    tables = f"{data_root}/{scale}"
     got = {r["business_id"]: (round(r["score"], 6), r["positive_count"], r["review_count"],
                               r["top5positive"], r["top5negative"])
            for r in queries.stream_scorecard(spark, tables).collect()}
-    best = brute.review_winners_from_rows(brute.read_rows(tables, "reviews"), _messages(data_root))
+    best = brute.review_winners_from_rows(brute.read_rows(tables, "reviews"), _messages(data_root, scale))
     assert got == brute.scorecard(list(best.values()))

@@ -125,7 +125,7 @@ VALIDATION_CHECKS = ("null_user_id", "null_business_id", "unknown_business", "nu
                      "repeated_key")
 
 
-def row_checks(raw: DataFrame, businesses: DataFrame) -> DataFrame:
+def row_flags(raw: DataFrame, businesses: DataFrame) -> DataFrame:
     """Every review record with one boolean column per row-level check.
 
     Nothing is dropped: valid rows carry on, and callers route or count the
@@ -145,7 +145,7 @@ def row_checks(raw: DataFrame, businesses: DataFrame) -> DataFrame:
             .drop("_known"))
 
 
-ROW_CHECKS = VALIDATION_CHECKS[:8]
+ROW_FLAGS = VALIDATION_CHECKS[:8]
 
 
 def _long(one_row: DataFrame, names: tuple[str, ...]) -> DataFrame:
@@ -172,17 +172,17 @@ def review_validation_report(raw: DataFrame, businesses: DataFrame) -> DataFrame
     records into one row per (user, business), and a final global sum gives
     every count, the repeat counts included.
     """
-    flags = row_checks(raw, businesses).select(
+    flags = row_flags(raw, businesses).select(
         row_fingerprint(raw).alias("_row"), "user_id", "business_id",
-        *[F.col(c).cast("int").alias(c) for c in ROW_CHECKS])
+        *[F.col(c).cast("int").alias(c) for c in ROW_FLAGS])
     rows = (flags.groupBy("_row", "user_id", "business_id")
-            .agg(F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in ROW_CHECKS]))
+            .agg(F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in ROW_FLAGS]))
     keyed = F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     pairs = (rows.groupBy("user_id", "business_id")
              .agg(F.count("*").alias("_d"), F.sum(F.col("_n") - 1).alias("_copies"),
-                  *[F.sum(c).alias(c) for c in ROW_CHECKS])
+                  *[F.sum(c).alias(c) for c in ROW_FLAGS])
              .withColumn("_extra_keys", F.when(keyed, F.col("_d") - 1).otherwise(F.lit(0))))
-    totals = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_CHECKS],
+    totals = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_FLAGS],
                        F.coalesce(F.sum("_copies"), F.lit(0)).alias("repeated_row"),
                        F.coalesce(F.sum("_extra_keys"), F.lit(0)).alias("repeated_key"))
     return _long(totals, VALIDATION_CHECKS)

@@ -74,18 +74,25 @@ def logistic_regression_pipeline(num_features: int = MODEL_BUCKETS) -> Pipeline:
     return Pipeline(stages=term_stages() + [hashing_stage(num_features), lr])
 
 
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    """Fit after checking both labels are present. The training rows are
-    persisted for the duration, since the estimator passes over them more
-    than once."""
+def fit_counted(pipeline: Pipeline, train: DataFrame) -> tuple[PipelineModel, int]:
+    """Fit after checking both labels are present; also return the training row count.
+
+    The training rows are persisted for the duration, since the check and
+    the estimator each pass over them.
+    """
     cached = train.select("text", "label").persist()
     try:
-        require_both_labels(cached)
-        return pipeline.fit(cached)
+        rows = require_both_labels(cached)
+        return pipeline.fit(cached), rows
     finally:
         cached.unpersist()
 
 
+def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """Fit after checking both labels are present."""
+    return fit_counted(pipeline, train)[0]
+
+
 def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``sentiment`` (the prediction) and ``probability`` of the positive class."""
     scored = model.transform(df)
@@ -176,10 +183,10 @@ def retrain(current: DataFrame, models_root: str | None = None,
     rows = training_rows(current)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    model = fit(naive_bayes_pipeline(num_features), train)
+    model, train_rows = fit_counted(naive_bayes_pipeline(num_features), train)
     evaluated = evaluation_frame(predict(model, test)).first()
     metrics = {
-        "train_rows": require_both_labels(train),
+        "train_rows": train_rows,
         "test_rows": int(evaluated["test_rows"]),
         "accuracy": evaluated["accuracy"],
         "majority_rate": evaluated["majority_rate"],

@@ -49,7 +49,8 @@ from revlens.streaming.messages import decode, parsed_fields, valid_reviews
 def business_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and top review texts per business, stored as the scorecard table."""
     card = scorecard_of(spark, tables_dir)
-    return replace_table(card, store_path(spark, tables_dir, "scorecard"), ["business_id"])
+    return replace_table(card, store_path(spark, tables_dir, "scorecard"), ["business_id"],
+                         cluster_by=["business_id"])
 
 
 def load_reviews_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -540,4 +541,4 @@ def stream_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream_jobs.run_until_caught_up(query)
     stored = table.compact(f"{run}/reviews-compacted").current()
     card = scorecard.business_scorecard(stored.withColumn("label", star_label("stars")))
-    return replace_table(card, f"{run}/scorecard", ["business_id"])
+    return replace_table(card, f"{run}/scorecard", ["business_id"], cluster_by=["business_id"])

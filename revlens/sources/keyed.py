@@ -64,12 +64,17 @@ class KeyedTable:
         return table
 
 
-def replace_table(df: DataFrame, path: str, sort_within: Sequence[str] = ()) -> DataFrame:
+def replace_table(df: DataFrame, path: str, sort_within: Sequence[str] = (),
+                  cluster_by: Sequence[str] = ()) -> DataFrame:
     """Overwrite a derived table (a scorecard, a report) and return it read back.
 
-    Only use this for tables computed from other inputs: the folder written
-    must not be one the plan reads.
+    ``cluster_by`` range-partitions the rows before writing, so each file
+    holds a disjoint key range and readers looking up one key skip the other
+    files by their min/max statistics; ``sort_within`` orders rows inside each
+    file. Only use this for tables computed from other inputs: the folder
+    written must not be one the plan reads.
     """
-    out = df.sortWithinPartitions(*sort_within) if sort_within else df
+    out = df.repartitionByRange(*cluster_by) if cluster_by else df
+    out = out.sortWithinPartitions(*sort_within) if sort_within else out
     out.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -66,7 +66,13 @@ def trending_candidates(requests: DataFrame, scored_businesses: DataFrame) -> Da
 
     Requests repeat the same (city, category) many times, so matching runs
     once per distinct pair. The city is the equi-join key; the substring test
-    is the residual condition of that join.
+    is the residual condition of that join, evaluated while probing, so only
+    matches leave the join. The distinct asks are small (bounded by the
+    category vocabulary per city) and adaptive execution broadcasts them when
+    their measured size allows; each business is then checked against the
+    asks of its own city, a cost linear in the businesses. An equi-join on
+    generated substrings would avoid the residual test but materialise and
+    shuffle (requested lengths x text length) rows per business instead.
     """
     valid = requests.where(F.col("city").isNotNull() & F.col("category").isNotNull()
                            & (F.col("category") != ""))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from revlens.model import sentiment as model_ops
 from revlens.operators.reviews import current_reviews
 from revlens.plans import queries
+from revlens.sources.keyed import KeyedTable
 from revlens.sources.tables import MESSAGE_SCHEMA
 from revlens.streaming import jobs
 from revlens.streaming.messages import decode, rejects
@@ -201,3 +202,36 @@ def test_stream_scorecard_over_batch_and_stream(spark, data_root, scale):
            for r in queries.stream_scorecard(spark, tables).collect()}
     best = brute.review_winners_from_rows(brute.read_rows(tables, "reviews"), _messages(data_root, scale))
     assert got == brute.scorecard(list(best.values()))
+
+
+def test_windows_and_copies_across_micro_batches(spark, data_root, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _split_messages(spark, data_root, landing, parts=4)
+
+    def stream():
+        return jobs.file_message_stream(spark, str(landing), max_files_per_trigger=1)
+
+    hours = str(tmp_path / "hours")
+    jobs.run_until_caught_up(jobs.start_hourly_counts(stream(), hours, str(tmp_path / "cp-h")))
+    jobs.run_until_caught_up(jobs.start_hourly_counts(stream(), hours, str(tmp_path / "cp-h")))
+    got = {r["window_start"].replace(tzinfo=None): (r["messages"], r["valid"])
+           for r in KeyedTable(spark, hours, ["window_start"], ["_version"]).current().collect()}
+    want: dict = {}
+    for r in _messages(data_root):
+        hour = r["timestamp"].replace(minute=0, second=0, microsecond=0, tzinfo=None)
+        m, v = want.get(hour, (0, 0))
+        want[hour] = (m + 1, v + (brute.reject_reason(r["value"]) is None))
+    assert got == want
+
+    first = str(tmp_path / "first")
+    jobs.run_until_caught_up(jobs.start_first_delivery(stream(), first, str(tmp_path / "cp-f")))
+    kept = {(r["partition"], r["offset"]) for r in
+            KeyedTable(spark, first, ["value"], ["timestamp", "partition", "offset"], keep="least")
+            .current().collect()}
+    best = {}
+    for r in brute.valid_messages(_messages(data_root)):
+        rank = (r["timestamp"], r["partition"], r["offset"])
+        if r["value"] not in best or rank < best[r["value"]]:
+            best[r["value"]] = rank
+    assert kept == {(p, o) for _, p, o in best.values()}

@@ -75,53 +75,65 @@ def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def most_useful_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business, the current review with the most useful votes (ties to the smallest id)."""
     return scorecard.most_useful_review(current_of(spark, tables_dir))
 
 
 def star_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review records per numeric star value, null for unparsable stars, in star order."""
     return reports.star_histogram(input_table(spark, tables_dir, "reviews"))
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of current reviews per star label, and of labelled ones: the majority-class rate."""
     return reports.label_balance(current_of(spark, tables_dir))
 
 
 def user_review_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: current reviews, polarity split, mean stars, first and last review date."""
     return reports.user_review_summary(current_of(spark, tables_dir))
 
 
 def monthly_business_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business and calendar month: labelled reviews, positive ones, their share."""
     return reports.monthly_business_sentiment(current_of(spark, tables_dir))
 
 
 def category_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category and calendar month: labelled reviews of its businesses and their mean label."""
     return reports.category_trend_by_month(current_of(spark, tables_dir),
                                            input_table(spark, tables_dir, "businesses"))
 
 
 def city_category_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and category: businesses, scored ones, their mean score and labelled reviews."""
     return reports.city_category_sentiment(input_table(spark, tables_dir, "businesses"),
                                            scores_of(spark, tables_dir))
 
 
 def duplicate_review_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised texts shared by two or more current reviews, with their businesses and users."""
     return reports.duplicate_review_texts(current_of(spark, tables_dir))
 
 
 def review_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Review records failing each validation check, zero counts included."""
     return reports.review_validation_report(input_table(spark, tables_dir, "reviews"),
                                             input_table(spark, tables_dir, "businesses"))
 
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reviewers per business (HyperLogLog++, 2% relative error)."""
     return approx.approx_distinct_reviewers(input_table(spark, tables_dir, "reviews"))
 
 
 def approx_useful_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of useful votes on current reviews (1% rank error)."""
     return approx.approx_useful_quantiles(current_of(spark, tables_dir))
 
 
 def approx_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty categories with the most current reviews."""
     return approx.top_categories(current_of(spark, tables_dir), input_table(spark, tables_dir, "businesses"))
 
 
@@ -136,16 +148,19 @@ def _load_keyed(spark: SparkSession, tables_dir: str, name: str, key: str,
 
 
 def load_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the business dimension keyed by id: the served columns with a numeric rating."""
     rows = dimensions.project_businesses(input_table(spark, tables_dir, "businesses"))
     return _load_keyed(spark, tables_dir, "businesses", "business_id", rows)
 
 
 def load_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the user dimension keyed by id with typed counts, join time and rating."""
     rows = dimensions.project_users(input_table(spark, tables_dir, "users"))
     return _load_keyed(spark, tables_dir, "users", "user_id", rows)
 
 
 def load_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store check-in lists keyed by business, as delivered."""
     rows = dimensions.project_checkins(input_table(spark, tables_dir, "checkins"))
     return _load_keyed(spark, tables_dir, "checkins", "business_id", rows)
 
@@ -203,15 +218,18 @@ def merge_business_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which business fields each update load changed against the previous version."""
     return dimensions.business_change_log(input_table(spark, tables_dir, "businesses"),
                                           input_table(spark, tables_dir, "business_updates"))
 
 
 def checkin_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each business's check-in list parsed into sorted timestamps."""
     return dimensions.checkin_times(input_table(spark, tables_dir, "checkins"))
 
 
 def business_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per business and distinct category."""
     return dimensions.business_categories(input_table(spark, tables_dir, "businesses"))
 
 
@@ -227,6 +245,7 @@ def business_star_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def checkin_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Check-ins per business, zero for businesses without any."""
     return dimensions.checkin_counts(input_table(spark, tables_dir, "businesses"),
                                      input_table(spark, tables_dir, "checkins"))
 
@@ -243,21 +262,25 @@ def build_friend_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friend_graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every person of the friend graph with a display name."""
     users = input_table(spark, tables_dir, "users")
     return graph.friend_vertices(users, graph.friend_edges(users))
 
 
 def friends_of_user(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page request, the requesting user's direct friends."""
     return graph.friends_of(input_table(spark, tables_dir, "view_requests"), edges_of(spark, tables_dir))
 
 
 def friend_reviews_of_business(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page request, the current reviews the user's friends wrote about the business."""
     return (graph.friend_reviews(input_table(spark, tables_dir, "view_requests"),
                                  edges_of(spark, tables_dir), current_of(spark, tables_dir))
             .select("request_id", "friend_id", "review_id", "review"))
 
 
 def business_view(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page request, the business's scorecard and its friends' reviews of it."""
     current = stored_current_of(spark, tables_dir)
     return discovery.business_view(input_table(spark, tables_dir, "view_requests"),
                                    scorecard.business_scorecard(current),
@@ -265,23 +288,27 @@ def business_view(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def friend_of_friend_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page request, current reviews of the business by people within two friend hops."""
     return graph.reviews_within_two_hops(input_table(spark, tables_dir, "view_requests"),
                                          stored_edges_of(spark, tables_dir),
                                          stored_current_of(spark, tables_dir))
 
 
 def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connected friend circles, friendship taken as mutual; labelled by their least id."""
     users = input_table(spark, tables_dir, "users")
     edges = stored_edges_of(spark, tables_dir)
     return graph.connected_components(spark, graph.friend_vertices(users, edges), edges)
 
 
 def friends_sentiment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page request, friends' reviews of the business and how many are positive or negative."""
     return discovery.friends_sentiment_summary(input_table(spark, tables_dir, "view_requests"),
                                                edges_of(spark, tables_dir), current_of(spark, tables_dir))
 
 
 def friend_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: friends listed, those who are users, followers and mutual friendships."""
     return graph.degree_summary(input_table(spark, tables_dir, "users"), stored_edges_of(spark, tables_dir))
 
 
@@ -289,16 +316,19 @@ def friend_degree_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trending_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each category-and-city request, the ten best-scoring matching businesses."""
     return discovery.trending_businesses(input_table(spark, tables_dir, "trending_requests"),
                                          scored_businesses_of(spark, tables_dir))
 
 
 def trending_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Like trending_businesses, with one entry per business name."""
     return discovery.trending_by_name(input_table(spark, tables_dir, "trending_requests"),
                                       scored_businesses_of(spark, tables_dir))
 
 
 def trending_by_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each request, the hundred best-scoring matches re-ranked by check-ins, ten kept."""
     businesses = input_table(spark, tables_dir, "businesses")
     counts = dimensions.checkin_counts(businesses, input_table(spark, tables_dir, "checkins"))
     return discovery.trending_by_checkins(input_table(spark, tables_dir, "trending_requests"),
@@ -306,16 +336,19 @@ def trending_by_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def city_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city, the ten scored businesses with the best sentiment."""
     return discovery.city_leaderboard(input_table(spark, tables_dir, "businesses"),
                                       scores_of(spark, tables_dir))
 
 
 def business_sentiment_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each business page request, the business's score and top review texts."""
     return discovery.scorecard_lookup(input_table(spark, tables_dir, "view_requests"),
                                       scorecard_of(spark, tables_dir))
 
 
 def popular_business_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day, the five most requested business pages."""
     return reports.popular_business_pages(input_table(spark, tables_dir, "view_requests"))
 
 
@@ -323,15 +356,18 @@ def popular_business_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised, stop-word-free words of each distinct review text."""
     return text_terms(documents_of(spark, tables_dir)).select(
         "review_id", F.col("words").alias("tokens"))
 
 
 def review_bigrams(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Adjacent word pairs of each distinct review text after stop-word removal."""
     return text_terms(documents_of(spark, tables_dir)).select("review_id", "bigrams")
 
 
 def hashed_term_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct review text's words and bigrams counted into twenty hash buckets."""
     return featurize(documents_of(spark, tables_dir), PARITY_BUCKETS).select(
         "review_id", vector_to_array("features").alias("features"),
         F.size("terms").cast("int").alias("n_terms"))
@@ -380,6 +416,7 @@ def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MOD
 
 
 def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training or test part of each labelled current review, seventy to thirty by hash."""
     return model_ops.training_rows(current_of(spark, tables_dir)).select("review_id", "label", "split")
 
 
@@ -401,6 +438,7 @@ def retrain_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def naive_bayes_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Priors and bucket weights of naive Bayes fitted on twenty hashed buckets."""
     return model_ops.naive_bayes_weights(trained_model(spark, tables_dir, PARITY_BUCKETS), spark)
 
 
@@ -410,12 +448,14 @@ def _test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sentiment and positive-class probability of every current review."""
     current = current_of(spark, tables_dir).select("review_id", "business_id", "text")
     return model_ops.predict(trained_model(spark, tables_dir), current).select(
         "review_id", "business_id", "sentiment", "probability")
 
 
 def sentiment_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out reviews per true label and predicted sentiment."""
     return model_ops.confusion_matrix(_test_predictions(spark, tables_dir))
 
 
@@ -434,6 +474,7 @@ def logistic_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def stars_sentiment_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business, how often the model's sentiment contradicts the star label."""
     current = labelled(current_of(spark, tables_dir)).select("review_id", "business_id", "text", "label")
     predicted = model_ops.predict(trained_model(spark, tables_dir), current)
     return (predicted.groupBy("business_id")
@@ -462,6 +503,7 @@ def publish_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_review_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Message payloads decoded and parsed into typed review fields."""
     return parsed_fields(decode(_messages(spark, tables_dir)))
 
 
@@ -486,6 +528,7 @@ def score_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first delivery of every valid message value on the stream."""
     run = new_run_dir(spark, "dedup-stream")
     query = stream_jobs.start_first_delivery(_message_stream(spark, tables_dir), f"{run}/first",
                                              f"{run}/checkpoint")
@@ -496,6 +539,7 @@ def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_hourly_review_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per publication hour: messages, valid and rejected ones, and their star polarity."""
     run = new_run_dir(spark, "hourly-stream")
     query = stream_jobs.start_hourly_counts(_message_stream(spark, tables_dir), f"{run}/hours",
                                             f"{run}/checkpoint")
@@ -505,6 +549,7 @@ def stream_hourly_review_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def late_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream reviews published more than a week after they were written."""
     run = new_run_dir(spark, "late-stream")
     query = stream_jobs.start_late_reviews(_message_stream(spark, tables_dir), f"{run}/late",
                                            f"{run}/checkpoint")
@@ -513,6 +558,7 @@ def late_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def superseded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream reviews that lose to another review of the same user and business."""
     run = new_run_dir(spark, "superseded-stream")
     query = stream_jobs.start_routing(_message_stream(spark, tables_dir), f"{run}/log",
                                       f"{run}/rejects", f"{run}/checkpoint")

@@ -77,14 +77,17 @@ def decode_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def project_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eight served business columns with a numeric rating."""
     return dimensions.project_businesses(input_table(spark, tables_dir, "businesses"))
 
 
 def project_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored user columns with typed counts, join time and rating."""
     return dimensions.project_users(input_table(spark, tables_dir, "users"))
 
 
 def project_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Business id and the delivered check-in list."""
     return dimensions.project_checkins(input_table(spark, tables_dir, "checkins"))
 
 

@@ -93,14 +93,18 @@ def category_trend_by_month(current: DataFrame, businesses: DataFrame) -> DataFr
 
 
 def city_category_sentiment(businesses: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per (city, category): businesses, scored ones, their mean score and labelled reviews."""
+    """Per (city, category): businesses, scored ones, their mean score and labelled reviews.
+
+    The mean of scores depends on summation order in its last bits, so it is
+    reported to six decimals, which makes it the same on every run and engine.
+    """
     base = (businesses.where(F.col("city").isNotNull() & F.col("categories").isNotNull())
             .select("business_id", "city", F.explode(distinct_list("categories")).alias("category")))
     joined = base.join(scores.select("business_id", "score", "review_count"), "business_id", "left")
     return (joined.groupBy("city", "category")
             .agg(F.count("*").alias("businesses"),
                  F.count("score").alias("scored"),
-                 F.avg("score").alias("mean_score"),
+                 F.round(F.avg("score"), 6).alias("mean_score"),
                  F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("reviews")))
 
 

@@ -118,7 +118,7 @@ WHERE label IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
 
 CITY_CATEGORY_SENTIMENT_SQL = "WITH " + _SCORECARD + "," + _CATEGORIES + """
 SELECT b.city, c.category, count(*) AS businesses, count(card.score) AS scored,
-       avg(card.score) AS mean_score, CAST(COALESCE(sum(card.review_count), 0) AS BIGINT) AS reviews
+       round(avg(card.score), 6) AS mean_score, CAST(COALESCE(sum(card.review_count), 0) AS BIGINT) AS reviews
 FROM businesses b JOIN cats c USING (business_id) LEFT JOIN card USING (business_id)
 WHERE b.city IS NOT NULL GROUP BY 1, 2"""
 
@@ -350,7 +350,7 @@ REVIEW_BIGRAMS_SQL = "WITH " + _WORDS + " SELECT review_id, bigrams FROM wb"
 
 IDF_WEIGHTS_SQL = "WITH " + _WORDS + """,
 t AS (SELECT DISTINCT review_id, unnest(list_concat(words, bigrams)) AS term FROM wb)
-SELECT term, count(*) AS df, ln(((SELECT count(*) FROM docs) + 1) / (count(*) + 1)) AS idf
+SELECT term, count(*) AS df, round(ln(((SELECT count(*) FROM docs) + 1) / (count(*) + 1)), 6) AS idf
 FROM t GROUP BY term"""
 
 BIGRAM_VOCABULARY_SQL = "WITH " + _WORDS + """,

@@ -385,14 +385,18 @@ def featurize_reviews(spark: SparkSession, tables_dir: str, training: bool = Tru
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and smoothed IDF, ln((N + 1) / (df + 1)), of every term.
 
+    The IDF is reported to six decimals: logarithm implementations differ in
+    their last bit.
+
     N is counted over review ids alone (one narrow shuffle of ids), so the
     texts are de-duplicated and tokenised only once, by the main plan.
     """
     n_docs = (input_table(spark, tables_dir, "reviews").where(F.col("text").isNotNull())
               .select("review_id").distinct().count())
-    terms = text_terms(documents_of(spark, tables_dir)).select("review_id", F.explode(F.array_distinct("terms")).alias("term"))
+    terms = (text_terms(documents_of(spark, tables_dir))
+             .select("review_id", F.explode(F.array_distinct("terms")).alias("term")))
     return (terms.groupBy("term").agg(F.count("*").alias("df"))
-            .withColumn("idf", F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))))
+            .withColumn("idf", F.round(F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)), 6)))
 
 
 def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MODEL_BUCKETS) -> DataFrame:

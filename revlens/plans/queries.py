@@ -59,7 +59,11 @@ def load_reviews_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load reviews into the keyed review table; rows without key or text go to rejects."""
+    """Load reviews into the keyed review table; rows without key or text go to rejects.
+
+    The load is an idempotent batch upsert; the table is then compacted into a
+    new folder (never the one being read), which later jobs read directly.
+    """
     raw = input_table(spark, tables_dir, "reviews")
     ok = storable_condition()
     rejected = raw.where(~ok).withColumn(
@@ -71,7 +75,8 @@ def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stars", "useful", "date")
     table = stream_jobs.review_table(spark, store_path(spark, tables_dir, "reviews"))
     table.upsert(rows, "load-reviews")
-    return table.current()
+    compacted = table.compact(new_run_dir(spark, "reviews-compacted"))
+    return compacted.current()
 
 
 def most_useful_review(spark: SparkSession, tables_dir: str) -> DataFrame:

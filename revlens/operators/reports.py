@@ -215,3 +215,17 @@ def business_star_gap(businesses: DataFrame, current: DataFrame) -> DataFrame:
     return (businesses.select("business_id", to_number("stars").alias("listed_stars"))
             .join(review_stars, "business_id")
             .withColumn("gap", F.col("review_stars") - F.col("listed_stars")))
+
+
+def business_sentiment_drift(current: DataFrame) -> DataFrame:
+    """Per business and calendar quarter: labelled reviews, mean label, and its change
+    from the business's previous quarter with reviews (null for the first).
+
+    Reviews are first reduced to one row per (business, quarter); the lag
+    window then runs over each business's quarters only, a few rows per key.
+    """
+    quarters = (current.where(F.col("label").isNotNull() & F.col("date").isNotNull())
+                .groupBy("business_id", F.trunc(F.to_date("date"), "quarter").alias("quarter"))
+                .agg(F.count("*").alias("reviews"), F.avg("label").alias("score")))
+    previous = F.lag("score").over(Window.partitionBy("business_id").orderBy("quarter"))
+    return quarters.withColumn("change", F.col("score") - previous)

@@ -456,7 +456,17 @@ SELECT review_id, list_filter(
          lambda x: x <> '') AS tokens
 FROM (SELECT DISTINCT ON (review_id) review_id, text FROM reviews WHERE text IS NOT NULL)"""
 
+BUSINESS_SENTIMENT_DRIFT_SQL = "WITH " + _CURRENT + """,
+q AS (
+  SELECT business_id, CAST(date_trunc('quarter', ts) AS DATE) AS quarter, count(*) AS reviews,
+         avg(label) AS score
+  FROM cur WHERE label IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2)
+SELECT business_id, quarter, reviews, score,
+       score - lag(score) OVER (PARTITION BY business_id ORDER BY quarter) AS change
+FROM q"""
+
 ORACLE_SQL: dict[str, str] = {
+    "business_sentiment_drift": BUSINESS_SENTIMENT_DRIFT_SQL,
     "scan_businesses": SCAN_BUSINESSES_SQL,
     "scan_users": SCAN_USERS_SQL,
     "scan_checkins": SCAN_CHECKINS_SQL,

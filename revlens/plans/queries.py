@@ -110,6 +110,11 @@ def category_trend_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
                                            input_table(spark, tables_dir, "businesses"))
 
 
+def business_sentiment_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per business and quarter: mean star label and its change from the previous quarter."""
+    return reports.business_sentiment_drift(current_of(spark, tables_dir))
+
+
 def city_category_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per city and category: businesses, scored ones, their mean score and labelled reviews."""
     return reports.city_category_sentiment(input_table(spark, tables_dir, "businesses"),

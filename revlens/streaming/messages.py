@@ -35,8 +35,10 @@ def decode(messages: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
     parsed = F.when(utf8, F.try_parse_json(text))
-    is_object = (F.coalesce(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(False))
-                 & F.rtrim(F.col("_text")).endswith("}"))
+    # A variant converts to a map only when it holds an object; this avoids
+    # deriving a schema string for every message.
+    as_object = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
+    is_object = as_object.isNotNull() & F.rtrim(F.col("_text")).endswith("}")
     out = (messages
            .withColumn("_text", text)
            .withColumn("_v", parsed)

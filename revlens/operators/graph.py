@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.session import shared_dir
+from revlens.session import new_run_dir, shared_dir
+from revlens.sources.keyed import replace_table
 
 NO_FRIENDS_MARKER = "None"
 
@@ -107,25 +108,33 @@ def degree_summary(users: DataFrame, edges: DataFrame) -> DataFrame:
                                    for c in ("friends", "known_friends", "followers", "mutual")])
 
 
-def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
-    """Component of every vertex, edges taken as undirected; the label is the least id.
+def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Component of every vertex, edges taken as undirected; the label is the least id."""
+    roots = component_roots(spark, edges.select(F.col("user_id").alias("a"),
+                                                F.col("friend_id").alias("b")))
+    return (vertices.select("user_id").distinct()
+            .join(roots.withColumnRenamed("vertex", "user_id"), "user_id", "left")
+            .select("user_id", F.coalesce("root", "user_id").alias("component")))
+
+
+def component_roots(spark: SparkSession, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(vertex, root) for every vertex of the undirected links (a, b) between two different
+    vertices; the root is the least vertex of the component.
 
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014). Each step is
-    a min-aggregate per vertex and a join back to its edges, so no vertex's
-    neighbourhood is ever collected. The edge set is checkpointed every round
-    to the shared checkpoint folder to keep lineage short; rounds stop when a
-    round leaves the edge set unchanged.
+    a min-aggregate per vertex, written to the shared folder, and a join of
+    the links with it. Both sides of that join are plain shuffles, so adaptive
+    execution can split the links of a vertex that has very many; no vertex's
+    neighbourhood is ever collected. The link set is checkpointed every round
+    to keep lineage short; rounds stop when one leaves the link set unchanged.
     """
     shared_dir(spark)
-    pairs = (edges.where(F.col("user_id") != F.col("friend_id"))
-             .select(F.least("user_id", "friend_id").alias("a"),
-                     F.greatest("user_id", "friend_id").alias("b"))
-             .distinct())
-    current = pairs.checkpoint()
+    current = (links.where(F.col("a") != F.col("b"))
+               .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+               .distinct().checkpoint())
     for _ in range(max_rounds):
-        stepped = _small_star(_large_star(current)).checkpoint()
+        stepped = _small_star(spark, _large_star(spark, current).checkpoint()).checkpoint()
         changed = (stepped.withColumn("_new", F.lit(True))
                    .join(current.withColumn("_old", F.lit(True)), ["a", "b"], "full_outer")
                    .where(F.col("_new").isNull() | F.col("_old").isNull()))
@@ -134,36 +143,38 @@ def connected_components(spark: SparkSession, vertices: DataFrame, edges: DataFr
             break
     else:
         raise RuntimeError("connected components did not converge")
-    # At convergence every component is a star around its least id.
-    roots = current.groupBy(F.col("b").alias("user_id")).agg(F.min("a").alias("root"))
-    return (vertices.select("user_id").distinct()
-            .join(roots, "user_id", "left")
-            .select("user_id", F.coalesce(F.least("root", "user_id"), F.col("user_id"))
-                    .alias("component")))
+    # At convergence every component is a star around its least vertex.
+    stars = current.select(F.col("b").alias("vertex"), F.col("a").alias("root"))
+    return stars.unionByName(current.select(F.col("a").alias("vertex"), F.col("a").alias("root"))
+                             .distinct())
 
 
 def _both_ways(pairs: DataFrame) -> DataFrame:
     return pairs.select("a", "b").unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _large_star(pairs: DataFrame) -> DataFrame:
+def _least_neighbour(spark: SparkSession, nbrs: DataFrame) -> DataFrame:
+    """The least vertex among each vertex and its neighbours, written and read back."""
+    least = nbrs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    return replace_table(least, new_run_dir(spark, "least_neighbours"))
+
+
+def _large_star(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """Connect every larger neighbour of u to the least vertex of u's neighbourhood."""
     nbrs = _both_ways(pairs)
-    least = nbrs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
     return (nbrs.where(F.col("b") > F.col("a"))
-            .join(least, "a")
+            .join(_least_neighbour(spark, nbrs), "a")
             .select(F.least("b", "m").alias("a"), F.greatest("b", "m").alias("b"))
             .where(F.col("a") != F.col("b"))
             .distinct())
 
 
-def _small_star(pairs: DataFrame) -> DataFrame:
+def _small_star(spark: SparkSession, pairs: DataFrame) -> DataFrame:
     """Connect u and its smaller neighbours to the least of them."""
-    nbrs = _both_ways(pairs).where(F.col("b") <= F.col("a"))
-    least = nbrs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
+    nbrs = pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))
     members = nbrs.select("a", F.col("b").alias("v")).unionByName(
-        nbrs.select("a", F.col("a").alias("v")))
-    return (members.join(least, "a")
+        nbrs.select("a", F.col("a").alias("v")).distinct())
+    return (members.join(_least_neighbour(spark, nbrs), "a")
             .where(F.col("v") != F.col("m"))
             .select(F.least("v", "m").alias("a"), F.greatest("v", "m").alias("b"))
             .distinct())

@@ -240,7 +240,7 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     @F.pandas_udf("string")
     def decode(lists: pd.Series) -> pd.Series:
         one = codec().decode
-        return pd.Series([None if x is None else one(x.tolist()) for x in lists], dtype=object)
+        return pd.Series([None if x is None else one(x) for x in lists], dtype=object)
 
     return decode(ids)
 

@@ -1,14 +1,15 @@
 """SentencePiece encoding and decoding with a published vocabulary.
 
-An Aho-Corasick automaton over the pieces reads a word once. At each position
-it follows its output links to every piece that ends there, and a Viterbi step
-keeps the best-scored way to reach the position. For a unigram vocabulary all
-pieces may follow each other. For a BPE vocabulary two pieces may be
-neighbours only if merging their joined text gives these two pieces again;
-one path remains then, and it is the one that BPE merging gives.
-
-Words are cut at spaces, across which no piece reaches, so a worker encodes
-each distinct word once and looks it up from then on.
+An Aho-Corasick automaton over the pieces reads each word once. At each
+position it follows its output links to every piece that ends there, and a
+Viterbi step keeps the best-scored way to reach the position. For a unigram
+vocabulary all pieces may follow each other. For a BPE vocabulary two pieces
+may be neighbours only if merging would leave them apart; one way to reach a
+position remains then, and it is the one that BPE merging takes.
+
+Words are cut at spaces, across which no piece reaches. The automaton steps
+through all new words of a group of texts side by side, in numpy, and words
+seen before are looked up.
 """
 
 from __future__ import annotations
@@ -16,24 +17,27 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from dataclasses import dataclass, field
+from collections import deque
+from dataclasses import dataclass
 from itertools import chain, groupby
 
-import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-REMEMBERED_WORDS = 500_000
-REMEMBERED_PAIRS = 1_000_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_WORDS = 300_000
+CHARS_AT_ONCE = 1 << 21
+NONE, START = -2, -1
+NEVER = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Pieces by id with their scores; ``bytes_at`` has the ids of the 256 byte pieces."""
+    """Pieces by id with their scores; ``words`` has those that texts are made of and
+    ``bytes_at`` the ids of the 256 byte pieces."""
 
     pieces: list[str]
     scores: list[float]
@@ -61,71 +65,229 @@ def read_vocabulary(path: str | None = None, merges: bool = True) -> Vocabulary:
         unknown=model.unk_id(), merges=merges)
 
 
-class _Words(dict):
-    """Token ids by word; a word that is missing is encoded and, if short, kept.
+class Merges:
+    """Tells which pieces BPE merging leaves apart.
 
-    When full it becomes ``older``, and words used again move over from there.
+    A piece comes about by one last merge of two others, at the time its score
+    sets. Going back in time from two neighbours, the younger one is undone
+    step by step; they stay apart if at no time the two that then met at the
+    border could merge before the next merge was due.
     """
 
-    def __init__(self, encode):
-        super().__init__()
-        self.encode = encode
-        self.older: dict[str, list[int]] = {}
-
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.older.get(word) or self.encode(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.older = self.copy()
-                self.clear()
-            self[word] = ids
-        return ids
+    def __init__(self, texts: list[str], scores: list[float]):
+        at = {t: i for i, t in enumerate(texts)}
+        order = {x: n for n, x in enumerate(sorted(set(scores), reverse=True))}
+        self.time = np.array([order[x] if len(t) > 1 else -1 for t, x in zip(texts, scores, strict=True)])
+        self.left, self.right = np.arange(len(texts)), np.arange(len(texts))
+        joins = sorted((at[t[:n]] * len(texts) + at[t[n:]], self.time[i]) for i, t in enumerate(texts)
+                       for n in range(1, len(t)) if t[:n] in at and t[n:] in at)
+        self.pairs = np.array([p for p, _ in joins] or [-1])
+        self.due = np.array([d for _, d in joins] or [NEVER])
+        self.reachable = np.ones(len(texts), dtype=bool)
+        for i in np.argsort(self.time, kind="stable"):
+            if len(texts[i]) > 1:
+                parts = self._last_two(texts[i], at)
+                if parts:
+                    self.left[i], self.right[i] = at[parts[0]], at[parts[1]]
+                else:
+                    self.reachable[i] = False
+
+    def _last_two(self, text: str, at: dict[str, int]) -> list[str] | None:
+        """The parts whose merge gives ``text``, if merging its characters ends there."""
+        parts = list(text)
+        while len(parts) > 2:
+            joins = [(self.time[at[a + b]], n) for n, (a, b)
+                     in enumerate(zip(parts, parts[1:], strict=False)) if a + b in at]
+            if not joins:
+                return None
+            n = min(joins)[1]
+            parts[n:n + 2] = [parts[n] + parts[n + 1]]
+        return parts
+
+    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each left piece and the right one beside it stay two pieces."""
+        stay = np.ones(len(left), dtype=bool)
+        open_at, limit = np.arange(len(left)), np.full(len(left), NEVER)
+        while len(open_at):
+            pair = left * len(self.time) + right
+            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
+            joined = (self.pairs[found] == pair) & (self.due[found] < limit)
+            stay[open_at[joined]] = False
+            born_left, born_right = self.time[left], self.time[right]
+            go = ~joined & ((born_left >= 0) | (born_right >= 0))
+            undo = born_left > born_right
+            # Of merges due at one time the leftmost comes first.
+            limit = np.where(undo, born_left, born_right + 1)[go]
+            left, right = (np.where(undo, self.right[left], left)[go],
+                           np.where(undo, right, self.left[right])[go])
+            open_at = open_at[go]
+        return stay
 
 
-@dataclass
 class Codec:
     """Encodes and decodes texts with one vocabulary."""
 
-    vocabulary: Vocabulary
-    _pairs: dict[int, bool] = field(default_factory=dict)
-
-    def __post_init__(self):
-        self._plain = [p.replace(SPACE, " ") for p in self.vocabulary.pieces]
-        self._byte_values = {i: b for b, i in enumerate(self.vocabulary.bytes_at)
-                             if i != self.vocabulary.unknown}
-        words = {p.replace(SPACE, " "): i for p, i in self.vocabulary.words.items()}
-        self._written = words
-        self._known = set(chain.from_iterable(words))
-        self._automaton = ahocorasick.Automaton()
-        lowest = min(self.vocabulary.scores) - 10
-        for piece, at in words.items():
-            self._automaton.add_word(piece, (at, len(piece), self.vocabulary.scores[at]))
-        # Characters that only longer pieces hold; their ids follow the vocabulary's.
-        self._alone = sorted(self._known - words.keys())
-        self._texts = self._plain + self._alone
-        self._sizes = [len(t) for t in self._texts]
-        for at, char in enumerate(self._alone, len(self.vocabulary.pieces)):
-            self._automaton.add_word(char, (at, 1, lowest))
-        self._automaton.make_automaton()
+    def __init__(self, vocabulary: Vocabulary):
+        self.vocabulary = vocabulary
+        self._plain = [p.replace(SPACE, " ") for p in vocabulary.pieces]
+        self._byte_values = {i: b for b, i in enumerate(vocabulary.bytes_at) if i != vocabulary.unknown}
+        texts = [self._plain[i] for i in vocabulary.words.values()]
+        self._ids = list(vocabulary.words.values())
+        scores = [vocabulary.scores[i] for i in self._ids]
+        # Characters that only longer pieces hold are written as bytes.
+        alone = sorted(set(chain.from_iterable(texts)) - set(texts))
+        texts += alone
+        scores += [min(scores, default=0.0) - 10] * len(alone)
+        self._texts, self._scores = texts, np.array(scores)
+        self._merges = Merges(texts, scores) if vocabulary.merges else None
+        self._build_automaton()
         # A line feed ends a word too if no piece holds one.
-        ends = " " if "\n" in self._known else " \n"
+        ends = " " if any("\n" in t for t in texts) else " \n"
         self._split = re.compile(f" *[^{ends}]+| +|\n").findall
-        self._words = _Words(self._encode_word)
-
-    def encode(self, text: str) -> list[int]:
-        """Token ids of a text; the same as the SentencePiece library gives.
+        self._words: dict[str, list[int]] = {}
+
+    def _build_automaton(self) -> None:
+        alphabet = sorted(set(chain.from_iterable(self._texts)))
+        self._symbol = np.full(0x110000, -1, dtype=np.int32)
+        self._symbol[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
+        self._width, self._known = len(alphabet), frozenset(alphabet)
+        number = {c: n for n, c in enumerate(alphabet)}
+        children: list[dict[int, int]] = [{}]
+        output = [NONE]
+        for piece, text in enumerate(self._texts):
+            if self._merges and not self._merges.reachable[piece]:
+                continue
+            state = 0
+            for c in text:
+                if (after := children[state].get(number[c])) is None:
+                    after = children[state][number[c]] = len(children)
+                    children.append({})
+                    output.append(NONE)
+                state = after
+            output[state] = piece
+        fail, link = [0] * len(children), [0] * len(children)
+        queue = deque(children[0].values())
+        while queue:
+            state = queue.popleft()
+            # The next shorter end of what was read that is a piece.
+            link[state] = fail[state] if output[fail[state]] != NONE else link[fail[state]]
+            for symbol, after in children[state].items():
+                back = fail[state]
+                while back and symbol not in children[back]:
+                    back = fail[back]
+                fail[after] = children[back].get(symbol, 0)
+                queue.append(after)
+        edges = sorted((state * self._width + symbol, after) for state, below in enumerate(children)
+                       for symbol, after in below.items())
+        self._edges, self._after = (np.array(x) for x in zip(*edges, strict=True))
+        self._fail, self._link, self._output = np.array(fail), np.array(link), np.array(output)
+        self._sizes = np.array([len(t) for t in self._texts])
+
+    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """The automaton's next states; failure links are followed until a symbol fits."""
+        states = states.copy()
+        todo = np.arange(len(states))
+        while len(todo):
+            keys = states[todo] * self._width + symbols[todo]
+            found = np.minimum(np.searchsorted(self._edges, keys), len(self._edges) - 1)
+            fits = self._edges[found] == keys
+            at_root = states[todo] == 0
+            states[todo] = np.where(fits, self._after[found], self._fail[states[todo]])
+            todo = todo[~fits & ~at_root]
+        return states
+
+    def _best_paths(self, runs: list[str]) -> list[list[int]]:
+        """Pieces of each run of known characters, by one reading of all runs side by side."""
+        order = sorted(range(len(runs)), key=lambda i: -len(runs[i]))
+        sizes = np.array([len(runs[i]) for i in order])
+        base = np.concatenate(([0], np.cumsum(sizes + 1)))[:-1]
+        chars = np.frombuffer("\n".join([runs[i] for i in order]).encode("utf-32-le"), "<u4")
+        symbols = self._symbol[chars].astype(np.int64)
+        last = np.full(int(sizes.sum()) + len(runs), NONE)
+        last[base] = START
+        best = np.where(last == START, 0.0, -np.inf)
+        states = np.zeros(len(runs), dtype=np.int64)
+        count = len(runs)
+        for position in range(int(sizes[0])):
+            while sizes[count - 1] <= position:
+                count -= 1
+            states = self._advance(states[:count], symbols[base[:count] + position])
+            links = np.where(self._output[states] != NONE, states, self._link[states])
+            words = np.flatnonzero(links)
+            while len(words):
+                piece = self._output[links[words]]
+                end = base[words] + position + 1
+                start = end - self._sizes[piece]
+                left = last[start]
+                total = best[start] + self._scores[piece]
+                better = (left != NONE) & (total > best[end])
+                if self._merges:
+                    ask = np.flatnonzero(better & (left >= 0))
+                    better[ask] = self._merges.apart(left[ask], piece[ask])
+                last[end[better]], best[end[better]] = piece[better], total[better]
+                links[words] = self._link[links[words]]
+                # With merges one piece ends a position, so its search is over.
+                words = words[(links[words] > 0) & ~(better & (self._merges is not None))]
+        paths: list[list[int]] = [[]] * len(runs)
+        last, length, ids = last.tolist(), self._sizes.tolist(), self._ids
+        for i, end, at in zip(order, (base + sizes).tolist(), base.tolist(), strict=True):
+            path = []
+            while end > at:
+                piece = last[end]
+                path.append(piece)
+                end -= length[piece]
+            path.reverse()
+            paths[i] = ([ids[p] for p in path] if max(path) < len(ids) else list(chain.from_iterable(
+                [ids[p]] if p < len(ids) else self._bytes(self._texts[p]) for p in path)))
+        return paths
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words and remember them."""
+        plain = [word for word in words if self._known.issuperset(word)]
+        odd = [[(known, "".join(run)) for known, run in groupby(word, self._known.__contains__)]
+               for word in words if not self._known.issuperset(word)]
+        runs = plain + [run for parts in odd for known, run in parts if known]
+        paths = iter(self._best_paths(runs) if runs else ())
+        self._words.update(zip(plain, paths, strict=False))
+        for parts in odd:
+            self._words["".join(run for _, run in parts)] = list(chain.from_iterable(
+                next(paths) if known else self._bytes(run) for known, run in parts))
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """Token ids of each text; the same as the SentencePiece library gives.
 
         One exception keeps decoding exact: the mark that stands for a space
         inside pieces is written as bytes where the text itself holds it.
         """
-        if not text:
-            return []
-        first, *rest = (" " + text).split(SPACE)
-        ids = list(chain.from_iterable(map(self._words.__getitem__, self._split(first))))
-        for part in rest:
-            ids += self._bytes(SPACE)
-            ids += chain.from_iterable(map(self._words.__getitem__, self._split(part)))
-        return ids
+        out, group, chars = [], [], 0
+        for text in texts:
+            group.append(text)
+            chars += len(text)
+            if chars >= CHARS_AT_ONCE:
+                out += self._encode_group(group)
+                group, chars = [], 0
+        return out + self._encode_group(group)
+
+    def _encode_group(self, texts: list[str]) -> list[list[int]]:
+        if len(self._words) >= REMEMBERED_WORDS:
+            self._words = {}
+        mark = self._bytes(SPACE)
+        split = [[self._split(part) for part in (" " + text).split(SPACE)] if text else [] for text in texts]
+        new = set(chain.from_iterable(chain.from_iterable(split))) - self._words.keys()
+        self._learn(list(new))
+        find = self._words.__getitem__
+        out = []
+        for parts in split:
+            ids: list[int] = []
+            for n, words in enumerate(parts):
+                if n:
+                    ids += mark
+                ids += chain.from_iterable(map(find, words))
+            out.append(ids)
+        return out
+
+    def encode(self, text: str) -> list[int]:
+        return self.encode_all([text])[0]
 
     def decode(self, ids) -> str:
         """The text that ``encode`` was given; unknown pieces read as they are named."""
@@ -145,64 +307,6 @@ class Codec:
     def _bytes(self, text: str) -> list[int]:
         return [self.vocabulary.bytes_at[b] for b in text.encode()]
 
-    def _encode_word(self, word: str) -> list[int]:
-        if self._known.issuperset(word):
-            return self._best_path(word)
-        ids: list[int] = []
-        for known, run in groupby(word, self._known.__contains__):
-            ids += self._best_path("".join(run)) if known else self._bytes("".join(run))
-        return ids
-
-    def _best_path(self, run: str) -> list[int]:
-        """Viterbi over the pieces that the automaton finds in one reading."""
-        merges, allowed = self.vocabulary.merges, self._pairs.get
-        last: list[int | None] = [-1] + [None] * len(run)
-        if merges:
-            # One piece can end a position, whatever the scores.
-            for end, (piece, size, _) in self._automaton.iter(run):
-                if last[end + 1] is None:
-                    left = last[end + 1 - size]
-                    if left is not None and (left < 0 or (allowed(left << 32 | piece)
-                                                              or self._may_follow(left, piece))):
-                        last[end + 1] = piece
-        else:
-            best = [0.0] + [float("-inf")] * len(run)
-            for end, (piece, size, score) in self._automaton.iter(run):
-                total = best[end + 1 - size] + score
-                if total > best[end + 1]:
-                    best[end + 1], last[end + 1] = total, piece
-        ids, end = [], len(run)
-        while end:
-            ids.append(last[end])
-            end -= self._sizes[last[end]]
-        ids.reverse()
-        if self._alone and max(ids) >= len(self.vocabulary.pieces):
-            return list(chain.from_iterable(
-                [i] if i < len(self.vocabulary.pieces) else self._bytes(self._texts[i]) for i in ids))
-        return ids
-
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether merging the text of two pieces gives them back."""
-        found = self._pairs.get(left << 32 | right)
-        if found is not None:
-            return found
-        if len(self._pairs) >= REMEMBERED_PAIRS:
-            self._pairs.clear()
-        parts = [self._texts[left], self._texts[right]]
-        found = self._pairs[left << 32 | right] = self._merged("".join(parts)) == parts
-        return found
-
-    def _merged(self, text: str) -> list[str]:
-        """Join neighbours into the best-scored piece, the leftmost first, until none is left."""
-        words, scores, parts = self._written, self.vocabulary.scores, list(text)
-        while True:
-            joins = [(-scores[words[a + b]], at) for at, (a, b)
-                     in enumerate(zip(parts, parts[1:], strict=False)) if a + b in words]
-            if not joins:
-                return parts
-            _, at = min(joins)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-
 
 _CODECS: dict[str, Codec] = {}
 
@@ -227,8 +331,8 @@ def encoded(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column
 
     @F.pandas_udf("array<int>")
     def encode(texts: pd.Series) -> pd.Series:
-        one = codec().encode
-        return pd.Series([None if t is None else one(t) for t in texts], dtype=object)
+        found = codec().encode_all([t or "" for t in texts])
+        return pd.Series([None if t is None else ids for t, ids in zip(texts, found, strict=True)], dtype=object)
 
     return encode(text)
 

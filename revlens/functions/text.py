@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import (
     IDF,
-    CountVectorizer,
     HashingTF,
     NGram,
     RegexTokenizer,
@@ -25,22 +24,6 @@ from pyspark.ml.feature import (
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# MLlib's default English stop-word list (181 words, including not, no and
-# nor), in its own order; words are matched case-insensitively.
-ENGLISH_STOP_WORDS = tuple("""
-i me my myself we our ours ourselves you your yours yourself yourselves he him his himself
-she her hers herself it its itself they them their theirs themselves what which who whom
-this that these those am is are was were be been being have has had having do does did doing
-a an the and but if or because as until while of at by for with about against between into
-through during before after above below to from up down in out on off over under again
-further then once here there when where why how all any both each few more most other some
-such no nor not only own same so than too very s t can will just don should now i'll you'll
-he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're
-they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't
-doesn't didn't won't wouldn't shan't shouldn't mustn't can't couldn't cannot could here's
-how's let's ought that's there's what's when's where's who's why's would
-""".split())
-
 # Punctuation deleted before tokenising.
 DELETED_PUNCTUATION = "[,.!?:;]"
 # Hash buckets: twenty for parity with the original model, 2^18 for the trained one.
@@ -63,7 +46,7 @@ def term_stages(text_col: str = "text", normalize: bool = True, unigrams: bool =
     """
     cleaned = (f"lower(trim(regexp_replace(coalesce({text_col}, ''), '{DELETED_PUNCTUATION}', '')))"
                if normalize else f"lower(coalesce({text_col}, ''))")
-    words = list(ENGLISH_STOP_WORDS if stop_words is None else stop_words)
+    words = StopWordsRemover.loadDefaultStopWords("english") if stop_words is None else stop_words
     remover = StopWordsRemover(inputCol="tokens", outputCol="words", stopWords=words)
     terms = "concat(words, bigrams)" if unigrams else "bigrams"
     return [
@@ -106,13 +89,13 @@ def tf_idf(df: DataFrame, num_features: int = MODEL_BUCKETS, text_col: str = "te
     return Pipeline(stages=stages).fit(df).transform(df).drop("normalized", "tokens")
 
 
-def count_vectorize(df: DataFrame, vocab_size: int = MODEL_BUCKETS, min_df: float = 1.0,
-                    text_col: str = "text") -> DataFrame:
-    """``df`` with term counts over a fitted vocabulary of at most ``vocab_size`` terms.
+def term_counts(df: DataFrame, key: str = "review_id", text_col: str = "text") -> DataFrame:
+    """(key, features): each document's terms with their counts, in term order.
 
-    The vocabulary (the most frequent terms) is what the fitted model holds,
-    so its size is bounded by ``vocab_size``.
+    Terms stand for themselves, so no vocabulary is fitted and none is left
+    out. A document without terms has an empty list.
     """
-    stages = term_stages(text_col) + [
-        CountVectorizer(inputCol="terms", outputCol="features", vocabSize=vocab_size, minDF=min_df)]
-    return Pipeline(stages=stages).fit(df).transform(df).drop("normalized", "tokens")
+    seen = text_terms(df, text_col).select(key, F.explode_outer("terms").alias("term"))
+    return (seen.groupBy(key, "term").agg(F.count("*").alias("count"))
+            .groupBy(key).agg(F.sort_array(F.collect_list(
+                F.when(F.col("term").isNotNull(), F.struct("term", "count")))).alias("features")))

@@ -20,8 +20,12 @@ def _col(c: Column | str) -> Column:
 
 
 def to_number(c: Column | str) -> Column:
-    """Trimmed text read as a double; null when it is not a number."""
-    return F.trim(_col(c)).try_cast("double")
+    """Trimmed text read as a double; null when it is not a number.
+
+    A cast alone would also take a Java type suffix, as in ``4d``.
+    """
+    text = F.trim(_col(c))
+    return F.when(~text.rlike("[dDfF]$"), text.try_cast("double"))
 
 
 def to_whole(c: Column | str) -> Column:

@@ -69,13 +69,11 @@ def naive_bayes_pipeline(num_features: int = MODEL_BUCKETS, smoothing: float = 1
 
 
 def logistic_regression_pipeline(num_features: int = MODEL_BUCKETS) -> Pipeline:
-    """The alternative classifier on the same features.
+    """The alternative classifier on the same features, fitted until it converges.
 
-    Each L-BFGS iteration is a full pass over the training rows; 30 iterations
-    reach within a point of the accuracy of 100 on the review data at a third
-    of the passes.
+    Each iteration is a full pass over the training rows.
     """
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=10_000, regParam=0.001)
     return Pipeline(stages=term_stages() + [hashing_stage(num_features), lr])
 
 

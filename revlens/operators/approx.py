@@ -15,7 +15,7 @@ from revlens.operators.reports import business_category_list
 QUANTILES = (0.5, 0.9, 0.99)
 
 
-def approx_distinct_reviewers(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_reviewers(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct users per business (relative standard error ``rsd``)."""
     return (raw.where(F.col("business_id").isNotNull() & F.col("user_id").isNotNull())
             .groupBy("business_id")

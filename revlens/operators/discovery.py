@@ -39,19 +39,6 @@ def attach_scores(businesses: DataFrame, scores: DataFrame) -> DataFrame:
                          .join(scores.select("business_id", "score"), "business_id", "left"))
 
 
-def filter_city(businesses: DataFrame, city: str) -> DataFrame:
-    """Businesses of one city, matched exactly (case and spaces count)."""
-    return businesses.where(F.col("city") == F.lit(city)).select("categories", "business_id", "name")
-
-
-def filter_category(businesses: DataFrame, category: str) -> DataFrame:
-    """Businesses whose categories (apostrophes removed) contain ``category`` (apostrophes
-    removed) as a case-sensitive substring; null categories never match."""
-    wanted = category.replace("'", "")
-    return businesses.where(F.col("categories").isNotNull()
-                            & _no_apostrophes(F.col("categories")).contains(F.lit(wanted)))
-
-
 def business_scores_or_zero(businesses: DataFrame, scores: DataFrame) -> DataFrame:
     """business_id, name, city, categories and score; 0.0 for unscored businesses."""
     return (businesses.select("business_id", "name", "city", "categories")
@@ -158,8 +145,7 @@ def business_view(requests: DataFrame, scorecard: DataFrame, edges: DataFrame,
     """Scorecard of the requested business plus the sorted texts of the user's
     friends' current reviews of it (an empty array when there are none)."""
     answered = scorecard_lookup(requests, scorecard)
-    texts = (friend_reviews(requests.join(answered.select("request_id"), "request_id", "left_semi"),
-                            edges, current)
+    texts = (friend_reviews(requests, edges, current)
              .groupBy("request_id")
              .agg(F.array_sort(F.collect_list("review")).alias("friend_reviews")))
     return (answered.join(texts, "request_id", "left")

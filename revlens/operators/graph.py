@@ -80,7 +80,9 @@ def reviews_within_two_hops(requests: DataFrame, edges: DataFrame, current: Data
                .select(F.col("user_id").alias("reviewer_id"), "business_id", "review_id"))
     itself = reviews.select(F.col("reviewer_id").alias("via"), "business_id", "reviewer_id",
                             "review_id", F.lit(1).alias("hops"))
-    followers = (edges.join(reviews, edges.friend_id == reviews.reviewer_id)
+    # Only people who are some requester's friend can be in the middle.
+    middle = edges.join(first.select(F.col("via").alias("user_id")).distinct(), "user_id", "left_semi")
+    followers = (middle.join(reviews, middle.friend_id == reviews.reviewer_id)
                  .select(F.col("user_id").alias("via"), "business_id", "reviewer_id", "review_id",
                          F.lit(2).alias("hops")))
     return (first.join(itself.unionByName(followers), ["via", "business_id"])

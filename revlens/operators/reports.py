@@ -93,35 +93,38 @@ def category_trend_by_month(current: DataFrame, businesses: DataFrame) -> DataFr
 
 
 def city_category_sentiment(businesses: DataFrame, scores: DataFrame) -> DataFrame:
-    """Per (city, category): businesses, scored ones, their mean score and labelled reviews.
-
-    The mean of scores depends on summation order in its last bits, so it is
-    reported to six decimals, which makes it the same on every run and engine.
-    """
+    """Per (city, category): businesses, scored ones, their mean score and labelled reviews."""
     base = (businesses.where(F.col("city").isNotNull() & F.col("categories").isNotNull())
             .select("business_id", "city", F.explode(distinct_list("categories")).alias("category")))
     joined = base.join(scores.select("business_id", "score", "review_count"), "business_id", "left")
     return (joined.groupBy("city", "category")
             .agg(F.count("*").alias("businesses"),
                  F.count("score").alias("scored"),
-                 F.round(F.avg("score"), 6).alias("mean_score"),
+                 F.avg("score").alias("mean_score"),
                  F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("reviews")))
 
 
 def text_key(c: str) -> F.Column:
-    """The text trimmed (of spaces), lower-cased, then each run of white space made one space."""
-    return F.regexp_replace(F.lower(F.trim(F.col(c))), r"\s+", " ")
+    """The text in lower case, each run of white space made one space, none at the ends."""
+    return F.trim(F.regexp_replace(F.lower(F.col(c)), r"\s+", " "))
 
 
 def duplicate_review_texts(current: DataFrame) -> DataFrame:
-    """Text keys shared by at least two current reviews, with the businesses and users involved."""
-    keyed = current.select(text_key("text").alias("text_key"), "business_id", "user_id")
-    return (keyed.where(F.col("text_key") != "")
-            .groupBy("text_key")
-            .agg(F.count("*").alias("reviews"),
-                 F.countDistinct("business_id").alias("businesses"),
-                 F.countDistinct("user_id").alias("users"))
-            .where(F.col("reviews") >= 2))
+    """Text keys shared by at least two current reviews, with the businesses and users involved.
+
+    Reviews are grouped by a digest of the key, so the distinct counts carry
+    no texts; the texts of repeated keys alone are looked up afterwards.
+    """
+    keyed = (current.select(text_key("text").alias("text_key"), "business_id", "user_id")
+             .where(F.col("text_key") != "").withColumn("_key", F.sha2("text_key", 256)))
+    repeated = (keyed.groupBy("_key")
+                .agg(F.count("*").alias("reviews"),
+                     F.countDistinct("business_id").alias("businesses"),
+                     F.countDistinct("user_id").alias("users"))
+                .where(F.col("reviews") >= 2))
+    texts = keyed.join(repeated.select("_key"), "_key", "left_semi").groupBy("_key").agg(
+        F.first("text_key").alias("text_key"))
+    return texts.join(repeated, "_key").select("text_key", "reviews", "businesses", "users")
 
 
 VALIDATION_CHECKS = ("null_user_id", "null_business_id", "unknown_business", "null_text",
@@ -129,24 +132,20 @@ VALIDATION_CHECKS = ("null_user_id", "null_business_id", "unknown_business", "nu
                      "repeated_key")
 
 
-def row_flags(raw: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Every review record with one boolean column per row-level check.
-
-    Nothing is dropped: valid rows carry on, and callers route or count the
-    failing ones.
-    """
-    known = businesses.select("business_id", F.lit(True).alias("_known")).distinct()
-    return (raw.join(known, "business_id", "left")
-            .withColumn("null_user_id", F.col("user_id").isNull())
-            .withColumn("null_business_id", F.col("business_id").isNull())
-            .withColumn("unknown_business",
-                        F.col("business_id").isNotNull() & F.col("_known").isNull())
-            .withColumn("null_text", F.col("text").isNull())
-            .withColumn("blank_text", F.col("text").isNotNull() & (F.trim("text") == ""))
-            .withColumn("bad_stars", ~F.coalesce(to_number("stars").between(1.0, 5.0), F.lit(False)))
-            .withColumn("bad_date", parse_local_time("date").isNull())
-            .withColumn("bad_useful", ~F.coalesce(to_whole("useful") >= 0, F.lit(False)))
-            .drop("_known"))
+def row_flags(raw: DataFrame) -> DataFrame:
+    """Every review record's fingerprint, user and business, with one 0/1 column per check
+    that the record alone decides."""
+    flags = {
+        "null_user_id": F.col("user_id").isNull(),
+        "null_business_id": F.col("business_id").isNull(),
+        "null_text": F.col("text").isNull(),
+        "blank_text": F.col("text").isNotNull() & (F.trim("text") == ""),
+        "bad_stars": ~F.coalesce(to_number("stars").between(1.0, 5.0), F.lit(False)),
+        "bad_date": parse_local_time("date").isNull(),
+        "bad_useful": ~F.coalesce(to_whole("useful") >= 0, F.lit(False)),
+    }
+    return raw.select(row_fingerprint(raw).alias("_row"), "user_id", "business_id",
+                      *[c.cast("int").alias(name) for name, c in flags.items()])
 
 
 ROW_FLAGS = VALIDATION_CHECKS[:8]
@@ -171,22 +170,26 @@ def review_validation_report(raw: DataFrame, businesses: DataFrame) -> DataFrame
     """Failing rows per check (zero included), over all review records.
 
     One scan: every record gets its row-check flags and a fingerprint, then
-    three aggregates follow, each on far fewer rows than the last. Identical
-    records collapse into one row per (fingerprint, user, business), distinct
-    records into one row per (user, business), and a final global sum gives
-    every count, the repeat counts included.
+    aggregates follow, each on far fewer rows than the last. Identical records
+    collapse into one row per (fingerprint, user, business), distinct records
+    into one per (user, business), those into one per business, which is what
+    meets the business table; a final global sum gives every count.
     """
-    flags = row_flags(raw, businesses).select(
-        row_fingerprint(raw).alias("_row"), "user_id", "business_id",
-        *[F.col(c).cast("int").alias(c) for c in ROW_FLAGS])
-    rows = (flags.groupBy("_row", "user_id", "business_id")
-            .agg(F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in ROW_FLAGS]))
+    own = [c for c in ROW_FLAGS if c != "unknown_business"]
+    rows = (row_flags(raw).groupBy("_row", "user_id", "business_id")
+            .agg(F.count("*").alias("_n"), *[F.sum(c).alias(c) for c in own]))
     keyed = F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
     pairs = (rows.groupBy("user_id", "business_id")
-             .agg(F.count("*").alias("_d"), F.sum(F.col("_n") - 1).alias("_copies"),
-                  *[F.sum(c).alias(c) for c in ROW_FLAGS])
+             .agg(F.count("*").alias("_d"), F.sum("_n").alias("_n"), *[F.sum(c).alias(c) for c in own])
+             .withColumn("_copies", F.col("_n") - F.col("_d"))
              .withColumn("_extra_keys", F.when(keyed, F.col("_d") - 1).otherwise(F.lit(0))))
-    totals = pairs.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_FLAGS],
+    known = businesses.select("business_id", F.lit(True).alias("_known")).distinct()
+    unknown = F.col("business_id").isNotNull() & F.col("_known").isNull()
+    totals = (pairs.groupBy("business_id").agg(*[F.sum(c).alias(c) for c in
+                                                 ("_n", "_copies", "_extra_keys", *own)])
+              .join(known, "business_id", "left")
+              .withColumn("unknown_business", F.when(unknown, F.col("_n")).otherwise(F.lit(0))))
+    totals = totals.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ROW_FLAGS],
                        F.coalesce(F.sum("_copies"), F.lit(0)).alias("repeated_row"),
                        F.coalesce(F.sum("_extra_keys"), F.lit(0)).alias("repeated_key"))
     return _long(totals, VALIDATION_CHECKS)

@@ -3,7 +3,7 @@
 Jobs read the delivered tables through ``input_table``. Derived inputs used
 more than once by one job (current reviews, friend edges) are written once to
 a folder below the shared checkpoint folder and read back, so their shuffles
-run once per job; the trained sentiment model is kept per session.
+run once per job.
 """
 
 from __future__ import annotations
@@ -53,8 +53,10 @@ def scores_of(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scorecard_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The full scorecard, computed from stored current reviews."""
-    return scorecard.business_scorecard(stored_current_of(spark, tables_dir))
+    """The full scorecard, written and read back, so that a join on it can split a hot business."""
+    card = scorecard.business_scorecard(stored_current_of(spark, tables_dir))
+    return replace_table(card, store_path(spark, tables_dir, "scorecard"), ["business_id"],
+                         cluster_by=["business_id"])
 
 
 def edges_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,21 +80,7 @@ def scored_businesses_of(spark: SparkSession, tables_dir: str) -> DataFrame:
                                              scores_of(spark, tables_dir))
 
 
-_MODELS: dict[tuple[int, str, int], PipelineModel] = {}
-
-
-def remember_model(spark: SparkSession, tables_dir: str, model: PipelineModel,
-                   num_features: int = MODEL_BUCKETS) -> None:
-    """Keep a freshly trained model for later jobs of this session on the same input."""
-    _MODELS[(id(spark), tables_dir, num_features)] = model
-
-
-def trained_model(spark: SparkSession, tables_dir: str,
-                  num_features: int = MODEL_BUCKETS) -> PipelineModel:
-    """The naive Bayes pipeline trained on the training split (kept per session)."""
-    key = (id(spark), tables_dir, num_features)
-    if key not in _MODELS:
-        rows = model_ops.training_rows(stored_current_of(spark, tables_dir))
-        _MODELS[key] = model_ops.fit(model_ops.naive_bayes_pipeline(num_features),
-                                     rows.where(F.col("split") == "train"))
-    return _MODELS[key]
+def trained_model(current: DataFrame, num_features: int = MODEL_BUCKETS) -> PipelineModel:
+    """The naive Bayes pipeline trained on the training split of the current reviews."""
+    rows = model_ops.training_rows(current)
+    return model_ops.fit(model_ops.naive_bayes_pipeline(num_features), rows.where(F.col("split") == "train"))

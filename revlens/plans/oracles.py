@@ -8,7 +8,20 @@ and the statement on the same folder and compare the rows. Shared fragments
 
 from __future__ import annotations
 
-from revlens.functions.text import ENGLISH_STOP_WORDS
+# MLlib's default English stop words, which a DuckDB statement cannot ask Spark for.
+ENGLISH_STOP_WORDS = tuple("""
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself
+she her hers herself it its itself they them their theirs themselves what which who whom
+this that these those am is are was were be been being have has had having do does did doing
+a an the and but if or because as until while of at by for with about against between into
+through during before after above below to from up down in out on off over under again
+further then once here there when where why how all any both each few more most other some
+such no nor not only own same so than too very s t can will just don should now i'll you'll
+he'll she'll we'll they'll i'd you'd he'd she'd we'd they'd i'm you're he's she's it's we're
+they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't hadn't don't
+doesn't didn't won't wouldn't shan't shouldn't mustn't can't couldn't cannot could here's
+how's let's ought that's there's what's when's where's who's why's would
+""".split())
 
 _STOP_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
 
@@ -118,14 +131,14 @@ WHERE label IS NOT NULL AND ts IS NOT NULL GROUP BY 1, 2"""
 
 CITY_CATEGORY_SENTIMENT_SQL = "WITH " + _SCORECARD + "," + _CATEGORIES + """
 SELECT b.city, c.category, count(*) AS businesses, count(card.score) AS scored,
-       round(avg(card.score), 6) AS mean_score, CAST(COALESCE(sum(card.review_count), 0) AS BIGINT) AS reviews
+       avg(card.score) AS mean_score, CAST(COALESCE(sum(card.review_count), 0) AS BIGINT) AS reviews
 FROM businesses b JOIN cats c USING (business_id) LEFT JOIN card USING (business_id)
 WHERE b.city IS NOT NULL GROUP BY 1, 2"""
 
 DUPLICATE_REVIEW_TEXTS_SQL = "WITH " + _CURRENT + """
 SELECT text_key, count(*) AS reviews, count(DISTINCT business_id) AS businesses,
        count(DISTINCT user_id) AS users
-FROM (SELECT regexp_replace(lower(trim(text)), '\\s+', ' ', 'g') AS text_key, business_id, user_id
+FROM (SELECT trim(regexp_replace(lower(text), '\\s+', ' ', 'g')) AS text_key, business_id, user_id
       FROM cur)
 WHERE text_key <> '' GROUP BY text_key HAVING count(*) >= 2"""
 
@@ -350,7 +363,7 @@ REVIEW_BIGRAMS_SQL = "WITH " + _WORDS + " SELECT review_id, bigrams FROM wb"
 
 IDF_WEIGHTS_SQL = "WITH " + _WORDS + """,
 t AS (SELECT DISTINCT review_id, unnest(list_concat(words, bigrams)) AS term FROM wb)
-SELECT term, count(*) AS df, round(ln(((SELECT count(*) FROM docs) + 1) / (count(*) + 1)), 6) AS idf
+SELECT term, count(*) AS df, ln(((SELECT count(*) FROM docs) + 1) / (count(*) + 1)) AS idf
 FROM t GROUP BY term"""
 
 BIGRAM_VOCABULARY_SQL = "WITH " + _WORDS + """,
@@ -402,7 +415,9 @@ FILTER_CITY_SQL = """
 SELECT city, categories, business_id, name FROM businesses
 WHERE city IN (SELECT city FROM trending_requests WHERE city IS NOT NULL)"""
 
-FILTER_CATEGORY_SQL = "WITH " + _CURRENT + _CANDIDATES + " SELECT request_id, business_id, name FROM cand"
+FILTER_CATEGORY_SQL = "WITH " + _CURRENT + _CANDIDATES + """
+SELECT DISTINCT r.city, r.category, cand.business_id, cand.name
+FROM cand JOIN trending_requests r USING (request_id)"""
 
 ATTACH_SCORES_SQL = "WITH " + _SCORECARD + """
 SELECT COALESCE(b.business_id, 'no value') AS business_id, COALESCE(b.name, 'no value') AS name, b.city,

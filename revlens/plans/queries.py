@@ -28,7 +28,6 @@ from revlens.plans.inputs import (
     documents_of,
     edges_of,
     input_table,
-    remember_model,
     scorecard_of,
     scored_businesses_of,
     scores_of,
@@ -37,7 +36,7 @@ from revlens.plans.inputs import (
     stored_edges_of,
     trained_model,
 )
-from revlens.session import ensure_utc, new_run_dir
+from revlens.session import ensure_utc, new_run_dir, shared_dir, store_dir
 from revlens.sources.keyed import KeyedTable, replace_table
 from revlens.sources.messages import publish_rows
 from revlens.streaming import jobs as stream_jobs
@@ -48,9 +47,7 @@ from revlens.streaming.messages import decode, parsed_fields, valid_reviews
 
 def business_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score and top review texts per business, stored as the scorecard table."""
-    card = scorecard_of(spark, tables_dir)
-    return replace_table(card, store_path(spark, tables_dir, "scorecard"), ["business_id"],
-                         cluster_by=["business_id"])
+    return scorecard_of(spark, tables_dir)
 
 
 def load_reviews_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,8 +72,7 @@ def upsert_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
         "stars", "useful", "date")
     table = stream_jobs.review_table(spark, store_path(spark, tables_dir, "reviews"))
     table.upsert(rows, "load-reviews")
-    compacted = table.compact(new_run_dir(spark, "reviews-compacted"))
-    return compacted.current()
+    return table.compact(new_run_dir(spark, "reviews-compacted")).compacted()
 
 
 def most_useful_review(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,7 +129,7 @@ def review_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct reviewers per business (HyperLogLog++, 2% relative error)."""
+    """Estimated distinct reviewers per business (HyperLogLog++, 1% relative error)."""
     return approx.approx_distinct_reviewers(input_table(spark, tables_dir, "reviews"))
 
 
@@ -292,8 +288,8 @@ def friend_reviews_of_business(spark: SparkSession, tables_dir: str) -> DataFram
 def business_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each page request, the business's scorecard and its friends' reviews of it."""
     current = stored_current_of(spark, tables_dir)
-    return discovery.business_view(input_table(spark, tables_dir, "view_requests"),
-                                   scorecard.business_scorecard(current),
+    card = replace_table(scorecard.business_scorecard(current), store_path(spark, tables_dir, "scorecard"))
+    return discovery.business_view(input_table(spark, tables_dir, "view_requests"), card,
                                    edges_of(spark, tables_dir), current)
 
 
@@ -395,9 +391,6 @@ def featurize_reviews(spark: SparkSession, tables_dir: str, training: bool = Tru
 def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Document frequency and smoothed IDF, ln((N + 1) / (df + 1)), of every term.
 
-    The IDF is reported to six decimals: logarithm implementations differ in
-    their last bit.
-
     N is counted over review ids alone (one narrow shuffle of ids), so the
     texts are de-duplicated and tokenised only once, by the main plan.
     """
@@ -406,15 +399,16 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = (text_terms(documents_of(spark, tables_dir))
              .select("review_id", F.explode(F.array_distinct("terms")).alias("term")))
     return (terms.groupBy("term").agg(F.count("*").alias("df"))
-            .withColumn("idf", F.round(F.log((F.lit(n_docs) + 1) / (F.col("df") + 1)), 6)))
+            .withColumn("idf", F.log((F.lit(n_docs) + 1) / (F.col("df") + 1))))
 
 
 def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MODEL_BUCKETS) -> DataFrame:
     """Terms by occurrences (then code point order), with counts and a 0-based index.
 
     Occurrences and per-document presence are exploded side by side and
-    summed in one partial aggregate per term; the cut to ``max_terms`` is a
-    bounded top-k, so only that many rows ever meet in one task.
+    summed in one partial aggregate per term. The totals are then sorted by
+    ranges, each range numbers its own rows, and the sizes of the ranges before
+    it give its first index, so no task sees more than its range.
     """
     docs = text_terms(documents_of(spark, tables_dir)).select("terms")
     marks = F.concat(
@@ -425,9 +419,21 @@ def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MOD
     seen = docs.select(F.inline(marks))
     totals = seen.groupBy("term").agg(F.sum("occ").cast("bigint").alias("term_count"),
                                       F.sum("doc").cast("bigint").alias("doc_count"))
-    top = totals.orderBy(F.col("term_count").desc(), F.col("term").asc()).limit(max_terms)
-    order = Window.orderBy(F.col("term_count").desc(), F.col("term").asc())
-    return top.withColumn("index", (F.row_number().over(order) - 1).cast("int"))
+    order = [F.col("term_count").desc(), F.col("term").asc()]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shared_dir(spark)
+    ranges = (totals.repartitionByRange(parts, *order)
+              .withColumn("_range", F.spark_partition_id()).checkpoint())
+    before, first = 0, {}
+    for row in ranges.groupBy("_range").count().orderBy("_range").collect():
+        first[row["_range"]] = before
+        before += row["count"]
+    starts = spark.createDataFrame(list(first.items()), "_range int, _first long")
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*order)) - 1
+    return (ranges.withColumn("_number", number).join(F.broadcast(starts), "_range")
+            .withColumn("index", (F.col("_first") + F.col("_number")).cast("int"))
+            .where(F.col("index") < max_terms).orderBy("index")
+            .select("term", "term_count", "doc_count", "index"))
 
 
 # ---------------------------------------------------------------- sentiment model
@@ -447,9 +453,8 @@ def training_review_cap(spark: SparkSession, tables_dir: str, cap: int = 10_000)
 
 def retrain_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train, evaluate on held-out reviews, and save to a new versioned folder."""
-    model, metrics, _ = model_ops.retrain(stored_current_of(spark, tables_dir),
-                                          store_path(spark, tables_dir, "models"))
-    remember_model(spark, tables_dir, model)
+    root = store_dir(spark, tables_dir) or new_run_dir(spark, "store")
+    _, metrics, _ = model_ops.retrain(stored_current_of(spark, tables_dir), f"{root}/models")
     row = tuple(metrics[k] for k in ("train_rows", "test_rows", "accuracy", "majority_rate",
                                      "num_features"))
     return spark.createDataFrame([row], model_ops.METRICS_SCHEMA)
@@ -457,33 +462,34 @@ def retrain_sentiment_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def naive_bayes_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Priors and bucket weights of naive Bayes fitted on twenty hashed buckets."""
-    return model_ops.naive_bayes_weights(trained_model(spark, tables_dir, PARITY_BUCKETS), spark)
+    return model_ops.naive_bayes_weights(trained_model(stored_current_of(spark, tables_dir), PARITY_BUCKETS), spark)
 
 
-def _test_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = model_ops.training_rows(stored_current_of(spark, tables_dir))
-    return model_ops.predict(trained_model(spark, tables_dir), rows.where(F.col("split") == "test"))
+def _test_predictions(current: DataFrame) -> DataFrame:
+    rows = model_ops.training_rows(current)
+    return model_ops.predict(trained_model(current), rows.where(F.col("split") == "test"))
 
 
 def batch_predict_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentiment and positive-class probability of every current review."""
-    current = current_of(spark, tables_dir).select("review_id", "business_id", "text")
-    return model_ops.predict(trained_model(spark, tables_dir), current).select(
+    current = stored_current_of(spark, tables_dir)
+    return model_ops.predict(trained_model(current), current).select(
         "review_id", "business_id", "sentiment", "probability")
 
 
 def sentiment_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out reviews per true label and predicted sentiment."""
-    return model_ops.confusion_matrix(_test_predictions(spark, tables_dir))
+    return model_ops.confusion_matrix(_test_predictions(stored_current_of(spark, tables_dir)))
 
 
 def logistic_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test accuracy of naive Bayes and logistic regression on the same split."""
-    rows = model_ops.training_rows(stored_current_of(spark, tables_dir))
+    current = stored_current_of(spark, tables_dir)
+    rows = model_ops.training_rows(current)
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     lr = model_ops.fit(model_ops.logistic_regression_pipeline(), train)
-    nb_eval = model_ops.evaluation_frame(_test_predictions(spark, tables_dir)) \
+    nb_eval = model_ops.evaluation_frame(_test_predictions(current)) \
         .select(F.lit("naive_bayes").alias("model"), "test_rows", "accuracy")
     lr_eval = model_ops.evaluation_frame(model_ops.predict(lr, test)) \
         .select(F.lit("logistic_regression").alias("model"), "test_rows", "accuracy")
@@ -493,8 +499,8 @@ def logistic_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def stars_sentiment_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per business, how often the model's sentiment contradicts the star label."""
-    current = labelled(current_of(spark, tables_dir)).select("review_id", "business_id", "text", "label")
-    predicted = model_ops.predict(trained_model(spark, tables_dir), current)
+    current = stored_current_of(spark, tables_dir)
+    predicted = model_ops.predict(trained_model(current), labelled(current))
     return (predicted.groupBy("business_id")
             .agg(F.count("*").alias("labelled"),
                  F.count(F.when(F.col("sentiment") != F.col("label"), 1)).alias("disagree"))
@@ -537,7 +543,7 @@ def quarantine_bad_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the topic with the saved model and keep the newest review per key."""
     run = new_run_dir(spark, "score-stream")
-    model_ops.save_model(trained_model(spark, tables_dir), f"{run}/models")
+    model_ops.save_model(trained_model(stored_current_of(spark, tables_dir)), f"{run}/models")
     model = model_ops.load_model(model_ops.latest_model_path(spark, f"{run}/models"))
     query = stream_jobs.start_scoring(_message_stream(spark, tables_dir), model, f"{run}/reviews",
                                       f"{run}/rejects", f"{run}/checkpoint")
@@ -603,6 +609,6 @@ def stream_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     query = stream_jobs.start_batches(_message_stream(spark, tables_dir), handle,
                                       f"{run}/checkpoint")
     stream_jobs.run_until_caught_up(query)
-    stored = table.compact(f"{run}/reviews-compacted").current()
+    stored = table.compact(f"{run}/reviews-compacted").compacted()
     card = scorecard.business_scorecard(stored.withColumn("label", star_label("stars")))
     return replace_table(card, f"{run}/scorecard", ["business_id"], cluster_by=["business_id"])

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.functions.text import MODEL_BUCKETS, count_vectorize, normalize_text, text_terms, tf_idf
+from revlens.functions.text import MODEL_BUCKETS, normalize_text, term_counts, text_terms, tf_idf
 from revlens.model import sentiment as model_ops
 from revlens.operators import dimensions, discovery, scorecard
 from revlens.plans.inputs import (
@@ -94,7 +94,7 @@ def project_checkins(spark: SparkSession, tables_dir: str) -> DataFrame:
 def project_scored_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current reviews scored by the model, in the keyed review table's columns."""
     current = stored_current_of(spark, tables_dir)
-    scored = model_ops.predict(trained_model(spark, tables_dir), current)
+    scored = model_ops.predict(trained_model(current), current)
     return scored.select("review_id", "user_id", "business_id", "user_loc",
                          F.col("text").alias("review"), "useful", "sentiment", "stars", "date")
 
@@ -131,13 +131,11 @@ def filter_city(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def filter_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per trending request, the businesses of its city whose categories contain the
-    requested category (apostrophes removed on both sides)."""
+    """For each requested city and category, the businesses of the city whose categories
+    contain the category (apostrophes removed on both sides), however often it was asked for."""
     requests = input_table(spark, tables_dir, "trending_requests")
-    matches = discovery.trending_candidates(requests, scored_businesses_of(spark, tables_dir))
-    return (requests.select("request_id", "city", "category")
-            .join(matches, ["city", "category"])
-            .select("request_id", "business_id", "name"))
+    return (discovery.trending_candidates(requests, scored_businesses_of(spark, tables_dir))
+            .select("city", "category", "business_id", "name"))
 
 
 def strip_apostrophes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -191,9 +189,9 @@ def sort_by_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out accuracy of the trained model, with the majority-class rate beside it."""
-    rows = model_ops.training_rows(stored_current_of(spark, tables_dir))
-    predicted = model_ops.predict(trained_model(spark, tables_dir),
-                                  rows.where(F.col("split") == "test"))
+    current = stored_current_of(spark, tables_dir)
+    rows = model_ops.training_rows(current)
+    predicted = model_ops.predict(trained_model(current), rows.where(F.col("split") == "test"))
     return model_ops.evaluation_frame(predicted)
 
 
@@ -217,8 +215,8 @@ def tf_idf_step(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def count_vectorize_step(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Term counts of each document over the fitted vocabulary of its most frequent terms."""
-    return count_vectorize(documents_of(spark, tables_dir)).select("review_id", "features")
+    """Every term of each document with its count."""
+    return term_counts(documents_of(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- friend lists
@@ -242,14 +240,14 @@ def clean_friend_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def save_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Save the trained pipeline to a new versioned folder; return the registry."""
     root = f"{new_run_dir(spark, 'models')}"
-    model_ops.save_model(trained_model(spark, tables_dir), root)
+    model_ops.save_model(trained_model(stored_current_of(spark, tables_dir)), root)
     return spark.read.parquet(f"{root}/{model_ops.REGISTRY}")
 
 
 def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predictions of a saved and reloaded model for every current review."""
     root = f"{new_run_dir(spark, 'models')}"
-    model_ops.save_model(trained_model(spark, tables_dir), root)
+    model_ops.save_model(trained_model(stored_current_of(spark, tables_dir)), root)
     model = model_ops.load_model(model_ops.latest_model_path(spark, root))
     current = stored_current_of(spark, tables_dir).select("review_id", "business_id", "text")
     return model_ops.predict(model, current).select("review_id", "business_id", "sentiment",
@@ -259,7 +257,7 @@ def load_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_classify(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every valid message on the stream with the model's sentiment (no upsert)."""
     run = new_run_dir(spark, "stream-classify")
-    model = trained_model(spark, tables_dir)
+    model = trained_model(stored_current_of(spark, tables_dir))
     stream = stream_jobs.file_message_stream(spark, tables_dir, "review_messages.parquet")
     valid = valid_reviews(decode(stream)).withColumnRenamed("review", "text")
     scored = model_ops.predict(model, valid).select("partition", "offset", "review_id", "sentiment")

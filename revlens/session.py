@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -82,9 +83,7 @@ def store_dir(spark: SparkSession, tables_dir: str) -> str | None:
     """Folder of the stored tables built from one input folder, if one is configured.
 
     ``revlens.store.dir`` names a stable root; below it each input folder gets
-    its own subfolder, so re-running a job on the same input finds and
-    replaces its own tables. Without it, jobs write to a new run folder below
-    the shared folder every time.
+    its own subfolder. Without it, tables go below the shared folder.
     """
     explicit = spark.conf.get("revlens.store.dir", None)
     if not explicit:
@@ -95,6 +94,12 @@ def store_dir(spark: SparkSession, tables_dir: str) -> str | None:
 
 
 def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
-    """Where a job stores table ``name``: below the configured store, else in a new run folder."""
-    root = store_dir(spark, tables_dir)
-    return f"{root}/{name}" if root else new_run_dir(spark, name)
+    """A new folder for the next version of table ``name``, below the configured store or the
+    shared folder.
+
+    Versions never replace each other's files, so a result that still reads an
+    earlier one stays valid, and a job can read the table it writes anew. Names
+    sort by time.
+    """
+    root = store_dir(spark, tables_dir) or shared_dir(spark)
+    return f"{root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

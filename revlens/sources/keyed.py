@@ -2,8 +2,8 @@
 
 There is no MERGE on plain Parquet, and a job must never overwrite the folder
 it reads. A keyed table is therefore a folder of write batches: each load or
-micro-batch is written to its own ``batch=<id>`` partition with dynamic
-partition overwrite, so a retried batch replaces only itself. Reading the
+micro-batch is written to its own ``batch=<id>`` partition, so a retried batch
+replaces only itself. Reading the
 table resolves every key to its greatest row by the table's version order.
 Compaction is an ordinary job that writes the resolved rows to a new folder.
 """
@@ -14,7 +14,6 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from revlens.operators.keyed import latest_per_key
 
@@ -33,13 +32,10 @@ class KeyedTable:
         self.keep = keep
 
     def upsert(self, df: DataFrame, batch_id: str | int) -> None:
-        """Write one batch. Writing the same batch id again replaces it, so retries
-        and replays leave the table unchanged."""
-        (df.withColumn(BATCH_COLUMN, F.lit(str(batch_id)))
-           .write.mode("overwrite")
-           .option("partitionOverwriteMode", "dynamic")
-           .partitionBy(BATCH_COLUMN)
-           .parquet(self.path))
+        """Write one batch to its own folder. Writing the same batch id again replaces it, so
+        retries and replays leave the table unchanged. A batch without rows still
+        stores its columns, and clears what an earlier try wrote."""
+        df.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
     def history(self) -> DataFrame | None:
         """Every row ever written, with its batch id; None before the first write."""
@@ -55,6 +51,10 @@ class KeyedTable:
             raise FileNotFoundError(f"keyed table {self.path} has no batches yet")
         return latest_per_key(rows, self.keys, self.order, self.keep).drop(BATCH_COLUMN)
 
+    def compacted(self) -> DataFrame:
+        """The rows of a table that ``compact`` has just made: one for each key already."""
+        return self.history().drop(BATCH_COLUMN)
+
     def compact(self, new_path: str) -> KeyedTable:
         """Write the resolved rows to a new folder and return that table."""
         if new_path.rstrip("/") == self.path:

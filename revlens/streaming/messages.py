@@ -22,33 +22,42 @@ REASONS = ("malformed", "missing_review_id", "missing_user_id", "missing_busines
            "missing_text")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "string")
+def _is_one_object(text: Column) -> Column:
+    """Whether the text is one JSON object and nothing else.
+
+    The parser stops after a first value. Within brackets a second value would
+    be a second element, or an error without its comma; behind a key, what a
+    comma leads to would have to be a key as well.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("\n]")))
+    keyed = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("\n}")))
+    only = F.try_variant_get(listed, "$[0]", "map<string,variant>")
+    # Text that closes the bracket itself would hide what follows from the parser.
+    closed = F.try_variant_get(keyed, "$.v", "map<string,variant>")
+    one = F.size(F.try_variant_get(listed, "$", "array<variant>")) == 1
+    return F.coalesce(only.isNotNull() & closed.isNotNull() & one, F.lit(False))
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Messages with ``is_object`` and the review fields as text (null when absent).
 
     Keeps partition, offset, timestamp and the raw value; adds ``reason`` (null
-    for a valid message).
+    for a valid message). A number in a text field reads as it was written; of
+    a repeated key the last value counts.
     """
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("value").cast("string")
-    utf8 = F.coalesce(F.is_valid_utf8(text), F.lit(False))
-    parsed = F.when(utf8, F.try_parse_json(text))
-    # A variant converts to a map only when it holds an object; this avoids
-    # deriving a schema string for every message.
-    as_object = F.try_variant_get(F.col("_v"), "$", "map<string,variant>")
-    is_object = as_object.isNotNull() & F.rtrim(F.col("_text")).endswith("}")
+    names = (*TEXT_FIELDS, "stars", "useful")
     out = (messages
-           .withColumn("_text", text)
-           .withColumn("_v", parsed)
-           .withColumn("is_object", is_object))
-    for name in TEXT_FIELDS + ("stars", "useful"):
-        out = out.withColumn(f"f_{name}", F.when(F.col("is_object"), _field(F.col("_v"), name)))
+           .withColumn("is_object", F.coalesce(F.is_valid_utf8(text), F.lit(False)) & _is_one_object(text))
+           .withColumn("_fields", F.when(F.col("is_object"), F.from_json(
+               text, ", ".join(f"`{name}` string" for name in names)))))
+    for name in names:
+        out = out.withColumn(f"f_{name}", F.col(f"_fields.{name}"))
     reason = F.when(~F.col("is_object"), F.lit(REASONS[0]))
     for name, why in zip(REQUIRED_FIELDS, REASONS[1:]):
         reason = reason.when(F.col(f"f_{name}").isNull(), F.lit(why))
-    return out.withColumn("reason", reason).drop("_v", "_text")
+    return out.withColumn("reason", reason).drop("_fields")
 
 
 def parsed_fields(decoded: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ the job descriptions literally. Tests compare them with the Spark jobs.
 
 from __future__ import annotations
 
+from functools import cache
 import datetime as dt
 import json
 import math
@@ -13,9 +14,13 @@ import re
 
 import pyarrow.parquet as pq
 
-from revlens.functions.text import ENGLISH_STOP_WORDS
+from pyspark.ml.feature import StopWordsRemover
 
-STOP = set(ENGLISH_STOP_WORDS)
+
+@cache
+def stop_words() -> frozenset[str]:
+    """MLlib's own list; it needs a running session."""
+    return frozenset(StopWordsRemover.loadDefaultStopWords("english"))
 REQUIRED = ("review_id", "user_id", "business_id", "text")
 
 
@@ -60,7 +65,7 @@ def bucket(term: str, size: int) -> int:
 
 def words(text: str) -> list[str]:
     cleaned = re.sub(r"[,.!?:;]", "", text).strip(" ").lower()
-    return [w for w in re.split(r"[ \t\n\x0b\f\r]+", cleaned) if w and w not in STOP]
+    return [w for w in re.split(r"[ \t\n\x0b\f\r]+", cleaned) if w and w not in stop_words()]
 
 
 def terms(text: str) -> list[str]:

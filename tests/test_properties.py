@@ -60,4 +60,4 @@ def test_value_parsing_matches_python(spark, texts):
         assert r["l"] == _python_list(r["t"]), r["t"]
         assert r["c"] == len(_python_list(r["t"]) or []), r["t"]
         if r["n"] is not None:
-            assert r["n"] == float(r["t"].strip(" ").rstrip("dDfF")), r["t"]
+            assert r["n"] == float(r["t"].strip(" ")), r["t"]

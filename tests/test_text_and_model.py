@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 import math
 
 import pytest
@@ -155,11 +156,11 @@ def test_tf_idf_rescales_by_document_frequency(spark, data_root):
         assert got[rid] == pytest.approx(want, abs=1e-9)
 
 
-def test_count_vectorizer_counts_every_term(spark, data_root):
-    from revlens.functions.text import count_vectorize
+def test_every_term_is_counted(spark, data_root):
+    from revlens.functions.text import term_counts
     from revlens.operators.reviews import distinct_documents
 
-    tables = f"{data_root}/sf0.001"
-    docs = distinct_documents(spark.read.parquet(f"{tables}/reviews.parquet"))
-    for r in count_vectorize(docs).select("text", "features").collect():
-        assert sum(r["features"].toArray()) == len(brute.terms(r["text"]))
+    docs = distinct_documents(spark.read.parquet(f"{data_root}/sf0.001/reviews.parquet"))
+    texts = {r["review_id"]: r["text"] for r in docs.collect()}
+    got = {r["review_id"]: [tuple(f) for f in r["features"]] for r in term_counts(docs).collect()}
+    assert got == {i: sorted(Counter(brute.terms(t)).items()) for i, t in texts.items()}

@@ -144,7 +144,9 @@ class WarcReader(DataSourceReader):
         return all(header in head and (head[header] in values if kind == "in" else head[header].startswith(values))
                    for header, kind, values in self.wanted)
 
-    def read(self, partition: Archive) -> Iterator[tuple]:
+    def read(self, partition: Archive | None) -> Iterator[tuple]:
+        if partition is None:  # There are no archives.
+            return
         store, folder = fs.FileSystem.from_uri(self.path)
         with io.BufferedReader(store.open_input_file(f"{folder}/{partition.name}"), 1 << 20) as archive:
             while line := archive.readline():

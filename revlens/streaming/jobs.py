@@ -10,6 +10,7 @@ as running sums in the stream.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -56,6 +57,8 @@ def kafka_message_stream(spark: SparkSession, bootstrap_servers: str, topic: str
 def start_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
                   available_now: bool = True, output_mode: str = "append") -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` on every micro-batch, with a checkpoint."""
+    # A batch without rows stores the columns, so readers also work on a topic without messages.
+    handler(stream.sparkSession.createDataFrame([], stream.schema), -time.time_ns())
     writer = (stream.writeStream.outputMode(output_mode)
               .option("checkpointLocation", checkpoint)
               .foreachBatch(handler))

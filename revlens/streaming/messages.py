@@ -38,6 +38,13 @@ def _is_one_object(text: Column) -> Column:
     return F.coalesce(only.isNotNull() & closed.isNotNull() & one, F.lit(False))
 
 
+def _as_written(text: Column, name: str, value: Column) -> Column:
+    """The field's value; of a number the digits in the message, which parsing would normalise."""
+    written = F.regexp_extract(text, rf'"{name}"\s*:\s*(-?\d[\d.eE+-]*)', 1)
+    same = written.try_cast("double") == value.try_cast("double")
+    return F.when(value.rlike(r"^-?\d") & same, written).otherwise(value)
+
+
 def decode(messages: DataFrame) -> DataFrame:
     """Messages with ``is_object`` and the review fields as text (null when absent).
 
@@ -53,7 +60,7 @@ def decode(messages: DataFrame) -> DataFrame:
            .withColumn("_fields", F.when(F.col("is_object"), F.from_json(
                text, ", ".join(f"`{name}` string" for name in names)))))
     for name in names:
-        out = out.withColumn(f"f_{name}", F.col(f"_fields.{name}"))
+        out = out.withColumn(f"f_{name}", _as_written(text, name, F.col(f"_fields.{name}")))
     reason = F.when(~F.col("is_object"), F.lit(REASONS[0]))
     for name, why in zip(REQUIRED_FIELDS, REASONS[1:]):
         reason = reason.when(F.col(f"f_{name}").isNull(), F.lit(why))

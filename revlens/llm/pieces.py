@@ -7,31 +7,33 @@ vocabulary all pieces may follow each other. For a BPE vocabulary two pieces
 may be neighbours only if merging would leave them apart; one way to reach a
 position remains then, and it is the one that BPE merging takes.
 
-Words are cut at spaces, across which no piece reaches. The automaton steps
-through all new words of a group of texts side by side, in numpy, and words
-seen before are looked up.
+Words are cut at spaces, across which no piece reaches, and words seen before
+are looked up. Texts and ids travel as Arrow arrays, so no list of Python
+integers is built for a text.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import re
-from collections import deque
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain, groupby
 
+import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
-REMEMBERED_WORDS = 300_000
-CHARS_AT_ONCE = 1 << 21
+REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 100
+REMEMBERED_PAIRS = 1 << 18
 NONE, START = -2, -1
-NEVER = np.iinfo(np.int64).max
 
 
 @dataclass(frozen=True)
@@ -77,20 +79,19 @@ class Merges:
     def __init__(self, texts: list[str], scores: list[float]):
         at = {t: i for i, t in enumerate(texts)}
         order = {x: n for n, x in enumerate(sorted(set(scores), reverse=True))}
-        self.time = np.array([order[x] if len(t) > 1 else -1 for t, x in zip(texts, scores, strict=True)])
-        self.left, self.right = np.arange(len(texts)), np.arange(len(texts))
-        joins = sorted((at[t[:n]] * len(texts) + at[t[n:]], self.time[i]) for i, t in enumerate(texts)
-                       for n in range(1, len(t)) if t[:n] in at and t[n:] in at)
-        self.pairs = np.array([p for p, _ in joins] or [-1])
-        self.due = np.array([d for _, d in joins] or [NEVER])
-        self.reachable = np.ones(len(texts), dtype=bool)
-        for i in np.argsort(self.time, kind="stable"):
-            if len(texts[i]) > 1:
-                parts = self._last_two(texts[i], at)
+        self.time = [order[x] if len(t) > 1 else -1 for t, x in zip(texts, scores, strict=True)]
+        self.joins = {(at[t[:n]], at[t[n:]]): self.time[i] for i, t in enumerate(texts)
+                      for n in range(1, len(t)) if t[:n] in at and t[n:] in at}
+        self.left, self.right = list(range(len(texts))), list(range(len(texts)))
+        self.reachable = [True] * len(texts)
+        for i, text in enumerate(texts):
+            if len(text) > 1:
+                parts = self._last_two(text, at)
                 if parts:
                     self.left[i], self.right[i] = at[parts[0]], at[parts[1]]
                 else:
                     self.reachable[i] = False
+        self.apart = lru_cache(REMEMBERED_PAIRS)(self._apart)
 
     def _last_two(self, text: str, at: dict[str, int]) -> list[str] | None:
         """The parts whose merge gives ``text``, if merging its characters ends there."""
@@ -104,208 +105,141 @@ class Merges:
             parts[n:n + 2] = [parts[n] + parts[n + 1]]
         return parts
 
-    def apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether each left piece and the right one beside it stay two pieces."""
-        stay = np.ones(len(left), dtype=bool)
-        open_at, limit = np.arange(len(left)), np.full(len(left), NEVER)
-        while len(open_at):
-            pair = left * len(self.time) + right
-            found = np.minimum(np.searchsorted(self.pairs, pair), len(self.pairs) - 1)
-            joined = (self.pairs[found] == pair) & (self.due[found] < limit)
-            stay[open_at[joined]] = False
+    def _apart(self, left: int, right: int) -> bool:
+        """Whether two neighbours stay two pieces."""
+        limit = math.inf
+        while not self.joins.get((left, right), math.inf) < limit:
             born_left, born_right = self.time[left], self.time[right]
-            go = ~joined & ((born_left >= 0) | (born_right >= 0))
-            undo = born_left > born_right
+            if born_left < 0 and born_right < 0:
+                return True
             # Of merges due at one time the leftmost comes first.
-            limit = np.where(undo, born_left, born_right + 1)[go]
-            left, right = (np.where(undo, self.right[left], left)[go],
-                           np.where(undo, right, self.left[right])[go])
-            open_at = open_at[go]
-        return stay
+            if born_left > born_right:
+                limit, left = born_left, self.right[left]
+            else:
+                limit, right = born_right + 1, self.left[right]
+        return False
+
 
+class Codec(dict):
+    """Encodes and decodes texts with one vocabulary.
 
-class Codec:
-    """Encodes and decodes texts with one vocabulary."""
+    As a dictionary it gives the token ids of a word, as the bytes of 32-bit
+    integers, and remembers them.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
+        super().__init__()
         self.vocabulary = vocabulary
-        self._plain = [p.replace(SPACE, " ") for p in vocabulary.pieces]
-        self._byte_values = {i: b for b, i in enumerate(vocabulary.bytes_at) if i != vocabulary.unknown}
-        texts = [self._plain[i] for i in vocabulary.words.values()]
-        self._ids = list(vocabulary.words.values())
-        scores = [vocabulary.scores[i] for i in self._ids]
+        plain = [p.replace(SPACE, " ") for p in vocabulary.pieces]
+        named = [p.encode() for p in plain]
+        for value, i in enumerate(vocabulary.bytes_at):
+            if i != vocabulary.unknown:
+                named[i] = bytes([value])
+        self._named = pa.array(named, pa.binary())
+        texts = [plain[i] for i in vocabulary.words.values()]
+        ids = [_packed([i]) for i in vocabulary.words.values()]
+        scores = [vocabulary.scores[i] for i in vocabulary.words.values()]
         # Characters that only longer pieces hold are written as bytes.
         alone = sorted(set(chain.from_iterable(texts)) - set(texts))
         texts += alone
+        ids += map(self._bytes, alone)
         scores += [min(scores, default=0.0) - 10] * len(alone)
-        self._texts, self._scores = texts, np.array(scores)
+        self._ids, self._sizes = ids, [len(t) for t in texts]
+        self._known = frozenset(chain.from_iterable(texts))
         self._merges = Merges(texts, scores) if vocabulary.merges else None
-        self._build_automaton()
+        self._automaton = ahocorasick.Automaton()
+        for piece, (text, score) in enumerate(zip(texts, scores, strict=True)):
+            if not self._merges or self._merges.reachable[piece]:
+                self._automaton.add_word(text, (piece, len(text) - 1, score))
+        self._automaton.make_automaton()
         # A line feed ends a word too if no piece holds one.
         ends = " " if any("\n" in t for t in texts) else " \n"
         self._split = re.compile(f" *[^{ends}]+| +|\n").findall
-        self._words: dict[str, list[int]] = {}
-
-    def _build_automaton(self) -> None:
-        alphabet = sorted(set(chain.from_iterable(self._texts)))
-        self._symbol = np.full(0x110000, -1, dtype=np.int32)
-        self._symbol[[ord(c) for c in alphabet]] = np.arange(len(alphabet))
-        self._width, self._known = len(alphabet), frozenset(alphabet)
-        number = {c: n for n, c in enumerate(alphabet)}
-        children: list[dict[int, int]] = [{}]
-        output = [NONE]
-        for piece, text in enumerate(self._texts):
-            if self._merges and not self._merges.reachable[piece]:
-                continue
-            state = 0
-            for c in text:
-                if (after := children[state].get(number[c])) is None:
-                    after = children[state][number[c]] = len(children)
-                    children.append({})
-                    output.append(NONE)
-                state = after
-            output[state] = piece
-        fail, link = [0] * len(children), [0] * len(children)
-        queue = deque(children[0].values())
-        while queue:
-            state = queue.popleft()
-            # The next shorter end of what was read that is a piece.
-            link[state] = fail[state] if output[fail[state]] != NONE else link[fail[state]]
-            for symbol, after in children[state].items():
-                back = fail[state]
-                while back and symbol not in children[back]:
-                    back = fail[back]
-                fail[after] = children[back].get(symbol, 0)
-                queue.append(after)
-        edges = sorted((state * self._width + symbol, after) for state, below in enumerate(children)
-                       for symbol, after in below.items())
-        self._edges, self._after = (np.array(x) for x in zip(*edges, strict=True))
-        self._fail, self._link, self._output = np.array(fail), np.array(link), np.array(output)
-        self._sizes = np.array([len(t) for t in self._texts])
-
-    def _advance(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """The automaton's next states; failure links are followed until a symbol fits."""
-        states = states.copy()
-        todo = np.arange(len(states))
-        while len(todo):
-            keys = states[todo] * self._width + symbols[todo]
-            found = np.minimum(np.searchsorted(self._edges, keys), len(self._edges) - 1)
-            fits = self._edges[found] == keys
-            at_root = states[todo] == 0
-            states[todo] = np.where(fits, self._after[found], self._fail[states[todo]])
-            todo = todo[~fits & ~at_root]
-        return states
-
-    def _best_paths(self, runs: list[str]) -> list[list[int]]:
-        """Pieces of each run of known characters, by one reading of all runs side by side."""
-        order = sorted(range(len(runs)), key=lambda i: -len(runs[i]))
-        sizes = np.array([len(runs[i]) for i in order])
-        base = np.concatenate(([0], np.cumsum(sizes + 1)))[:-1]
-        chars = np.frombuffer("\n".join([runs[i] for i in order]).encode("utf-32-le"), "<u4")
-        symbols = self._symbol[chars].astype(np.int64)
-        last = np.full(int(sizes.sum()) + len(runs), NONE)
-        last[base] = START
-        best = np.where(last == START, 0.0, -np.inf)
-        states = np.zeros(len(runs), dtype=np.int64)
-        count = len(runs)
-        for position in range(int(sizes[0])):
-            while sizes[count - 1] <= position:
-                count -= 1
-            states = self._advance(states[:count], symbols[base[:count] + position])
-            links = np.where(self._output[states] != NONE, states, self._link[states])
-            words = np.flatnonzero(links)
-            while len(words):
-                piece = self._output[links[words]]
-                end = base[words] + position + 1
-                start = end - self._sizes[piece]
-                left = last[start]
-                total = best[start] + self._scores[piece]
-                better = (left != NONE) & (total > best[end])
-                if self._merges:
-                    ask = np.flatnonzero(better & (left >= 0))
-                    better[ask] = self._merges.apart(left[ask], piece[ask])
-                last[end[better]], best[end[better]] = piece[better], total[better]
-                links[words] = self._link[links[words]]
-                # With merges one piece ends a position, so its search is over.
-                words = words[(links[words] > 0) & ~(better & (self._merges is not None))]
-        paths: list[list[int]] = [[]] * len(runs)
-        last, length, ids = last.tolist(), self._sizes.tolist(), self._ids
-        for i, end, at in zip(order, (base + sizes).tolist(), base.tolist(), strict=True):
-            path = []
-            while end > at:
-                piece = last[end]
-                path.append(piece)
-                end -= length[piece]
-            path.reverse()
-            paths[i] = ([ids[p] for p in path] if max(path) < len(ids) else list(chain.from_iterable(
-                [ids[p]] if p < len(ids) else self._bytes(self._texts[p]) for p in path)))
-        return paths
-
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words and remember them."""
-        plain = [word for word in words if self._known.issuperset(word)]
-        odd = [[(known, "".join(run)) for known, run in groupby(word, self._known.__contains__)]
-               for word in words if not self._known.issuperset(word)]
-        runs = plain + [run for parts in odd for known, run in parts if known]
-        paths = iter(self._best_paths(runs) if runs else ())
-        self._words.update(zip(plain, paths, strict=False))
-        for parts in odd:
-            self._words["".join(run for _, run in parts)] = list(chain.from_iterable(
-                next(paths) if known else self._bytes(run) for known, run in parts))
-
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        """Token ids of each text; the same as the SentencePiece library gives.
+        self._mark = self._bytes(SPACE)
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self._older.get(word) or self._encode_word(word)
+        if len(word) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED_WORDS:
+                # Words met since the last time are kept once more.
+                self._older = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
+
+    def _encode_word(self, word: str) -> bytes:
+        if self._known.issuperset(word):
+            return self._best_path(word)
+        runs = ((known, "".join(run)) for known, run in groupby(word, self._known.__contains__))
+        return b"".join(self._best_path(run) if known else self._bytes(run) for known, run in runs)
+
+    def _best_path(self, run: str) -> bytes:
+        """Ids of a run of known characters, by one reading of it."""
+        last = [START] + [NONE] * len(run)
+        # At each position the automaton gives every piece that ends there, the longest first.
+        matches = self._automaton.iter(run)
+        if self._merges:
+            apart = self._merges.apart
+            for end, (piece, before, _) in matches:
+                # One piece ends a position; it is the one that merging leaves there.
+                if last[end + 1] == NONE and ((left := last[end - before]) == START or apart(left, piece)):
+                    last[end + 1] = piece
+        else:
+            best = [0.0] + [-math.inf] * len(run)
+            for end, (piece, before, score) in matches:
+                if best[end - before] + score > best[end + 1]:
+                    last[end + 1], best[end + 1] = piece, best[end - before] + score
+        path, end = [], len(run)
+        while end:
+            path.append(self._ids[last[end]])
+            end -= self._sizes[last[end]]
+        return b"".join(reversed(path))
+
+    def _packed_ids(self, text: str) -> bytes:
+        if not text:
+            return b""
+        return self._mark.join([b"".join(map(self.__getitem__, self._split(part)))
+                                for part in (" " + text).split(SPACE)])
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text; the same as the SentencePiece library gives.
 
         One exception keeps decoding exact: the mark that stands for a space
         inside pieces is written as bytes where the text itself holds it.
         """
-        out, group, chars = [], [], 0
-        for text in texts:
-            group.append(text)
-            chars += len(text)
-            if chars >= CHARS_AT_ONCE:
-                out += self._encode_group(group)
-                group, chars = [], 0
-        return out + self._encode_group(group)
-
-    def _encode_group(self, texts: list[str]) -> list[list[int]]:
-        if len(self._words) >= REMEMBERED_WORDS:
-            self._words = {}
-        mark = self._bytes(SPACE)
-        split = [[self._split(part) for part in (" " + text).split(SPACE)] if text else [] for text in texts]
-        new = set(chain.from_iterable(chain.from_iterable(split))) - self._words.keys()
-        self._learn(list(new))
-        find = self._words.__getitem__
-        out = []
-        for parts in split:
-            ids: list[int] = []
-            for n, words in enumerate(parts):
-                if n:
-                    ids += mark
-                ids += chain.from_iterable(map(find, words))
-            out.append(ids)
-        return out
+        return np.frombuffer(self._packed_ids(text), np.int32).tolist()
+
+    def encode_all(self, texts: pa.Array) -> pa.Array:
+        """Token ids of each text of an Arrow array; null for null."""
+        packed = [None if t is None else self._packed_ids(t) for t in texts.to_pylist()]
+        ends = np.cumsum([0] + [len(p or b"") // 4 for p in packed], dtype=np.int32)
+        return pa.ListArray.from_arrays(
+            pa.array(ends), pa.array(np.frombuffer(b"".join(p or b"" for p in packed), np.int32)),
+            mask=pa.array([p is None for p in packed], pa.bool_()))
+
+    def decode(self, ids: list[int]) -> str:
+        return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+    def decode_all(self, lists: pa.Array) -> pa.Array:
+        """The texts that ``encode`` was given; unknown pieces read as they are named."""
+        ends = pc.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+        named = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *ends], dtype=np.int32)),
+                                         self._named.take(lists.flatten()), mask=lists.is_null())
+        whole = pc.binary_join(named, b"")
+        try:
+            texts = whole.cast(pa.string())
+        except pa.ArrowInvalid:
+            # Lists that no text gives may hold parts of characters.
+            texts = pa.array([b if b is None else b.decode("utf-8", "replace") for b in whole.to_pylist()], pa.string())
+        return pc.utf8_slice_codeunits(texts, 1)
+
+    def _bytes(self, text: str) -> bytes:
+        return _packed([self.vocabulary.bytes_at[b] for b in text.encode()])
 
-    def encode(self, text: str) -> list[int]:
-        return self.encode_all([text])[0]
-
-    def decode(self, ids) -> str:
-        """The text that ``encode`` was given; unknown pieces read as they are named."""
-        out, pending = [], bytearray()
-        for i in ids:
-            value = self._byte_values.get(i)
-            if value is None:
-                if pending:
-                    out.append(pending.decode("utf-8", "replace"))
-                    pending = bytearray()
-                out.append(self._plain[i])
-            else:
-                pending.append(value)
-        out.append(pending.decode("utf-8", "replace"))
-        return "".join(out)[1:]
 
-    def _bytes(self, text: str) -> list[int]:
-        return [self.vocabulary.bytes_at[b] for b in text.encode()]
+def _packed(ids: list[int]) -> bytes:
+    return np.array(ids, np.int32).tobytes()
 
 
 _CODECS: dict[str, Codec] = {}
@@ -329,10 +263,9 @@ def encoded(spark: SparkSession, text: Column, vocabulary: Vocabulary) -> Column
     """Token ids of a text column: null for null, an empty list for an empty text."""
     codec = _shared_codec(spark, vocabulary)
 
-    @F.pandas_udf("array<int>")
-    def encode(texts: pd.Series) -> pd.Series:
-        found = codec().encode_all([t or "" for t in texts])
-        return pd.Series([None if t is None else ids for t, ids in zip(texts, found, strict=True)], dtype=object)
+    @F.arrow_udf("array<int>")
+    def encode(texts: pa.Array) -> pa.Array:
+        return codec().encode_all(texts)
 
     return encode(text)
 
@@ -341,10 +274,9 @@ def decoded(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
     """The text of a column of token ids; null for null."""
     codec = _shared_codec(spark, vocabulary)
 
-    @F.pandas_udf("string")
-    def decode(lists: pd.Series) -> pd.Series:
-        one = codec().decode
-        return pd.Series([None if x is None else one(x) for x in lists], dtype=object)
+    @F.arrow_udf("string")
+    def decode(lists: pa.Array) -> pa.Array:
+        return codec().decode_all(lists)
 
     return decode(ids)
 

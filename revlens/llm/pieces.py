@@ -7,8 +7,8 @@ vocabulary all pieces may follow each other. For a BPE vocabulary two pieces
 may be neighbours only if merging would leave them apart; one way to reach a
 position remains then, and it is the one that BPE merging takes.
 
-Words are cut at spaces, across which no piece reaches, and words seen before
-are looked up. Texts and ids travel as Arrow arrays, so no list of Python
+Texts are cut at spaces and marks, across which no piece reaches, and words
+seen before are looked up. Texts and ids travel as Arrow arrays, so no list of Python
 integers is built for a text.
 """
 
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 100
 REMEMBERED_PAIRS = 1 << 18
-NONE, START = -2, -1
+START = -1
 
 
 @dataclass(frozen=True)
@@ -147,14 +147,13 @@ class Codec(dict):
         self._ids, self._sizes = ids, [len(t) for t in texts]
         self._known = frozenset(chain.from_iterable(texts))
         self._merges = Merges(texts, scores) if vocabulary.merges else None
+        self._single = {t: piece for piece, t in enumerate(texts) if len(t) == 1}
         self._automaton = ahocorasick.Automaton()
         for piece, (text, score) in enumerate(zip(texts, scores, strict=True)):
-            if not self._merges or self._merges.reachable[piece]:
-                self._automaton.add_word(text, (piece, len(text) - 1, score))
+            if not self._merges or (len(text) > 1 and self._merges.reachable[piece]):
+                self._automaton.add_word(text, (piece, len(text), score))
         self._automaton.make_automaton()
-        # A line feed ends a word too if no piece holds one.
-        ends = " " if any("\n" in t for t in texts) else " \n"
-        self._split = re.compile(f" *[^{ends}]+| +|\n").findall
+        self._split = _word_pattern(texts).findall
         self._mark = self._bytes(SPACE)
         self._older: dict[str, bytes] = {}
 
@@ -176,25 +175,29 @@ class Codec(dict):
 
     def _best_path(self, run: str) -> bytes:
         """Ids of a run of known characters, by one reading of it."""
-        last = [START] + [NONE] * len(run)
+        # The piece that ends at each character; the item after the last one, which index -1
+        # names too, stands for the start.
+        last = [*map(self._single.get, run), START]
         # At each position the automaton gives every piece that ends there, the longest first.
         matches = self._automaton.iter(run)
         if self._merges:
-            apart = self._merges.apart
-            for end, (piece, before, _) in matches:
-                # One piece ends a position; it is the one that merging leaves there.
-                if last[end + 1] == NONE and ((left := last[end - before]) == START or apart(left, piece)):
-                    last[end + 1] = piece
+            # One piece ends a position, the one that merging leaves there: if no longer one
+            # does, it is the character itself.
+            apart, settled = self._merges.apart, -1
+            for end, (piece, size, _) in matches:
+                if end != settled and ((left := last[end - size]) == START or apart(left, piece)):
+                    last[end], settled = piece, end
         else:
-            best = [0.0] + [-math.inf] * len(run)
-            for end, (piece, before, score) in matches:
-                if best[end - before] + score > best[end + 1]:
-                    last[end + 1], best[end + 1] = piece, best[end - before] + score
-        path, end = [], len(run)
-        while end:
+            best = [-math.inf] * len(run) + [0.0]
+            for end, (piece, size, score) in matches:
+                if best[end - size] + score > best[end]:
+                    last[end], best[end] = piece, best[end - size] + score
+        path, end = [], len(run) - 1
+        while end >= 0:
             path.append(self._ids[last[end]])
             end -= self._sizes[last[end]]
-        return b"".join(reversed(path))
+        path.reverse()
+        return b"".join(path)
 
     def _packed_ids(self, text: str) -> bytes:
         if not text:
@@ -238,6 +241,18 @@ class Codec(dict):
         return _packed([self.vocabulary.bytes_at[b] for b in text.encode()])
 
 
+def _word_pattern(texts: list[str]) -> re.Pattern:
+    """Finds the parts of a text, spaces before them included, across whose ends no piece reaches.
+
+    A mark ends a word if no piece holds it beside a letter, and a line feed if no piece holds one.
+    """
+    joined = {c for t in texts for pair in zip(t, t[1:], strict=False) if any(map(str.isalpha, pair)) for c in pair}
+    marks = {c for c in chain.from_iterable(texts) if not c.isalpha() and c not in " \n"} - joined
+    ends = " " if any("\n" in t for t in texts) else " \n"
+    some = re.escape("".join(sorted(marks)))
+    return re.compile(f" *[^{ends}{some}]+" + (f"| *[{some}]+" if some else "") + "| +|\n")
+
+
 def _packed(ids: list[int]) -> bytes:
     return np.array(ids, np.int32).tobytes()
 

@@ -551,6 +551,16 @@ def score_review_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_jobs.review_table(spark, f"{run}/reviews").current()
 
 
+def sentiment_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scorecard over the sentiment that the scoring stream stored, in place of star labels.
+
+    It also counts reviews with three or no stars, which carry no label.
+    """
+    scored = (score_review_stream(spark, tables_dir)
+              .withColumnsRenamed({"review": "text", "sentiment": "label"}))
+    return replace_table(scorecard.business_scorecard(scored), new_run_dir(spark, "sentiment-scorecard"))
+
+
 def stream_dedup_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first delivery of every valid message value on the stream."""
     run = new_run_dir(spark, "dedup-stream")

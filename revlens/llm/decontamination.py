@@ -5,6 +5,8 @@ placeholders and all other words keep their hash. Windows of template words
 are matched by a hash join. Where a document and an item match along one
 alignment, the values in their placeholders must correspond one to one: a
 question asked again with other values is found, chance likeness is not.
+Windows of the plain text are matched too, so that items made mostly of
+numbers and names are found where they are copied.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ NAME_SLOT, NUMBER_SLOT, UNIT_SLOT = (np.uint64(8 * n + 7) for n in (1, 2, 3))
 REMEMBERED_TOKENS = 500_000
 FILTER_BITS = 22
 BASE = np.uint64(0x9E3779B97F4A7C15)
-WINDOW_SCHEMA = "id long, position int, window long, slots array<string>"
+WINDOW_SCHEMA = "id long, literal boolean, size int, position int, window long, slots array<string>"
 
 
 class _Tokens(dict):
@@ -50,8 +52,8 @@ class _Tokens(dict):
 _TOKENS = _Tokens()
 
 
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
-    """(symbols, where each starts in the tokens, tokens) of a whole text.
+def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    """(words, symbols, where each symbol starts in the tokens, tokens) of a whole text.
 
     A capitalised word is a name unless it begins a sentence, and a run of
     names is one; a unit counts as such next to a number.
@@ -67,7 +69,7 @@ def template(text: str | None) -> tuple[np.ndarray, np.ndarray, list[str]]:
                        np.where(unit, UNIT_SLOT, codes & ~np.uint64(7))))
     kept = (kinds != STOP) & ~(name & np.concatenate(([False], name[:-1])))
     at = np.flatnonzero(kept)
-    return symbols[at], at, tokens
+    return (codes & ~np.uint64(7))[kinds != STOP], symbols[at], at, tokens
 
 
 def _slots(symbols: np.ndarray, at: np.ndarray, tokens: list[str], start: int, size: int) -> list[str]:
@@ -80,31 +82,42 @@ def _slots(symbols: np.ndarray, at: np.ndarray, tokens: list[str], start: int, s
     return out
 
 
-def _windows(size: int, wanted: np.ndarray | None = None):
-    """Rows (id, text) to their template windows; ``wanted`` marks the hash ends worth sending.
+def _hashes(line: np.ndarray, size: int, literal: bool) -> np.ndarray:
+    """A hash of each window of ``size`` entries."""
+    total = len(line) - size + 1
+    hashes = np.full(total, 2 * size + literal, dtype=np.uint64)
+    for i in range(size):
+        hashes = (hashes ^ hashes >> np.uint64(31)) * BASE + line[i:i + total]
+    return (hashes ^ hashes >> np.uint64(31)) * BASE
 
-    At least half of a window must be words, since bare placeholders match anything.
+
+def _windows(size: int, shapes: list[tuple[bool, int]] | None = None, wanted: np.ndarray | None = None):
+    """Rows (id, text) to their windows, of the literal words and of the template.
+
+    Without ``shapes``, the (literal, size) to look for, a text shorter than
+    ``size`` is one window. ``wanted`` marks the hash ends worth sending. A
+    template window holds words for at least half of ``size``, since bare
+    placeholders match anything.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                symbols, at, tokens = template(text)
-                total = len(symbols) - size + 1
-                if total < 1:
-                    continue
-                hashes = np.zeros(total, dtype=np.uint64)
-                for i in range(size):
-                    hashes = (hashes ^ hashes >> np.uint64(31)) * BASE + symbols[i:i + total]
-                hashes *= BASE
+                words, symbols, at, tokens = template(text)
                 plain = np.concatenate(([0], np.cumsum(symbols & np.uint64(7) == 0)))
-                good = 2 * (plain[size:] - plain[:-size]) >= size
-                if wanted is not None:
-                    good &= wanted[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
-                found = np.flatnonzero(good)
-                rows += [(key, i, h, _slots(symbols, at, tokens, i, size)) for i, h in
-                         zip(found.tolist(), hashes.view(np.int64)[found].tolist(), strict=True)]
-            yield pd.DataFrame(rows, columns=["id", "position", "window", "slots"])
+                own = [(True, min(size, len(words))), (False, min(size, len(symbols)))]
+                for literal, length in own if shapes is None else shapes:
+                    line = words if literal else symbols
+                    if not 0 < length <= len(line):
+                        continue
+                    hashes = _hashes(line, length, literal)
+                    good = np.full(len(hashes), True) if literal else 2 * (plain[length:] - plain[:-length]) >= size
+                    if wanted is not None:
+                        good &= wanted[(hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)]
+                    found = np.flatnonzero(good)
+                    rows += [(key, literal, length, i, h, [] if literal else _slots(symbols, at, tokens, i, length))
+                             for i, h in zip(found.tolist(), hashes.view(np.int64)[found].tolist(), strict=True)]
+            yield pd.DataFrame(rows, columns=["id", "literal", "size", "position", "window", "slots"])
 
     return find
 
@@ -117,13 +130,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
     An item is held if windows of ``window`` template words, along one
     alignment, cover at least ``least_covered`` of its windows and their
     placeholder values correspond one to one. ``same_values`` is false if the
-    values differ, as in a question asked again with other numbers.
+    values differ, as in a question asked again with other numbers. An item is
+    also held if windows of its literal words cover as much; only so is one found
+    whose placeholders outnumber its words. An item shorter than ``window`` is
+    one window, so a document that holds all of it is reported however short it is.
 
     Documents send only windows whose hash ends like one of the benchmark's: a
     bit table of fixed size, whatever the benchmark's, that lets through all
-    true matches. Items with fewer than ``window`` template words are too
-    short to tell and are left out, as are rows without an id and null texts.
-    Repeated rows count once. Other columns are not read.
+    true matches. Rows without an id, null texts and items without a word are
+    left out. Repeated rows count once. Other columns are not read.
     """
     spark = docs.sparkSession
 
@@ -136,11 +151,12 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
     ends = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("end")).distinct().toPandas()
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
     wanted[ends["end"].to_numpy(dtype=np.int64)] = True
-    totals = items.groupBy("id").agg(F.countDistinct("position").alias("windows"))
+    shapes = sorted((r["literal"], r["size"]) for r in items.select("literal", "size").distinct().collect())
+    totals = items.groupBy(F.col("id").alias("item"), "literal").agg(F.countDistinct("position").alias("windows"))
     pairs = F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("found"))
-    matched = (keyed(docs, doc_column).mapInPandas(_windows(window, wanted), WINDOW_SCHEMA).alias("d")
+    matched = (keyed(docs, doc_column).mapInPandas(_windows(window, shapes, wanted), WINDOW_SCHEMA).alias("d")
                .join(items.alias("i"), "window")
-               .groupBy(F.col("d.id").alias("doc"), F.col("i.id").alias("item"),
+               .groupBy(F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "i.literal",
                         (F.col("d.position") - F.col("i.position")).alias("shift"))
                .agg(F.countDistinct("i.position").alias("matched"),
                     F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
@@ -148,7 +164,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
     one_to_one = ((F.size(F.array_distinct(F.transform(values, lambda v: v["asked"]))) == F.size(values))
                   & (F.size(F.array_distinct(F.transform(values, lambda v: v["found"]))) == F.size(values)))
     return (matched.where(one_to_one)
-            .join(totals.withColumnRenamed("id", "item"), "item")
+            .join(totals, ["item", "literal"])
             .withColumn("covered", F.col("matched") / F.col("windows"))
             .where(F.col("covered") >= least_covered)
             .withColumn("same", F.forall(values, lambda v: v["asked"] == v["found"]))

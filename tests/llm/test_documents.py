@@ -194,6 +194,21 @@ def test_leaks_with_other_values_are_found(spark):
         (1, 10, True), (2, 10, False), (6, 13, False)}
 
 
+def leaks_of(spark, texts, items):
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    return {(r["doc_id"], r["item_id"], r["same_values"])
+            for r in decontamination.leaked_items(docs_of(spark, texts), benchmark).collect()}
+
+
+def test_short_items_and_items_of_values_are_found(spark):
+    capital, numbers, names = "What is the capital of France?", "3 8 21 55 144 377 987 2584 6765 17711", "Paris, Lima"
+    texts = [(1, "A quiz. " + capital + " Nobody knew."), (2, "Next come " + numbers + " and so on."),
+             (3, "We saw Oslo, Paris, Lima and Rome."), (4, "Next come 4 9 22 56 145 378 988 2585 6766 17712."),
+             (5, "What is the capital of Peru?"), (6, "We saw Oslo and Rome.")]
+    assert leaks_of(spark, texts, [(1, capital), (2, numbers), (3, names), (4, "?!")]) == {
+        (1, 1, True), (2, 2, True), (3, 3, True), (5, 1, False)}
+
+
 def test_license_passages(spark):
     mit = licenses.TEMPLATES[2][1]
     altered = mit.replace("free of charge", "at no charge").replace("sublicense, ", "")

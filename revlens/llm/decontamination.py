@@ -2,9 +2,10 @@
 
 Texts are read as templates: numbers, names and units of measure become typed
 placeholders and all other words keep their hash. Windows of template words
-are matched by a hash join. Where a document and an item match along one
-alignment, the values in their placeholders must correspond one to one: a
-question asked again with other values is found, chance likeness is not.
+are matched by a hash join. Where a document and an item match, the values in
+their placeholders must correspond one to one: a question asked again with
+other values is found, chance likeness is not. Words put in or left out shift
+the rest of a copy, so matches at neighbouring shifts count together.
 Windows of the plain text are matched too, so that items made mostly of
 numbers and names are found where they are copied.
 """
@@ -16,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +38,8 @@ FILTER_BITS = 22
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WINDOW_SCHEMA = "id long, literal boolean, size int, position int, window long, slots array<string>"
 
+HELD = pa.schema([("doc", pa.int64()), ("item", pa.int64()), ("covered", pa.float64()), ("same", pa.bool_())])
+
 
 class _Tokens(dict):
     """Hash and kind of a token; the oldest half-filled memory is dropped when full."""
@@ -122,17 +126,68 @@ def _windows(size: int, shapes: list[tuple[bool, int]] | None = None, wanted: np
     return find
 
 
+def _one_to_one(pairs: set[tuple[str, str]]) -> bool:
+    return len({a for a, _ in pairs}) == len({f for _, f in pairs}) == len(pairs)
+
+
+def alignment(hits: list[dict], windows: int, size: int, least: float) -> tuple[int, bool] | None:
+    """(most windows of an item found together, whether values are ever the same), None below ``least``.
+
+    Each shift between document and item is tried with all others less than the
+    item's length away, the closest first. A shift is added if it brings further
+    windows and all values still correspond one to one.
+    """
+    shifts: dict[int, dict[int, list[tuple[str, str]]]] = {}
+    for h in hits:
+        shifts.setdefault(h["shift"], {})[h["position"]] = list(zip(h["asked"], h["found"], strict=True))
+    steps = sorted(range(1 - windows - size, windows + size), key=abs)
+    most, same = 0, False
+    for first in sorted(shifts, key=lambda s: (-len(shifts[s]), s)):
+        covered: set[int] = set()
+        values: set[tuple[str, str]] = set()
+        for step in steps:
+            further = shifts.get(first + step, {}).keys() - covered
+            joined = values.union(*(shifts[first + step][p] for p in further)) if further else values
+            if further and _one_to_one(joined):
+                covered |= further
+                values = joined
+            elif step == 0 or len(covered) == windows:
+                break
+        if len(covered) >= least * windows:
+            most = max(most, len(covered))
+            same |= all(a == f for a, f in values)
+        if same and most == windows:
+            break
+    return (most, same) if most else None
+
+
+def _held(least: float):
+    """Matches of a document and an item to how far they hold together."""
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for r in batch.to_pylist():
+                if found := alignment(r["hits"], r["windows"], r["size"], least):
+                    most, same = found
+                    rows.append((r["doc"], r["item"], most / r["windows"],
+                                 most == r["windows"] if r["literal"] else same))
+            yield pa.RecordBatch.from_pandas(pd.DataFrame(rows, columns=HELD.names), HELD, preserve_index=False)
+
+    return judge
+
+
 def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_covered: float = 0.5,
                  doc_column: str = "doc_id", item_column: str = "item_id",
                  text_column: str = "text") -> DataFrame:
     """(doc_id, item_id, covered, same_values) for each document that holds a benchmark item.
 
-    An item is held if windows of ``window`` template words, along one
-    alignment, cover at least ``least_covered`` of its windows and their
-    placeholder values correspond one to one. ``same_values`` is false if the
-    values differ, as in a question asked again with other numbers. An item is
+    An item is held if matching windows of ``window`` template words, in one
+    place of the document, cover at least ``least_covered`` of its windows and
+    their placeholder values correspond one to one. ``same_values`` is false if
+    the values differ, as in a question asked again with other numbers. An item is
     also held if windows of its literal words cover as much; only so is one found
-    whose placeholders outnumber its words. An item shorter than ``window`` is
+    whose placeholders outnumber its words, and its values count as the same if
+    every word is there. An item shorter than ``window`` is
     one window, so a document that holds all of it is reported however short it is.
 
     Documents send only windows whose hash ends like one of the benchmark's: a
@@ -153,20 +208,15 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
     wanted[ends["end"].to_numpy(dtype=np.int64)] = True
     shapes = sorted((r["literal"], r["size"]) for r in items.select("literal", "size").distinct().collect())
     totals = items.groupBy(F.col("id").alias("item"), "literal").agg(F.countDistinct("position").alias("windows"))
-    pairs = F.arrays_zip(F.col("i.slots").alias("asked"), F.col("d.slots").alias("found"))
-    matched = (keyed(docs, doc_column).mapInPandas(_windows(window, shapes, wanted), WINDOW_SCHEMA).alias("d")
-               .join(items.alias("i"), "window")
-               .groupBy(F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "i.literal",
-                        (F.col("d.position") - F.col("i.position")).alias("shift"))
-               .agg(F.countDistinct("i.position").alias("matched"),
-                    F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")))
-    values = F.col("values")
-    one_to_one = ((F.size(F.array_distinct(F.transform(values, lambda v: v["asked"]))) == F.size(values))
-                  & (F.size(F.array_distinct(F.transform(values, lambda v: v["found"]))) == F.size(values)))
-    return (matched.where(one_to_one)
+    hit = F.struct((F.col("d.position") - F.col("i.position")).alias("shift"), F.col("i.position").alias("position"),
+                   F.col("i.slots").alias("asked"), F.col("d.slots").alias("found"))
+    positions = F.array_distinct(F.transform("hits", lambda h: h["position"]))
+    return (keyed(docs, doc_column).mapInPandas(_windows(window, shapes, wanted), WINDOW_SCHEMA).alias("d")
+            .join(items.alias("i"), "window")
+            .groupBy(F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "i.literal", "i.size")
+            .agg(F.collect_set(hit).alias("hits"))
             .join(totals, ["item", "literal"])
-            .withColumn("covered", F.col("matched") / F.col("windows"))
-            .where(F.col("covered") >= least_covered)
-            .withColumn("same", F.forall(values, lambda v: v["asked"] == v["found"]))
+            .where(F.size(positions) >= least_covered * F.col("windows"))
+            .mapInArrow(_held(least_covered), "doc long, item long, covered double, same boolean")
             .groupBy(F.col("doc").alias(doc_column), F.col("item").alias(item_column))
             .agg(F.max("covered").alias("covered"), F.max("same").alias("same_values")))

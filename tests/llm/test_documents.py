@@ -209,6 +209,20 @@ def test_short_items_and_items_of_values_are_found(spark):
         (1, 1, True), (2, 2, True), (3, 3, True), (5, 1, False)}
 
 
+def test_leaks_with_words_put_in_or_left_out_are_found(spark):
+    words = ITEM.split()
+    changed = ITEM.replace("240", "318").replace("12", "7").replace("3 hours", "5 hours").split()
+    texts = [(1, " ".join([*words[:15], "perhaps", *words[15:]])), (2, " ".join(words[:15] + words[16:])),
+             (3, " ".join([*changed[:16], "perhaps", *changed[16:]])),
+             (4, " ".join([*words[:15], *("and so it went on for a good long while".split()), *words[15:]])),
+             (5, " ".join(words[:10]))]
+    assert leaks_of(spark, texts, [(1, ITEM)]) == {(1, 1, True), (2, 1, True), (3, 1, False), (4, 1, True)}
+
+
+def test_one_changed_value_is_not_the_same(spark):
+    assert leaks_of(spark, [(1, ITEM.replace("3 hours", "5 hours"))], [(1, ITEM)]) == {(1, 1, False)}
+
+
 def test_license_passages(spark):
     mit = licenses.TEMPLATES[2][1]
     altered = mit.replace("free of charge", "at no charge").replace("sublicense, ", "")

@@ -5,9 +5,11 @@ placeholders and all other words keep their hash. Windows of template words
 are matched by a hash join. Where a document and an item match, the values in
 their placeholders must correspond one to one: a question asked again with
 other values is found, chance likeness is not. Words put in or left out shift
-the rest of a copy, so matches at neighbouring shifts count together.
-Windows of the plain text are matched too, so that items made mostly of
-numbers and names are found where they are copied.
+the rest of a copy, so matches at neighbouring shifts count together. Which
+words are names is learned from the items and then holds in any case, so
+upper-cased and lower-cased copies give the same template. Windows of the plain
+text are matched too, so that items made mostly of numbers and names are found
+where they are copied.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ UNITS = frozenset("""% $ € £ percent dollars euros pounds cents mm cm m km in
     degrees watts volts prozent stunden tage jahre heures jours ans horas días años""".split())
 STOPS = frozenset(".!?\n")
 # The kind of a token is kept in the low bits of its hash.
-WORD, CAPITALISED, NUMBER, UNIT, STOP = range(5)
+WORD, OTHER, NAME, CAPITALISED, NUMBER, UNIT, STOP, LINE = range(8)
 NAME_SLOT, NUMBER_SLOT, UNIT_SLOT = (np.uint64(8 * n + 7) for n in (1, 2, 3))
 REMEMBERED_TOKENS = 500_000
 FILTER_BITS = 22
@@ -42,38 +44,69 @@ HELD = pa.schema([("doc", pa.int64()), ("item", pa.int64()), ("covered", pa.floa
 
 
 class _Tokens(dict):
-    """Hash and kind of a token; the oldest half-filled memory is dropped when full."""
+    """Hash and kind of a token; the memory is dropped when full.
+
+    ``known`` says of the benchmark's words whether they are names. Other words
+    are CAPITALISED or OTHER.
+    """
+
+    def __init__(self, known: dict[str, bool]):
+        super().__init__()
+        self.known = known
 
     def __missing__(self, token: str) -> int:
-        kind = (STOP if token in STOPS else UNIT if token.lower() in UNITS else
-                NUMBER if token[0].isdecimal() else CAPITALISED if token[0].isupper() else WORD)
+        word = token.casefold()
+        kind = (LINE if token == "\n" else STOP if token in STOPS else UNIT if token.lower() in UNITS else
+                NUMBER if token[0].isdecimal() else (NAME if self.known[word] else WORD) if word in self.known else
+                CAPITALISED if token[0].isupper() else OTHER)
         if len(self) >= REMEMBERED_TOKENS:
             self.clear()
-        found = self[token] = xxhash.xxh64_intdigest(token.lower().encode("utf-8", "surrogatepass")) & ~7 | kind
+        found = self[token] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) & ~7 | kind
         return found
 
 
-_TOKENS = _Tokens()
+def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each word of the texts, with how much oftener it is capitalised within a sentence than not.
 
-
-def template(text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
+    Texts all in one case say nothing about names.
+    """
+    for batch in batches:
+        votes: dict[str, int] = {}
+        for text in batch["text"]:
+            tokens = TOKEN.findall(text)
+            mixed = not (text.isupper() or text.islower())
+            for before, token in zip([".", *tokens], tokens, strict=False):
+                if token[0].isalpha():
+                    vote = (before not in STOPS if token[0].isupper() else -1) if mixed else 0
+                    votes[token.casefold()] = votes.get(token.casefold(), 0) + vote
+        yield pd.DataFrame(list(votes.items()), columns=["word", "votes"])
+
+
+def template(text: str, memory: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
     """(words, symbols, where each symbol starts in the tokens, tokens) of a whole text.
 
-    A capitalised word is a name unless it begins a sentence, and a run of
-    names is one; a unit counts as such next to a number.
+    A run of names is one, also across a line break; a unit counts as such next
+    to a number. A word the benchmark does not hold is a name if it is
+    capitalised, unless it begins a sentence before another name; in a text
+    without capitals it may always be one.
     """
-    tokens = TOKEN.findall(text or "")
-    codes = np.fromiter(map(_TOKENS.__getitem__, tokens), np.uint64, len(tokens))
+    tokens = TOKEN.findall(text)
+    codes = np.fromiter(map(memory.__getitem__, tokens), np.uint64, len(tokens))
     kinds = (codes & np.uint64(7)).astype(np.int8)
-    before = np.concatenate(([STOP], kinds[:-1]))
-    after = np.concatenate((kinds[1:], [STOP]))
-    name = (kinds == CAPITALISED) & (before != STOP)
+    solid = np.flatnonzero(kinds != LINE)
+    begins = np.concatenate(([True], kinds[:-1] >= STOP))[solid] if len(kinds) else np.zeros(0, dtype=bool)
+    codes, kinds = codes[solid], kinds[solid]
+    if text.islower():
+        kinds[kinds == OTHER] = CAPITALISED
+        begins[:] = False
+    before = np.concatenate(([STOP], kinds[:-1]))[:len(kinds)]
+    after = np.concatenate((kinds[1:], [STOP]))[:len(kinds)]
+    name = (kinds == NAME) | (kinds == CAPITALISED) & ~(begins & ((after == NAME) | (after == CAPITALISED)))
     unit = (kinds == UNIT) & ((before == NUMBER) | (after == NUMBER))
     symbols = np.where(name, NAME_SLOT, np.where(kinds == NUMBER, NUMBER_SLOT,
                        np.where(unit, UNIT_SLOT, codes & ~np.uint64(7))))
-    kept = (kinds != STOP) & ~(name & np.concatenate(([False], name[:-1])))
-    at = np.flatnonzero(kept)
-    return (codes & ~np.uint64(7))[kinds != STOP], symbols[at], at, tokens
+    kept = (kinds != STOP) & ~(name & np.concatenate(([False], name[:-1]))[:len(name)])
+    return (codes & ~np.uint64(7))[kinds != STOP], symbols[kept], solid[kept], tokens
 
 
 def _slots(symbols: np.ndarray, at: np.ndarray, tokens: list[str], start: int, size: int) -> list[str]:
@@ -95,7 +128,8 @@ def _hashes(line: np.ndarray, size: int, literal: bool) -> np.ndarray:
     return (hashes ^ hashes >> np.uint64(31)) * BASE
 
 
-def _windows(size: int, shapes: list[tuple[bool, int]] | None = None, wanted: np.ndarray | None = None):
+def _windows(size: int, known: dict[str, bool], shapes: list[tuple[bool, int]] | None = None,
+             wanted: np.ndarray | None = None):
     """Rows (id, text) to their windows, of the literal words and of the template.
 
     Without ``shapes``, the (literal, size) to look for, a text shorter than
@@ -104,10 +138,11 @@ def _windows(size: int, shapes: list[tuple[bool, int]] | None = None, wanted: np
     placeholders match anything.
     """
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        memory = _Tokens(known)
         for batch in batches:
             rows = []
             for key, text in zip(batch["id"], batch["text"], strict=True):
-                words, symbols, at, tokens = template(text)
+                words, symbols, at, tokens = template(text, memory)
                 plain = np.concatenate(([0], np.cumsum(symbols & np.uint64(7) == 0)))
                 own = [(True, min(size, len(words))), (False, min(size, len(symbols)))]
                 for literal, length in own if shapes is None else shapes:
@@ -192,8 +227,9 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
 
     Documents send only windows whose hash ends like one of the benchmark's: a
     bit table of fixed size, whatever the benchmark's, that lets through all
-    true matches. Rows without an id, null texts and items without a word are
-    left out. Repeated rows count once. Other columns are not read.
+    true matches. The benchmark's vocabulary is held in memory. Rows without an
+    id, null texts and items without a word are left out. Repeated rows count
+    once. Other columns are not read.
     """
     spark = docs.sparkSession
 
@@ -201,7 +237,10 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
         return (table.where(F.col(column).isNotNull() & F.col(text_column).isNotNull())
                 .select(F.col(column).cast("long").alias("id"), F.col(text_column).alias("text")))
 
-    items = replace_table(keyed(benchmark, item_column).distinct().mapInPandas(_windows(window), WINDOW_SCHEMA),
+    asked = keyed(benchmark, item_column).distinct()
+    votes = asked.mapInPandas(_votes, "word string, votes long").groupBy("word").agg(F.sum("votes").alias("votes"))
+    known = {r["word"]: r["votes"] > 0 for r in votes.collect()}
+    items = replace_table(asked.mapInPandas(_windows(window, known), WINDOW_SCHEMA),
                           new_run_dir(spark, "benchmark_windows"))
     ends = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("end")).distinct().toPandas()
     wanted = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -211,7 +250,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
     hit = F.struct((F.col("d.position") - F.col("i.position")).alias("shift"), F.col("i.position").alias("position"),
                    F.col("i.slots").alias("asked"), F.col("d.slots").alias("found"))
     positions = F.array_distinct(F.transform("hits", lambda h: h["position"]))
-    return (keyed(docs, doc_column).mapInPandas(_windows(window, shapes, wanted), WINDOW_SCHEMA).alias("d")
+    return (keyed(docs, doc_column).mapInPandas(_windows(window, known, shapes, wanted), WINDOW_SCHEMA).alias("d")
             .join(items.alias("i"), "window")
             .groupBy(F.col("d.id").alias("doc"), F.col("i.id").alias("item"), "i.literal", "i.size")
             .agg(F.collect_set(hit).alias("hits"))

@@ -219,6 +219,17 @@ def test_leaks_with_words_put_in_or_left_out_are_found(spark):
     assert leaks_of(spark, texts, [(1, ITEM)]) == {(1, 1, True), (2, 1, True), (3, 1, False), (4, 1, True)}
 
 
+def test_leaks_in_another_case_are_found(spark):
+    german = ("Der Bauer bringt 14 Kisten mit Birnen auf den Markt und verkauft am Morgen 5 Kisten an den Wirt, "
+              "wie viele Kisten bleiben dem Bauer am Abend")
+    changed = ITEM.replace("240", "318").replace("12", "7").replace("Maria", "Ben\nCole")
+    other = german.replace("14", "19").replace("5", "8").replace("Birnen", "Nüssen")
+    texts = [(n, case("Before it. " + t + " and after.")) for n, (t, case) in enumerate(
+        itertools.product((ITEM, german, changed, other), (str.upper, str.lower, str)))]
+    assert leaks_of(spark, texts, [(1, ITEM), (2, german)]) == {
+        (n, 1 + n // 3 % 2, n < 6) for n in range(12)}
+
+
 def test_one_changed_value_is_not_the_same(spark):
     assert leaks_of(spark, [(1, ITEM.replace("3 hours", "5 hours"))], [(1, ITEM)]) == {(1, 1, False)}
 

@@ -7,7 +7,7 @@ stage's work at most and no stage is computed twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm import decontamination, jobs, pieces, quality, simhash, toxicity
@@ -28,20 +28,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality.score(spark, F.col("text"), model) >= jobs.GOOD_FROM)
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number of their own in ``_row``, stored so that it stays the same.
+
+    Ids may be null or shared by different documents, so they cannot tell which row to keep.
+    """
+    return replace_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(spark, "numbered"))
+
+
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates; one row if it is repeated."""
-    found = simhash.near_duplicates(docs, shingle=3, max_distance=3)
-    kept = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    again = Window.partitionBy("doc_id").orderBy("doc_id")
-    return (docs.join(kept, "doc_id", "left_semi").withColumn("_again", F.row_number().over(again))
-            .where("_again = 1").drop("_again").select(*docs.columns))
+    """One document of each group of near-duplicates: the one with the smallest id, if any has one."""
+    rows = _numbered(spark, docs)
+    found = simhash.near_duplicates(rows, id_column="_row", shingle=3, max_distance=3)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = (found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
+            .select("first._row"))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    leaks = decontamination.leaked_items(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    ids = replace_table(leaks.select("doc_id").distinct(), new_run_dir(spark, "leaks"))
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(spark, docs)
+    leaks = decontamination.leaked_items(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), doc_column="_row")
+    found = replace_table(leaks.select("_row").distinct(), new_run_dir(spark, "leaks"))
+    return rows.join(found, "_row", "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

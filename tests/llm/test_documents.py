@@ -12,6 +12,7 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from revlens.llm import decontamination, licenses, pieces, quality, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, fp string, label int"
@@ -234,6 +235,20 @@ def test_one_changed_value_is_not_the_same(spark):
     assert leaks_of(spark, [(1, ITEM.replace("3 hours", "5 hours"))], [(1, ITEM)]) == {(1, 1, False)}
 
 
+def test_stages_keep_clean_documents_without_an_id_of_their_own(spark, tmp_path):
+    random.seed(5)
+    one, two, three, four = (" ".join(random.choices([f"w{i}" for i in range(400)], k=60)) for _ in range(4))
+    docs = docs_of(spark, [(None, one), (None, two), (7, three), (7, four), (9, three), (None, four), (7, four)])
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns
+    rows = [(r["text"], r["doc_id"]) for r in kept.collect()]
+    assert len(rows) == 4 and set(rows) == {(one, None), (two, None), (three, 7), (four, 7)}
+    spark.createDataFrame([(1, two), (2, four)], "item_id long, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    clean = corpus_pipeline.drop_leaks(spark, kept, str(tmp_path))
+    assert {(r["text"], r["doc_id"]) for r in clean.collect()} == {(one, None), (three, 7)}
+
+
 def test_license_passages(spark):
     mit = licenses.TEMPLATES[2][1]
     altered = mit.replace("free of charge", "at no charge").replace("sublicense, ", "")

@@ -259,3 +259,17 @@ def test_license_passages(spark):
     assert found[1]["passage"] == "Released under the MIT License"
     assert found[2]["passage"].startswith("Permission is hereby") and 0.8 <= found[2]["score"] < 1
     assert texts[1][1][found[2]["start"]:found[2]["end"]] == found[2]["passage"]
+
+
+def test_related_licenses_are_told_apart():
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    notice = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} "
+              "Public License as published by the Free Software Foundation; either version {} of the License, or (at "
+              "your option) any later version.")
+    bsd = " ".join((*licenses.BSD_CLAUSES, licenses.BSD_DISCLAIMER)).replace("the copyright holder", "Example Ltd")
+    texts = [("GPL-2.0", notice.format("General", 2)), ("GPL-3.0", notice.format("General", 3)),
+             ("LGPL-2.1", notice.format("Lesser General", 2.1)), ("AGPL-3.0", notice.format("Affero General", 3)),
+             ("BSD-3-Clause", bsd), *licenses.TEXTS.items()]
+    assert {"MPL-2.0", "EPL-2.0", "CC0-1.0"} <= set(licenses.TEXTS)
+    for name, text in texts:
+        assert [hit[0] for hit in scanner.scan("Some words. " + text + " More words.")] == [name], name

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, licenses, pieces, quality, simhash, top_k, toxicity, url_rules, warc
+from revlens.llm import decontamination, exact, licenses, pieces, quality, simhash, top_k, toxicity, url_rules, warc
 from revlens.llm.labelled import training_rows
 from revlens.session import new_run_dir
 from revlens.sources.tables import table_path
@@ -30,6 +30,11 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return simhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=3, max_distance=3)
 
 
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the one that stays of all with the same text, white space aside."""
+    return exact.exact_duplicates(_table(spark, tables_dir, "documents"))
+
+
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 5 vectors closest to each vector whose id is divisible by 50, among all others."""
     vectors = _table(spark, tables_dir, "embeddings")

@@ -81,6 +81,21 @@ def business_scorecard(current: DataFrame, k: int = TOP_K, strict: bool = False)
                     "top5positive", "top5negative"))
 
 
+def changed_cards(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Businesses whose card differs between two scorecards, or that only one of them has.
+
+    Columns: business_id, old_score, new_score, old_reviews, new_reviews.
+    """
+    same = F.lit(True)
+    for column in ("positive_count", "review_count", "top5positive", "top5negative"):
+        same = same & F.col(f"old.{column}").eqNullSafe(F.col(f"new.{column}"))
+    return (old.alias("old").join(new.alias("new"), F.col("old.business_id") == F.col("new.business_id"), "full")
+            .where(F.col("old.business_id").isNull() | F.col("new.business_id").isNull() | ~same)
+            .select(F.coalesce("old.business_id", "new.business_id").alias("business_id"),
+                    F.col("old.score").alias("old_score"), F.col("new.score").alias("new_score"),
+                    F.col("old.review_count").alias("old_reviews"), F.col("new.review_count").alias("new_reviews")))
+
+
 def most_useful_review(current: DataFrame) -> DataFrame:
     """Per business, the current review with the greatest ``useful`` (null lowest),
     ties going to the smallest review_id."""

@@ -22,13 +22,14 @@ from revlens.operators.reviews import (
     storable_condition,
     typed_reviews,
 )
-from revlens.functions.values import star_label
 from revlens.plans.inputs import (
     current_of,
+    current_scorecard,
     documents_of,
     edges_of,
+    grown_reviews,
     input_table,
-    scorecard_of,
+    refreshed_scorecard,
     scored_businesses_of,
     scores_of,
     store_path,
@@ -46,8 +47,8 @@ from revlens.streaming.messages import decode, parsed_fields, valid_reviews
 
 
 def business_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score and top review texts per business, stored as the scorecard table."""
-    return scorecard_of(spark, tables_dir)
+    """Score and top review texts per business, stored in place of the previous scorecard."""
+    return refreshed_scorecard(spark, tables_dir)
 
 
 def load_reviews_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -287,10 +288,9 @@ def friend_reviews_of_business(spark: SparkSession, tables_dir: str) -> DataFram
 
 def business_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each page request, the business's scorecard and its friends' reviews of it."""
-    current = stored_current_of(spark, tables_dir)
-    card = replace_table(scorecard.business_scorecard(current), store_path(spark, tables_dir, "scorecard"))
-    return discovery.business_view(input_table(spark, tables_dir, "view_requests"), card,
-                                   edges_of(spark, tables_dir), current)
+    return discovery.business_view(input_table(spark, tables_dir, "view_requests"),
+                                   current_scorecard(spark, tables_dir), edges_of(spark, tables_dir),
+                                   current_of(spark, tables_dir))
 
 
 def friend_of_friend_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -348,9 +348,9 @@ def city_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def business_sentiment_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """For each business page request, the business's score and top review texts."""
+    """For each business page request, the score and top review texts on the stored scorecard."""
     return discovery.scorecard_lookup(input_table(spark, tables_dir, "view_requests"),
-                                      scorecard_of(spark, tables_dir))
+                                      current_scorecard(spark, tables_dir))
 
 
 def popular_business_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -604,21 +604,5 @@ def superseded_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scorecard of the review table after the batch load and the whole stream."""
     run = new_run_dir(spark, "stream-scorecard")
-    raw = input_table(spark, tables_dir, "reviews")
-    batch_rows = current_reviews(raw).select(
-        "review_id", "user_id", "business_id", "user_loc", "text", "stars", "useful", "date")
-    table = stream_jobs.review_table(spark, f"{run}/reviews")
-    table.upsert(batch_rows, "load-reviews")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = valid_reviews(decode(batch)).select(
-            "review_id", "user_id", "business_id", "user_loc", F.col("review").alias("text"),
-            "stars", "useful", "date")
-        table.upsert(rows, f"stream-{batch_id}")
-
-    query = stream_jobs.start_batches(_message_stream(spark, tables_dir), handle,
-                                      f"{run}/checkpoint")
-    stream_jobs.run_until_caught_up(query)
-    stored = table.compact(f"{run}/reviews-compacted").compacted()
-    card = scorecard.business_scorecard(stored.withColumn("label", star_label("stars")))
+    card = scorecard.business_scorecard(grown_reviews(spark, tables_dir, run))
     return replace_table(card, f"{run}/scorecard", ["business_id"], cluster_by=["business_id"])

@@ -79,6 +79,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def _input_key(tables_dir: str) -> str:
+    """A name for the tables built from one input folder."""
+    place = tables_dir if "://" in tables_dir else os.path.abspath(tables_dir)
+    return uuid.uuid5(uuid.NAMESPACE_URL, place).hex[:16]
+
+
 def store_dir(spark: SparkSession, tables_dir: str) -> str | None:
     """Folder of the stored tables built from one input folder, if one is configured.
 
@@ -86,11 +92,13 @@ def store_dir(spark: SparkSession, tables_dir: str) -> str | None:
     its own subfolder. Without it, tables go below the shared folder.
     """
     explicit = spark.conf.get("revlens.store.dir", None)
-    if not explicit:
-        return None
-    key = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(tables_dir) if "://" not in tables_dir
-                     else tables_dir).hex[:16]
-    return f"{explicit.rstrip('/')}/{key}"
+    return f"{explicit.rstrip('/')}/{_input_key(tables_dir)}" if explicit else None
+
+
+def table_root(spark: SparkSession, tables_dir: str, name: str) -> str:
+    """The folder that holds all versions of table ``name`` built from one input folder."""
+    root = store_dir(spark, tables_dir) or f"{shared_dir(spark)}/{_input_key(tables_dir)}"
+    return f"{root}/{name}"
 
 
 def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
@@ -101,5 +109,4 @@ def table_dir(spark: SparkSession, tables_dir: str, name: str) -> str:
     earlier one stays valid, and a job can read the table it writes anew. Names
     sort by time.
     """
-    root = store_dir(spark, tables_dir) or shared_dir(spark)
-    return f"{root}/{name}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{table_root(spark, tables_dir, name)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

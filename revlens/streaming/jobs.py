@@ -26,6 +26,7 @@ from revlens.streaming.messages import decode, rejects, valid_reviews
 
 SCORED_COLUMNS = ("review_id", "user_id", "business_id", "user_loc", "review", "useful",
                   "stars", "date", "sentiment")
+ARRIVAL = ("timestamp", "partition", "offset")
 
 
 def file_message_stream(spark: SparkSession, folder: str, name_glob: str | None = None,
@@ -108,6 +109,26 @@ def start_scoring(stream: DataFrame, model: PipelineModel, table_path: str, reje
     return start_batches(stream, handle, checkpoint, available_now)
 
 
+def start_arrivals(stream: DataFrame, model: PipelineModel, table: KeyedTable, rejected: KeyedTable,
+                   checkpoint: str, origin: int) -> StreamingQuery:
+    """Like ``start_scoring`` for one of several topics that fill the same table.
+
+    ``origin`` numbers the topics in the order in which they count as arriving; each stored row
+    carries it with its place in the topic.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        decoded = decode(batch).persist()
+        try:
+            rejected.upsert(rejects(decoded).withColumn("origin", F.lit(origin)), f"{origin}-{batch_id}")
+            scored = predict(model, valid_reviews(decoded).withColumnRenamed("review", "text"))
+            table.upsert(scored.withColumnRenamed("text", "review").withColumn("origin", F.lit(origin))
+                         .select(*SCORED_COLUMNS, "origin", *ARRIVAL), f"{origin}-{batch_id}")
+        finally:
+            decoded.unpersist()
+
+    return start_batches(stream, handle, checkpoint)
+
+
 def start_scoring_with_latest(stream: DataFrame, models_root: str, table_path: str,
                               rejects_path: str, checkpoint: str,
                               available_now: bool = True) -> StreamingQuery:

@@ -146,12 +146,12 @@ def valid_messages(rows: list[dict]) -> list[dict]:
 
 
 def winners(rows: list[dict]) -> dict:
-    """Per (user_id, business_id): the row with the greatest (date, review_id)."""
+    """Per (user_id, business_id): the row with the greatest (date, review_id), of equal ones the last."""
     best: dict = {}
     for r in rows:
         key = (r["user_id"], r["business_id"])
         rank = (r["date"] is not None, r["date"] or dt.datetime.min, r["review_id"])
-        if key not in best or rank > best[key][0]:
+        if key not in best or rank >= best[key][0]:
             best[key] = (rank, r)
     return {k: v[1] for k, v in best.items()}
 
@@ -184,7 +184,7 @@ def review_winners_from_rows(reviews: list[dict], messages: list[dict]) -> dict:
                      "business_id": r["business_id"], "date": parse_time(r["date"]),
                      "text": r["text"], "stars": star_number(r["stars"]),
                      "useful": whole_number(r["useful"])})
-    for m in valid_messages(messages):
+    for m in sorted(valid_messages(messages), key=lambda m: (m["timestamp"], m["partition"], m["offset"])):
         obj = m["obj"]
         rows.append({"review_id": m["review_id"], "user_id": m["user_id"],
                      "business_id": m["business_id"], "date": m["date"],
@@ -210,11 +210,14 @@ def label_of(stars: float | None) -> float | None:
     return None
 
 
-def scorecard(rows: list[dict], k: int = 5) -> dict:
-    """business_id -> (score, positive_count, review_count, top5positive, top5negative)."""
+def scorecard(rows: list[dict], k: int = 5, label=None) -> dict:
+    """business_id -> (score, positive_count, review_count, top5positive, top5negative).
+
+    ``label`` gives the label of a row, by default that of its stars.
+    """
     by_business: dict = {}
     for r in rows:
-        lab = label_of(r["stars"])
+        lab = label(r) if label else label_of(r["stars"])
         if lab is not None:
             by_business.setdefault(r["business_id"], []).append((lab, r["useful"], r["text"]))
     out = {}

@@ -397,6 +397,41 @@ SELECT b.business_id, TRY_CAST(trim(b.stars) AS DOUBLE) AS listed_stars, count(*
 FROM businesses b JOIN cur c ON c.business_id = b.business_id
 WHERE c.star_value IS NOT NULL GROUP BY b.business_id, b.stars"""
 
+BUSINESSES_FRIENDS_LIKE_SQL = "WITH " + _EDGES + "," + _CURRENT + """,
+liked AS (
+  SELECT e.user_id, c.business_id, count(*) AS friends
+  FROM edges e JOIN cur c ON c.user_id = e.friend_id AND c.label = 1.0
+  WHERE e.user_id IN (SELECT user_id FROM users) AND c.business_id IN (SELECT business_id FROM businesses)
+    AND NOT EXISTS (SELECT 1 FROM cur o WHERE o.user_id = e.user_id AND o.business_id = c.business_id)
+  GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY friends DESC, business_id) AS n FROM liked)
+SELECT user_id, CAST(n AS INTEGER) AS rank, business_id, name, friends
+FROM r JOIN businesses USING (business_id) WHERE n <= 10"""
+
+FRIEND_INFLUENCE_SQL = "WITH " + _EDGES + "," + _CURRENT + """,
+dated AS (SELECT * FROM cur WHERE label IS NOT NULL AND ts IS NOT NULL),
+follows AS (
+  SELECT a.user_id, count(*) AS followed, count(*) FILTER (WHERE a.label = b.label) AS agreed
+  FROM dated a JOIN edges e USING (user_id)
+  JOIN dated b ON b.user_id = e.friend_id AND b.business_id = a.business_id AND b.ts > a.ts
+  GROUP BY a.user_id)
+SELECT user_id, COALESCE(followed, 0) AS followed, COALESCE(agreed, 0) AS agreed, agreed / followed AS share
+FROM users LEFT JOIN follows USING (user_id)"""
+
+TELLING_TERMS_BY_CATEGORY_SQL = "WITH " + _WORDS + "," + _CURRENT + "," + _CATEGORIES + """,
+said AS (SELECT c.business_id, c.label, unnest(list_concat(words, bigrams)) AS term
+         FROM cur c JOIN wb USING (review_id) WHERE c.label IS NOT NULL),
+totals AS (SELECT category, term, count(*) FILTER (WHERE label = 1.0) AS positive,
+                  count(*) FILTER (WHERE label = 0.0) AS negative
+           FROM said JOIN cats USING (business_id) GROUP BY category, term),
+ranked AS (
+  SELECT *, (positive + 1) / (negative + 1) AS ratio,
+         row_number() OVER (PARTITION BY category ORDER BY ratio DESC, term) AS best,
+         row_number() OVER (PARTITION BY category ORDER BY ratio, term) AS worst FROM totals)
+SELECT category, 1.0 AS label, CAST(best AS INTEGER) AS rank, term, positive, negative FROM ranked WHERE best <= 10
+UNION ALL
+SELECT category, 0.0, CAST(worst AS INTEGER), term, positive, negative FROM ranked WHERE worst <= 10"""
+
 SCAN_BUSINESSES_SQL = "SELECT * FROM businesses"
 SCAN_USERS_SQL = "SELECT * FROM users"
 SCAN_CHECKINS_SQL = "SELECT * FROM checkins"
@@ -546,4 +581,7 @@ ORACLE_SQL: dict[str, str] = {
     "bigram_vocabulary": BIGRAM_VOCABULARY_SQL,
     "publish_reviews": PUBLISH_REVIEWS_SQL,
     "ingest_dimensions": INGEST_DIMENSIONS_SQL,
+    "businesses_friends_like": BUSINESSES_FRIENDS_LIKE_SQL,
+    "friend_influence": FRIEND_INFLUENCE_SQL,
+    "telling_terms_by_category": TELLING_TERMS_BY_CATEGORY_SQL,
 }

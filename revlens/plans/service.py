@@ -10,10 +10,11 @@ from revlens.model import sentiment as model_ops
 from revlens.operators import discovery, graph, scorecard
 from revlens.operators.reviews import REVIEW_KEY
 from revlens.plans.inputs import grown_reviews, input_table, refreshed, stored_current_of, trained_model
-from revlens.session import new_run_dir
+from revlens.session import ensure_utc, new_run_dir
 from revlens.sources.keyed import KeyedTable
 from revlens.sources.messages import publish_rows
 from revlens.sources.versions import VersionedTable
+from revlens.streaming import alerts
 from revlens.streaming import jobs as stream_jobs
 
 
@@ -90,3 +91,14 @@ def periodic_retraining(spark: SparkSession, tables_dir: str) -> DataFrame:
         tested = model_ops.evaluation_frame(model_ops.predict(model_ops.load_model(path), test)).first()
         results.append((name, train_rows, tested["test_rows"], tested["accuracy"]))
     return spark.createDataFrame(results, "model string, train_rows long, test_rows long, accuracy double")
+
+
+def stream_business_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hours in which the reviews of a business turned mostly negative, by the model's sentiment."""
+    ensure_utc(spark)
+    run = new_run_dir(spark, "alerts")
+    model = trained_model(stored_current_of(spark, tables_dir))
+    messages = stream_jobs.file_message_stream(spark, tables_dir, "review_messages.parquet")
+    stream_jobs.run_until_caught_up(alerts.start_counting(messages, model, f"{run}/changes", f"{run}/counting"))
+    stream_jobs.run_until_caught_up(alerts.start_alerts(spark, f"{run}/changes", f"{run}/alerts", f"{run}/alerting"))
+    return alerts.standing_alerts(alerts.alert_table(spark, f"{run}/alerts"))

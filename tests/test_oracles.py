@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import queries, steps
+from revlens.plans import insights, queries, steps
 from revlens.plans.oracles import ORACLE_SQL
 from tests.helpers import diff, duck_connection, duck_rows, spark_rows
 
@@ -17,7 +17,7 @@ STEP_FUNCTIONS = {"normalize_text": steps.normalize_text_step}
 def job(name):
     if name in STEP_FUNCTIONS:
         return STEP_FUNCTIONS[name]
-    return getattr(queries, name, None) or getattr(steps, name)
+    return next(getattr(module, name) for module in (queries, insights, steps) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("scale", SCALES)

@@ -7,7 +7,7 @@ import inspect
 import pytest
 
 from revlens.operators.reviews import current_reviews
-from revlens.plans import queries, steps
+from revlens.plans import insights, queries, service, steps
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
              "FlatMapGroupsInPandas", "MapInPandas")
@@ -15,7 +15,7 @@ FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "
 
 def _jobs():
     found = {}
-    for module in (queries, steps):
+    for module in (queries, insights, service, steps):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_"):
                 continue

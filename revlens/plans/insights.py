@@ -37,8 +37,9 @@ def friend_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def recommend_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each user, ten businesses they have not reviewed, by the stars they would likely give."""
-    ratings = stored_current_of(spark, tables_dir).where("stars between 1 and 5").select("user_id", "business_id", "stars")
-    return taste.recommended(taste.learn_tastes(spark, ratings), ratings, input_table(spark, tables_dir, "businesses"))
+    current = stored_current_of(spark, tables_dir)
+    ratings = current.where("stars between 1 and 5").select("user_id", "business_id", "stars")
+    return taste.recommended(taste.learn_tastes(spark, ratings), current, input_table(spark, tables_dir, "businesses"))
 
 
 def telling_terms_by_category(spark: SparkSession, tables_dir: str, n: int = TELLING_TERMS) -> DataFrame:

@@ -424,13 +424,13 @@ said AS (SELECT c.business_id, c.label, unnest(list_concat(words, bigrams)) AS t
 totals AS (SELECT category, term, count(*) FILTER (WHERE label = 1.0) AS positive,
                   count(*) FILTER (WHERE label = 0.0) AS negative
            FROM said JOIN cats USING (business_id) GROUP BY category, term),
-ranked AS (
+placed AS (
   SELECT *, (positive + 1) / (negative + 1) AS ratio,
          row_number() OVER (PARTITION BY category ORDER BY ratio DESC, term) AS best,
          row_number() OVER (PARTITION BY category ORDER BY ratio, term) AS worst FROM totals)
-SELECT category, 1.0 AS label, CAST(best AS INTEGER) AS rank, term, positive, negative FROM ranked WHERE best <= 10
+SELECT category, 1.0 AS label, CAST(best AS INTEGER) AS rank, term, positive, negative FROM placed WHERE best <= 10
 UNION ALL
-SELECT category, 0.0, CAST(worst AS INTEGER), term, positive, negative FROM ranked WHERE worst <= 10"""
+SELECT category, 0.0, CAST(worst AS INTEGER), term, positive, negative FROM placed WHERE worst <= 10"""
 
 SCAN_BUSINESSES_SQL = "SELECT * FROM businesses"
 SCAN_USERS_SQL = "SELECT * FROM users"

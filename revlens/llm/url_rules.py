@@ -35,12 +35,15 @@ def _key(host: Column, path: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.", -1)), "."), F.lit(HOST_END), path)
 
 
-def _entered(pages: DataFrame) -> DataFrame:
-    """Each page under its host and every parent domain; ``own`` marks the first."""
+def _entered(pages: DataFrame, most_labels: int) -> DataFrame:
+    """Each page under its host and every parent domain of at most ``most_labels`` labels, since no
+    rule names a longer one; ``own`` marks the first."""
     labels = F.split("host", r"\.", -1)
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                          lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
-    return (pages.select("*", F.posexplode(parents).alias("level", "domain"))
+    size = F.size(labels)
+    parents = F.sequence(F.greatest(F.lit(2), size - most_labels + 1), size)
+    levels = F.when(size > 1, F.concat(F.array(F.lit(1)), parents)).otherwise(F.array(F.lit(1)))
+    domains = F.transform(levels, lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
+    return (pages.select("*", F.posexplode(domains).alias("level", "domain"))
             .select("id", "host", "path", _key(F.col("domain"), F.col("path")).alias("key"),
                     (F.col("level") == 0).cast("long").alias("own"),
                     F.lit(None).cast("string").alias("rule"), F.lit(None).cast("string").alias("verdict")))
@@ -83,8 +86,8 @@ def judged(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_c
 
     Keys are split into ranges of equal size, so a crowded host or URL is
     shared between tasks. Rules that are still open where a range begins are
-    the ones whose key begins the range's first key: at most as many as that
-    key has characters, for each range.
+    the ones whose key begins the range's first key; only beginnings as long as
+    some rule's key are looked up, so URLs may have any length.
     """
     spark = pages.sparkSession
     shared_dir(spark)
@@ -95,15 +98,18 @@ def judged(pages: DataFrame, rules: DataFrame, id_column: str = "page_id", url_c
               .select(F.lit(None).cast(urls.schema["id"].dataType).alias("id"), "host", "path",
                       _key(F.col("host"), F.col("path")).alias("key"), F.lit(0).cast("long").alias("own"),
                       F.concat("host", "path").alias("rule"), "verdict"))
+    sizes = listed.agg(F.sort_array(F.collect_set(F.length("key"))).alias("keys"),
+                       F.max(F.size(F.split("host", r"\.", -1))).alias("labels")).first()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     first_rules = F.col("rule").isNull()
-    ordered = (listed.unionByName(_entered(urls))
+    ordered = (listed.unionByName(_entered(urls, sizes["labels"] or 1))
                .repartitionByRange(parts, "key", first_rules, "id")
                .sortWithinPartitions("key", first_rules)
                .withColumn("part", F.spark_partition_id()).checkpoint())
+    lengths = F.array(*map(F.lit, sizes["keys"])).cast("array<int>")
     begins = (ordered.groupBy("part").agg(F.min("key").alias("first"))
-              .select("part", F.explode(F.expr("transform(sequence(1, length(first)), n -> left(first, n))"))
-                      .alias("key")))
+              .select("part", "first", F.explode(lengths).alias("size")).where("size <= length(first)")
+              .select("part", F.expr("left(first, size)").alias("key")))
     open_at: dict[int, list[tuple[str, str, str]]] = {}
     for row in begins.join(listed, "key").select("part", "key", "rule", "verdict").collect():
         open_at.setdefault(row["part"], []).append((row["key"], row["rule"], row["verdict"]))

@@ -148,3 +148,11 @@ def test_jobs_on_delivered_tables(spark, data_root):
     for job in (jobs.nearest_vectors, jobs.url_verdicts, jobs.benchmark_leaks, jobs.license_notices,
                 jobs.archived_pages):
         assert job(spark, tables).count() > 0, job.__name__
+
+
+def test_very_long_urls_are_judged(spark):
+    urls = ["https://example.org/es/" + "a/" * 500_000, "https://" + "x." * 20_000 + "com/de/", "https://a.org/" + "b" * 1_000_000]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rules = spark.createDataFrame(list(jobs.URL_RULES), "host string, path string, verdict string")
+    got = {r["page_id"]: r["rule"] for r in url_rules.judged(pages, rules).select("page_id", "rule").collect()}
+    assert got == {0: "example.org/es/", 1: "com/de/", 2: "org/"}

@@ -24,17 +24,19 @@ from revlens.sources.keyed import replace_table
 BINS = 1024
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 2048
-# Quantised components beyond this could overflow a 64-bit inner product.
-COMPONENT_LIMIT = 1 << 25
+# No inner product exceeds the greatest squared length, which has to fit a long.
+LONGEST = float(1 << 62)
 
 BLOCK_SCHEMA = "dims int, ids binary, vectors binary, state binary, norm long"
 
 
 def _quantised(vectors: pd.Series, scale: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row numbers, int32 matrix) of the usable vectors of one length."""
+    """(row numbers, matrix of whole numbers) of the usable vectors of one length."""
     rows = np.floor(np.stack(vectors.to_numpy()).astype(np.float64) * scale)
-    usable = np.isfinite(rows).all(axis=1) & (np.abs(rows) < COMPONENT_LIMIT).all(axis=1)
-    return np.flatnonzero(usable), rows[usable].astype(np.int32)
+    usable = np.isfinite(rows).all(axis=1)
+    if ((rows[usable] ** 2).sum(axis=1) >= LONGEST).any():
+        raise ValueError("a vector is too long for its scores to be whole numbers of 64 bits")
+    return np.flatnonzero(usable), rows[usable].astype(np.int64)
 
 
 def _packer(size: int, scale: int, state: tuple[str, ...] = ()):
@@ -62,8 +64,8 @@ def _packer(size: int, scale: int, state: tuple[str, ...] = ()):
 def _scores(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(query ids, candidate ids, integer scores, where a candidate is the query itself)."""
     queries, candidates = np.frombuffer(row.q_ids, np.int64), np.frombuffer(row.ids, np.int64)
-    left = np.frombuffer(row.q_vectors, np.int32).reshape(len(queries), -1)
-    right = np.frombuffer(row.vectors, np.int32).reshape(len(candidates), -1)
+    left = np.frombuffer(row.q_vectors, np.int64).reshape(len(queries), -1)
+    right = np.frombuffer(row.vectors, np.int64).reshape(len(candidates), -1)
     # Products of whole numbers are exact in doubles while sums stay below 2**53.
     exact = row.dims * int(np.abs(left).max()) * int(np.abs(right).max()) < 1 << 53
     kind = np.float64 if exact else np.int64
@@ -118,9 +120,9 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5, id_column: str
     vec_id; a query with fewer than ``k`` candidates gets them all. A
     candidate with the query's own id is not compared with it.
 
-    Vectors that are null or empty, or hold a null, a non-finite component or
-    one of 2**25 or more after scaling, take no part, nor do rows without an
-    id. Vectors of different lengths are not compared. Candidates that repeat
+    Vectors that are null or empty, or hold a null or a non-finite component,
+    take no part, nor do rows without an id. A vector too long for 64-bit scores
+    is an error. Vectors of different lengths are not compared. Candidates that repeat
     an id are separate candidates; of queries that repeat one, the least
     vector counts. Other columns are not read.
     """

@@ -9,6 +9,7 @@ unless the ``payload`` column is asked for.
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import uuid
@@ -48,8 +49,10 @@ HEADERS = {
 SCHEMA = ", ".join(f"{c} string" for c in HEADERS if c != "payload_length") + ", payload_length long, payload binary"
 HTTP_HEAD = (b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
              b"Content-Encoding: gzip\r\n\r\n")
-MANIFEST = "archives.json"
+# Each write leaves a list of the archives that it made.
+LIST_ENDING = ".archives.json"
 ROWS_AT_ONCE = 500
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 # WARC asks for a date; pages come without the time of their capture.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
@@ -70,6 +73,7 @@ def record_bytes(row: dict) -> bytes:
     head = ["WARC/1.1", f"WARC-Date: {UNKNOWN_DATE}",
             *(f"{header}: {_line(str(row[column]))}" for column, header in HEADERS.items()
               if row.get(column) is not None),
+            *([f"WARC-Profile: {SAME_PAYLOAD}"] if row["record_type"] == "revisit" else []),
             f"Content-Length: {len(body)}"]
     return "\r\n".join(head).encode() + b"\r\n\r\n" + body + b"\r\n\r\n"
 
@@ -81,9 +85,9 @@ class Written(WriterCommitMessage):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """Writes an archive file for each task and, at the end, the list of those that count.
+    """Writes an archive file for each task and, at the end, a list of those that count.
 
-    A task that ran twice leaves a file that no list names, and readers ignore it.
+    Every write has a list of its own, so later ones add to earlier ones. A task that ran twice leaves a file that no list names, and readers ignore it.
     """
 
     def __init__(self, path: str):
@@ -104,7 +108,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, folder = fs.FileSystem.from_uri(self.path)
         store.create_dir(folder, recursive=True)
-        with store.open_output_stream(f"{folder}/{MANIFEST}") as out:
+        with store.open_output_stream(f"{folder}/{uuid.uuid4().hex}{LIST_ENDING}") as out:
             out.write(json.dumps([m.name for m in messages if m and m.records]).encode())
 
 
@@ -114,7 +118,10 @@ class Archive(InputPartition):
 
 
 class WarcReader(DataSourceReader):
-    """Reads the records of listed archives, of every ``*.warc`` file where there is no list."""
+    """Reads the records of listed archives, of every ``*.warc`` and ``*.warc.gz`` file where there is no list.
+
+    Header names may have any case.
+    """
 
     def __init__(self, path: str, schema: StructType):
         self.path, self.columns = path, schema.names
@@ -126,19 +133,24 @@ class WarcReader(DataSourceReader):
             column = one.attribute[0] if hasattr(one, "attribute") else None
             if column in HEADERS and column != "payload_length" and isinstance(one, (EqualTo, In)):
                 values = one.value if isinstance(one, In) else (one.value,)
-                self.wanted.append((HEADERS[column], "in", tuple(values)))
+                self.wanted.append((HEADERS[column].lower(), "in", tuple(values)))
             elif column in HEADERS and isinstance(one, StringStartsWith):
-                self.wanted.append((HEADERS[column], "starts", (one.value,)))
+                self.wanted.append((HEADERS[column].lower(), "starts", (one.value,)))
             else:
                 yield one
 
     def partitions(self) -> list[Archive]:
         store, folder = fs.FileSystem.from_uri(self.path)
-        if store.get_file_info(f"{folder}/{MANIFEST}").type == fs.FileType.File:
-            with store.open_input_stream(f"{folder}/{MANIFEST}") as listed:
-                return [Archive(name) for name in json.loads(listed.read())]
         files = store.get_file_info(fs.FileSelector(folder))
-        return [Archive(f.base_name) for f in sorted(files, key=lambda f: -f.size) if f.extension == "warc"]
+        lists = [f.path for f in files if f.path.endswith(LIST_ENDING)]
+        if not lists:
+            return [Archive(f.base_name) for f in sorted(files, key=lambda f: -f.size)
+                    if f.path.endswith((".warc", ".warc.gz"))]
+        names = []
+        for path in lists:
+            with store.open_input_stream(path, compression=None) as listed:
+                names += json.loads(listed.read())
+        return [Archive(name) for name in names]
 
     def _kept(self, head: dict[str, str]) -> bool:
         return all(header in head and (head[header] in values if kind == "in" else head[header].startswith(values))
@@ -148,15 +160,16 @@ class WarcReader(DataSourceReader):
         if partition is None:  # There are no archives.
             return
         store, folder = fs.FileSystem.from_uri(self.path)
-        with io.BufferedReader(store.open_input_file(f"{folder}/{partition.name}"), 1 << 20) as archive:
+        file = store.open_input_file(f"{folder}/{partition.name}")
+        with io.BufferedReader(gzip.GzipFile(fileobj=file) if partition.name.endswith(".gz") else file, 1 << 20) as archive:
             while line := archive.readline():
                 if not line.strip():
                     continue
                 head = {}
                 while line := archive.readline().rstrip(b"\r\n"):
                     name, _, value = line.decode("utf-8", "replace").partition(":")
-                    head[name] = value.strip()
-                length = int(head["Content-Length"])
+                    head[name.lower()] = value.strip()
+                length = int(head["content-length"])
                 if not self._kept(head):
                     archive.seek(length, io.SEEK_CUR)
                     continue
@@ -165,9 +178,10 @@ class WarcReader(DataSourceReader):
                     payload = _payload(archive.read(length)) if length else None
                 else:
                     archive.seek(length, io.SEEK_CUR)
-                yield tuple(payload if c == "payload" else
-                            int(head[HEADERS[c]]) if c == "payload_length" and HEADERS[c] in head else
-                            head.get(HEADERS[c]) for c in self.columns)
+                found = {c: head.get(HEADERS[c].lower()) for c in self.columns if c != "payload"}
+                if found.get("payload_length") is not None:
+                    found["payload_length"] = int(found["payload_length"])
+                yield tuple(payload if c == "payload" else found[c] for c in self.columns)
 
 
 def _payload(block: bytes) -> bytes:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 import random
@@ -156,3 +157,27 @@ def test_very_long_urls_are_judged(spark):
     rules = spark.createDataFrame(list(jobs.URL_RULES), "host string, path string, verdict string")
     got = {r["page_id"]: r["rule"] for r in url_rules.judged(pages, rules).select("page_id", "rule").collect()}
     assert got == {0: "example.org/es/", 1: "com/de/", 2: "org/"}
+
+
+def test_large_components_are_scored(spark):
+    table = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [200_000.0, 1.0], 0), (2, [3.0, 0.0], 0)], VECTORS)
+    got = [tuple(r) for r in top_k.top_k(table, table.where("vec_id = 0")).orderBy("rank").collect()]
+    assert got == [(0, 1, 1, 256 * 256 * 200_000), (0, 2, 2, 256 * 256 * 3)]
+
+
+def test_archives_of_two_writes_are_read_together(spark):
+    path = new_run_dir(spark, "archives")
+    for page in (1, 2):
+        warc.write_pages(spark.createDataFrame([(page, "http://a", "x")], "page_id long, url string, html string"), path)
+    assert warc.read_archives(spark, path, "record_id").count() == 2
+
+
+def test_foreign_archives_are_read(spark, tmp_path):
+    # Made-up records with header names in other cases, plain and compressed.
+    record = (b"WARC/1.0\r\nwarc-type: response\r\nWarc-Record-Id: <urn:x:%d>\r\ncontent-length: 24\r\n\r\n"
+              b"HTTP/1.1 200 OK\r\n\r\nhello\r\n\r\n")
+    (tmp_path / "a.warc").write_bytes(record % 1 + record % 2)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(record % 3) + gzip.compress(record % 4))
+    found = warc.read_archives(spark, str(tmp_path), "record_id", "record_type", "payload").where("record_type = 'response'")
+    assert {r["record_id"]: bytes(r["payload"]) for r in found.collect()} == {f"<urn:x:{n}>": b"hello" for n in range(1, 5)}
+    assert warc.read_archives(spark, str(tmp_path), "record_id").count() == 4

@@ -28,30 +28,34 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(quality.score(spark, F.col("text"), model) >= jobs.GOOD_FROM)
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number of their own in ``_row``, stored so that it stays the same.
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number of their own, stored so that it stays the same, and its column.
 
     Ids may be null or shared by different documents, so they cannot tell which row to keep.
     """
-    return replace_table(docs.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(spark, "numbered"))
+    row = "_row"
+    while row in docs.columns:
+        row = f"_{row}"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    return replace_table(numbered, new_run_dir(spark, "numbered")), row
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates: the one with the smallest id, if any has one."""
-    rows = _numbered(spark, docs)
-    found = simhash.near_duplicates(rows, id_column="_row", shingle=3, max_distance=3)
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = (found.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first)
-            .select("first._row"))
-    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
+    rows, row = _numbered(spark, docs)
+    found = simhash.near_duplicates(rows, id_column=row, shingle=3, max_distance=3)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", row)).alias("first")
+    kept = (found.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(first)
+            .select(f"first.{row}"))
+    return rows.join(kept, row, "left_semi").select(*docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    rows = _numbered(spark, docs)
-    leaks = decontamination.leaked_items(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), doc_column="_row")
-    found = replace_table(leaks.select("_row").distinct(), new_run_dir(spark, "leaks"))
-    return rows.join(found, "_row", "left_anti").select(*docs.columns)
+    rows, row = _numbered(spark, docs)
+    leaks = decontamination.leaked_items(rows, spark.read.parquet(table_path(sf_dir, "benchmark")), doc_column=row)
+    found = replace_table(leaks.select(row).distinct(), new_run_dir(spark, "leaks"))
+    return rows.join(found, row, "left_anti").select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from revlens.llm import exact, repetition, turn_repair
 
 SCHEMA = "doc_id long, text string, digest string, run int, runs string"
@@ -167,3 +168,10 @@ def test_a_conversation_of_many_turns_is_repaired(spark):
                                           "concat('Turn ', id, '.') as text")
     [row] = turn_repair.summary(turn_repair.repaired(long), long).collect()
     assert row["audit"] == plain_edits("uaa" * 10_000) and row["illegal"] == 10_000
+
+
+def test_the_pipeline_keeps_columns_named_like_its_own(spark):
+    docs = spark.createDataFrame([(1, "a b c d", "x"), (2, "a b c d", "y"), (3, "other words here", "z")],
+                                 "doc_id long, text string, _row string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert sorted(tuple(r) for r in kept.select("doc_id", "_row").collect()) == [(1, "x"), (3, "z")]

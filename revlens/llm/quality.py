@@ -36,30 +36,51 @@ POWERS = _powers(BASE)
 INVERSES = _powers(pow(BASE, -1, 1 << 64))
 
 
-def _word_hashes(chars: np.ndarray) -> np.ndarray:
-    """A polynomial hash of every run without white space."""
+def _word_hashes(chars: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(polynomial hashes, starts, ends) of all runs without white space."""
     inside = np.concatenate(([False], ~np.isin(chars, WHITE_SPACE), [False]))
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, ends = edges[::2], edges[1::2]
     sums = np.concatenate(([np.uint64(0)], np.cumsum(chars * POWERS[:len(chars)], dtype=np.uint64)))
-    return (sums[ends] - sums[starts]) * INVERSES[starts]
+    return (sums[ends] - sums[starts]) * INVERSES[starts], starts, ends
 
 
-def feature_buckets(text: str | None) -> np.ndarray:
-    """The bucket of every feature of a text, repeats included; the whole text is read."""
-    text = (text or "").lower()
-    found = []
+def _features(text: str) -> Iterator[np.ndarray]:
+    """Hashes of the words, neighbouring pairs and n-grams of a text, read a part at a time.
+
+    What a part's end cuts off is carried into the next one: an unfinished
+    word, the word before it and the last characters.
+    """
+    unfinished, length = np.uint64(0), 0
+    before = tail = np.zeros(0, dtype=np.uint64)
     for at in range(0, len(text), CHARS_AT_ONCE):
         part = text[at:at + CHARS_AT_ONCE].encode("utf-32-le", "surrogatepass")
         chars = np.frombuffer(part, "<u4").astype(np.uint64)
-        words = _word_hashes(chars)
-        pairs = np.where(words[1:] == words[:-1], np.uint64(1), words[1:] * np.uint64(3) + words[:-1])
-        found += [words, pairs]
-        gram = chars
-        for n in range(2, max(CHARACTER_NGRAMS) + 1):
-            gram = gram[:-1] * np.uint64(BASE) + chars[n - 1:]
-            if n in CHARACTER_NGRAMS:
-                found.append(gram + np.uint64(n))
+        words, starts, ends = _word_hashes(chars)
+        if length and len(words) and starts[0] == 0:
+            words[:1] = words[:1] * np.uint64(pow(BASE, length, 1 << 64)) + unfinished
+        elif length:
+            words, length = np.append(unfinished, words), 0
+        if at + CHARS_AT_ONCE < len(text) and len(ends) and ends[-1] == len(chars):
+            length = int(ends[-1] - starts[-1]) + (length if len(ends) == 1 else 0)
+            unfinished, words = words[-1], words[:-1]
+        else:
+            length = 0
+        yield words
+        line = np.concatenate((before, words)) if at else words
+        yield np.where(line[1:] == line[:-1], np.uint64(1), line[1:] * np.uint64(3) + line[:-1])
+        before = line[-1:]
+        for n in CHARACTER_NGRAMS:
+            gram = line = np.concatenate((tail[max(0, len(tail) - n + 1):], chars)) if at else chars
+            for i in range(1, n):
+                gram = gram[:-1] * np.uint64(BASE) + line[i:]
+            yield gram + np.uint64(n)
+        tail = np.concatenate((tail, chars[-max(CHARACTER_NGRAMS):]))[-max(CHARACTER_NGRAMS):]
+
+
+def feature_buckets(text: str | None) -> np.ndarray:
+    """The bucket of every feature of a text, repeats included; the whole text is read."""
+    found = list(_features((text or "").lower()))
     if not found:
         return np.zeros(0, dtype=np.int64)
     hashed = np.concatenate(found) * MULTIPLIER

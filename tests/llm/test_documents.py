@@ -178,6 +178,14 @@ def test_features_do_not_depend_on_where_a_word_stands():
     assert len(quality.feature_buckets("ab " * 200_000)) > 500_000
 
 
+@pytest.mark.parametrize("part", [1, 2, 5, 16])
+def test_features_do_not_depend_on_where_a_text_is_cut(monkeypatch, part):
+    texts = ["", "word", " two  words ", "one word after another, some_long_word_without_an_end", "a a a\n\nb" * 5]
+    whole = [sorted(quality.feature_buckets(t)) for t in texts]
+    monkeypatch.setattr(quality, "CHARS_AT_ONCE", part)
+    assert [sorted(quality.feature_buckets(t)) for t in texts] == whole
+
+
 ITEM = ("A train leaves the old station with 240 people on board and Maria counts 12 empty seats in every "
         "wagon before it rolls on through the valley for 3 hours")
 

@@ -150,9 +150,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
         new_run_dir(spark, "fingerprints"))
     classes = prints.groupBy("fp").agg(F.min("id").alias("least"))
     roots = component_roots(spark, links(classes.select("fp"), max_distance))
-    rooted = (classes.join(roots.withColumnRenamed("vertex", "fp"), "fp", "left")
-              .withColumn("root", F.coalesce("root", "fp")))
-    named = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
+    rooted = replace_table(classes.join(roots.withColumnRenamed("vertex", "fp"), "fp", "left")
+                           .withColumn("root", F.coalesce("root", "fp")), new_run_dir(spark, "rooted"))
+    # Both sides of the next join are read from tables, so that the fingerprints of a large component can be split.
+    named = replace_table(rooted.groupBy("root").agg(F.min("least").alias("component_id")),
+                          new_run_dir(spark, "components"))
     members = rooted.join(named, "root").select("fp", "component_id")
     return (prints.join(members, "fp")
             .select(F.col("id").alias(id_column), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),

@@ -8,8 +8,9 @@ or threat a label such as ``insult+target``, and a text's score weighs the
 labels of all its clauses. Texts in which no insult or threat occurs are not
 parsed at all.
 
-Insults are learned: word beginnings that set labelled toxic texts apart. The
-weights of the labels are fitted on the same rows.
+Insults are learned: word beginnings that set labelled toxic texts apart. Those
+that clean texts also hold now and then count as slights, a weaker class of
+their own. The weights of the labels are fitted on the same rows.
 """
 
 from __future__ import annotations
@@ -36,9 +37,11 @@ THREATS = ("kill", "murder", "strangle", "tuer", "tuerai", "töten", "umbringen"
 
 CLAUSE_END = re.compile(r"[.!?;:\n]")
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-STEM_LENGTHS = range(4, 11)
+STEM_LENGTHS = range(3, 11)
 NEGATION_REACH = 3
-HARM = ("insult", "threat")
+HARM = ("insult", "slight", "threat")
+# How many times as frequent in toxic texts as in clean ones a slight is.
+SLIGHT_ODDS = 16
 
 
 @dataclass(frozen=True)
@@ -106,11 +109,12 @@ class Grammar:
     """Finds and labels the insults and threats of a text."""
 
     stems: tuple[str, ...]
+    slights: tuple[str, ...] = ()
 
     @cached_property
     def _finder(self):
         finder = ahocorasick.Automaton()
-        for harm in (*self.stems, *THREATS):
+        for harm in (*self.stems, *self.slights, *THREATS):
             finder.add_word(harm, len(harm))
         finder.make_automaton()
         return finder
@@ -125,10 +129,11 @@ class Grammar:
         return Composition(_grammar())
 
     def __getstate__(self):
-        return {"stems": self.stems}
+        return {"stems": self.stems, "slights": self.slights}
 
     def _class(self, word: str) -> str:
-        return self._words.get(word) or ("insult" if word.startswith(self.stems) else "other")
+        return self._words.get(word) or ("insult" if word.startswith(self.stems) else
+                                         "slight" if word.startswith(self.slights) else "other")
 
     def labels(self, text: str | None) -> np.ndarray:
         """How often each of LABELS occurs in the whole text."""
@@ -145,7 +150,7 @@ class Grammar:
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    """All insults, all threats, then each label, which only corrects those two."""
+    """All insults, slights and threats, then each label, which only corrects those."""
     kinds = counts.reshape(*counts.shape[:-1], len(HARM), -1).sum(axis=-1)
     return np.log1p(np.concatenate([kinds, counts], axis=-1))
 
@@ -166,58 +171,88 @@ def _beginnings(word: str) -> Iterator[str]:
 
 
 def _count_beginnings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """(stem, the word before it, 0) for toxic texts, (stem, null, number of texts) for clean ones."""
+    """(stem, the word before it, 0, 0) for toxic texts, (stem, null, texts, occurrences) for clean ones."""
     for batch in batches:
-        contexts, clean = set(), Counter()
+        contexts, clean, seen = set(), Counter(), Counter()
         for text, label in zip(batch["text"], batch["label"], strict=True):
             words = WORD.findall(text.lower())
             if label > 0:
                 contexts.update((stem, before) for before, word in zip(["", *words], words, strict=False)
                                 for stem in _beginnings(word))
             else:
-                clean.update({stem for word in set(words) for stem in _beginnings(word)})
-        for rows in ([(*x, 0) for x in contexts], [(stem, None, n) for stem, n in clean.items()]):
-            yield pd.DataFrame(rows, columns=["stem", "before", "clean"])
+                held = Counter()
+                for word, n in Counter(words).items():
+                    for stem in _beginnings(word):
+                        held[stem] += n
+                clean.update(held.keys())
+                seen.update(held)
+        for rows in ([(*x, 0, 0) for x in contexts], [(stem, None, n, seen[stem]) for stem, n in clean.items()]):
+            yield pd.DataFrame(rows, columns=["stem", "before", "clean", "seen"])
+
+
+def _shortest(stems: dict[str, int]) -> tuple[str, ...]:
+    """The stems, given with their contexts, that no shorter one covers."""
+    # A beginning that nearly always goes on in one way gives way to the longer one.
+    longer = {s[:-1] for s, n in stems.items() if n >= 0.9 * stems.get(s[:-1], math.inf)}
+    kept = stems.keys() - longer
+    return tuple(sorted(s for s in kept if not any(s[:n] in kept for n in range(1, len(s)))))
 
 
-def learn_stems(rows: DataFrame, most: int = 2000) -> tuple[str, ...]:
-    """Word beginnings that only toxic texts of (text, label) hold, ``most`` at most.
+def learn_stems(rows: DataFrame) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """(insults, slights): word beginnings that only or mostly toxic texts of (text, label) hold.
 
     What counts is after how many different words a beginning occurs, so copies
     of one toxic text do not make its ordinary words look toxic. The number
     needed is one that chance would reach for fewer than one beginning in all.
+    The beginnings that go to the driver are at most those of the bounded rows.
     """
     labels = {r["toxic"]: r["count"] for r in
               rows.groupBy((F.col("label") > 0).alias("toxic")).count().collect()}
     if not labels.get(True):
-        return ()
-    counted = (rows.mapInPandas(_count_beginnings, "stem string, before string, clean long")
-               .groupBy("stem", "before").agg(F.sum("clean").alias("clean"))
-               .groupBy("stem").agg(F.count("before").alias("contexts"), F.sum("clean").alias("clean")))
+        return (), ()
+    counted = (rows.mapInPandas(_count_beginnings, "stem string, before string, clean long, seen long")
+               .groupBy("stem", "before").agg(F.sum("clean").alias("clean"), F.sum("seen").alias("seen"))
+               .groupBy("stem").agg(F.count("before").alias("contexts"), F.sum("clean").alias("clean"),
+                                    F.sum("seen").alias("seen")))
     share = labels[True] / sum(labels.values())
     least = max(4, math.ceil(math.log(1e6) / -math.log(min(share, 0.5))))
-    found = {r["stem"]: r["contexts"] for r in
-             counted.where((F.col("contexts") >= least) & (F.col("clean") * 50 <= F.col("contexts")))
-             .orderBy(F.desc("contexts"), "stem").limit(most).collect()}
-    # A beginning that nearly always goes on in one way gives way to the longer one.
-    longer = {s[:-1] for s, n in found.items() if n >= 0.9 * found.get(s[:-1], math.inf)}
-    kept = found.keys() - longer
-    return tuple(sorted(s for s in kept if not any(s[:n] in kept for n in range(1, len(s)))))
+    usual = SLIGHT_ODDS * labels[True] / max(1, labels.get(False, 0))
+    found = counted.where((F.col("contexts") >= least) & ((F.col("contexts") >= 50 * F.col("clean")) | (F.col("contexts") >= usual * F.col("seen")))).collect()
+    return split_stems({r["stem"]: (r["contexts"], r["clean"], r["seen"]) for r in found}, least, usual)
+
+
+def split_stems(found: dict[str, tuple[int, int, int]], least: int,
+                usual: float) -> tuple[tuple[str, ...], tuple[str, ...]]:
+    """(insults, slights) among stems, given with (contexts in toxic texts, clean texts, occurrences in those)."""
+    insults = _shortest({s: n for s, (n, clean, _) in found.items() if clean * 50 <= n})
+    # What a beginning owes to the insults that go on from it says nothing about its other words.
+    owed = Counter()
+    for insult in insults:
+        owed.update({insult[:n]: found[insult][0] for n in range(1, len(insult))})
+    slights = {s: n - owed[s] for s, (n, _, seen) in found.items()
+               if n - owed[s] >= max(least, usual * seen) and not s.startswith(insults)}
+    return insults, _shortest(slights)
 
 
 def fit(rows: DataFrame, steps: int = 300, penalty: float = 1e-4) -> ToxicityModel:
     """Learn insults and label weights from the (text, label) rows, which the caller has bounded.
 
-    Only counts of a few labels per text reach the driver. Without toxic rows
-    the model knows threats alone and scores every text low.
+    Only counts of a few labels per text reach the driver. Without toxic rows, as in an
+    empty table, the model knows threats alone and scores every text low. Repeated
+    rows count again for the weights but make no word look more toxic.
     """
-    grammar = Grammar(learn_stems(rows))
+    grammar = Grammar(*learn_stems(rows))
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"label": batch["label"], "counts": [grammar.labels(t) for t in batch["text"]]})
 
     found = rows.mapInPandas(count, "label int, counts array<double>").toPandas()
+    return ToxicityModel(grammar, *_weights(found, steps, penalty))
+
+
+def _weights(found: pd.DataFrame, steps: int, penalty: float) -> tuple[np.ndarray, float]:
+    """Weights and offset of a logistic regression on the labels' counts."""
     # One clean text without and one toxic text with each label stand for what is known beforehand.
     prior = np.vstack([np.zeros(len(LABELS)), np.eye(len(LABELS))])
     seen = _features(np.vstack([*found["counts"], prior]))
@@ -233,7 +268,7 @@ def fit(rows: DataFrame, steps: int = 300, penalty: float = 1e-4) -> ToxicityMod
         weights, offset = weights - change[:-1], offset - change[-1]
         if np.abs(change).max() < 1e-6:
             break
-    return ToxicityModel(grammar, weights, float(offset))
+    return weights, float(offset)
 
 
 def score(spark: SparkSession, text: Column, model: ToxicityModel) -> Column:

@@ -156,6 +156,24 @@ def test_toxicity_learns_insults_from_labels(spark):
     assert model.score(None) == model.score("") < 0.5
 
 
+def test_short_insults_and_words_that_are_mostly_insults_are_learned(spark):
+    random.seed(8)
+    words = [a + b for a in ("ran", "tel", "mor", "vis", "quo") for b in ("da", "lo", "mi", "ne", "pu", "sta")]
+    # Made-up insults for the test: "zug" is one always, "grib" now and then an ordinary word.
+    rows = []
+    for n in range(1200):
+        text = random.choices(words, k=30)
+        if n % 6 == 0:
+            for _ in range(3):
+                text.insert(random.randrange(30), "zug" if n % 12 else "grib")
+        elif n % 300 == 1:
+            text[7] = "grib"
+        rows.append((" ".join(text), int(n % 6 == 0)))
+    model = toxicity.fit(spark.createDataFrame(rows, "text string, label int"))
+    assert (model.grammar.stems, model.grammar.slights) == (("zug",), ("grib",))
+    assert all((model.score(t) >= 0.5) == bool(y) for t, y in rows)
+
+
 def test_quality_on_held_out_rows(spark):
     random.seed(4)
     words = [a + b for a in "bdfglmnprst" for b in ("an", "el", "or", "ist", "um")]

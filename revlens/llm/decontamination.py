@@ -15,6 +15,7 @@ where they are copied.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,49 +38,67 @@ WORD, OTHER, NAME, CAPITALISED, NUMBER, UNIT, STOP, LINE = range(8)
 NAME_SLOT, NUMBER_SLOT, UNIT_SLOT = (np.uint64(8 * n + 7) for n in (1, 2, 3))
 REMEMBERED_TOKENS = 500_000
 FILTER_BITS = 22
+# What the benchmark says of a word, in a table of fixed size that the word's hash points into.
+VOCABULARY_BITS = 22
+UNSEEN, AS_WORD, AS_NAME = range(3)
 BASE = np.uint64(0x9E3779B97F4A7C15)
 WINDOW_SCHEMA = "id long, literal boolean, size int, position int, window long, slots array<string>"
 
 HELD = pa.schema([("doc", pa.int64()), ("item", pa.int64()), ("covered", pa.float64()), ("same", pa.bool_())])
 
 
+def _word_hash(token: str) -> int:
+    return xxhash.xxh64_intdigest(token.casefold().encode("utf-8", "surrogatepass"))
+
+
 class _Tokens(dict):
     """Hash and kind of a token; the memory is dropped when full.
 
     ``known`` says of the benchmark's words whether they are names. Other words
-    are CAPITALISED or OTHER.
+    are CAPITALISED or OTHER. Words that share a place in ``known`` are judged
+    alike in items and documents, so a copy always gives the item's template.
     """
 
-    def __init__(self, known: dict[str, bool]):
+    def __init__(self, known: np.ndarray):
         super().__init__()
         self.known = known
 
     def __missing__(self, token: str) -> int:
-        word = token.casefold()
+        word = _word_hash(token)
+        seen = self.known[word >> 64 - VOCABULARY_BITS]
         kind = (LINE if token == "\n" else STOP if token in STOPS else UNIT if token.lower() in UNITS else
-                NUMBER if token[0].isdecimal() else (NAME if self.known[word] else WORD) if word in self.known else
+                NUMBER if token[0].isdecimal() else NAME if seen == AS_NAME else WORD if seen == AS_WORD else
                 CAPITALISED if token[0].isupper() else OTHER)
         if len(self) >= REMEMBERED_TOKENS:
             self.clear()
-        found = self[token] = xxhash.xxh64_intdigest(word.encode("utf-8", "surrogatepass")) & ~7 | kind
+        found = self[token] = word & ~7 | kind
         return found
 
 
 def _votes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each word of the texts, with how much oftener it is capitalised within a sentence than not.
+    """The place of each word of the texts, with how much oftener it is capitalised within a sentence than not.
 
     Texts all in one case say nothing about names.
     """
     for batch in batches:
-        votes: dict[str, int] = {}
+        votes: Counter[int] = Counter()
         for text in batch["text"]:
             tokens = TOKEN.findall(text)
             mixed = not (text.isupper() or text.islower())
             for before, token in zip([".", *tokens], tokens, strict=False):
                 if token[0].isalpha():
                     vote = (before not in STOPS if token[0].isupper() else -1) if mixed else 0
-                    votes[token.casefold()] = votes.get(token.casefold(), 0) + vote
-        yield pd.DataFrame(list(votes.items()), columns=["word", "votes"])
+                    votes[_word_hash(token) >> 64 - VOCABULARY_BITS] += vote
+        yield pd.DataFrame(list(votes.items()), columns=["place", "votes"])
+
+
+def _vocabulary(asked: DataFrame) -> np.ndarray:
+    """AS_NAME or AS_WORD at the place of each word of the (id, text) rows; at most one row a place is collected."""
+    votes = (asked.mapInPandas(_votes, "place int, votes long").groupBy("place")
+             .agg((F.sum("votes") > 0).alias("name")).toPandas())
+    known = np.full(1 << VOCABULARY_BITS, UNSEEN, dtype=np.int8)
+    known[votes["place"].to_numpy(dtype=np.int64)] = np.where(votes["name"].to_numpy(dtype=bool), AS_NAME, AS_WORD)
+    return known
 
 
 def template(text: str, memory: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[str]]:
@@ -128,7 +147,7 @@ def _hashes(line: np.ndarray, size: int, literal: bool) -> np.ndarray:
     return (hashes ^ hashes >> np.uint64(31)) * BASE
 
 
-def _windows(size: int, known: dict[str, bool], shapes: list[tuple[bool, int]] | None = None,
+def _windows(size: int, known: np.ndarray, shapes: list[tuple[bool, int]] | None = None,
              wanted: np.ndarray | None = None):
     """Rows (id, text) to their windows, of the literal words and of the template.
 
@@ -227,7 +246,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
 
     Documents send only windows whose hash ends like one of the benchmark's: a
     bit table of fixed size, whatever the benchmark's, that lets through all
-    true matches. The benchmark's vocabulary is held in memory. Rows without an
+    true matches. The benchmark's vocabulary is a table of fixed size too. Rows without an
     id, null texts and items without a word are left out. Repeated rows count
     once. Other columns are not read.
     """
@@ -238,8 +257,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, window: int = 8, least_c
                 .select(F.col(column).cast("long").alias("id"), F.col(text_column).alias("text")))
 
     asked = keyed(benchmark, item_column).distinct()
-    votes = asked.mapInPandas(_votes, "word string, votes long").groupBy("word").agg(F.sum("votes").alias("votes"))
-    known = {r["word"]: r["votes"] > 0 for r in votes.collect()}
+    known = _vocabulary(asked)
     items = replace_table(asked.mapInPandas(_windows(window, known), WINDOW_SCHEMA),
                           new_run_dir(spark, "benchmark_windows"))
     ends = items.select(F.shiftrightunsigned("window", 64 - FILTER_BITS).alias("end")).distinct().toPandas()

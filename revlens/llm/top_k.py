@@ -1,12 +1,11 @@
-"""Exact top-k inner-product search by distributed histogram selection.
-
-Every query is scored against every candidate, in blocks of vectors small
-enough for one matrix product. Scores are never stored. A first pass counts,
-per query, how many scores fall into each bin of the possible range, and the
-summed counts show the bin that holds the k-th highest score; further passes
-cut that bin up until it is one integer wide. With the k-th score of every
-query known, a last pass keeps the scores above it and, among equal ones, the
-smallest ids.
+"""Exact top-k inner-product search: every query meets every candidate once.
+
+Candidates are dealt out to parts, and every part also gets all queries. A task
+holds the queries of its part with the best scores found so far and reads the
+candidates in a stream, some thousand at a time: one matrix product gives their
+scores, and the few that beat a query's k-th best are merged in. Only the best
+of each part leave it and are ranked. If there are more queries than a task
+should hold, they are dealt out as well.
 """
 
 from __future__ import annotations
@@ -14,101 +13,108 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.session import new_run_dir
-from revlens.sources.keyed import replace_table
-
-BINS = 1024
+# Vectors scored by one matrix product.
 QUERY_BLOCK = 512
 CANDIDATE_BLOCK = 2048
+# A part has at least this many candidates, if there are so many.
+PART_CANDIDATES = 8192
+# Components of the queries that one task holds.
+QUERY_COMPONENTS = 1 << 23
 # No inner product exceeds the greatest squared length, which has to fit a long.
 LONGEST = float(1 << 62)
-
-BLOCK_SCHEMA = "dims int, ids binary, vectors binary, state binary, norm long"
+NOTHING = -(1 << 62)
 
 
-def _quantised(vectors: pd.Series, scale: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row numbers, matrix of whole numbers) of the usable vectors of one length."""
-    rows = np.floor(np.stack(vectors.to_numpy()).astype(np.float64) * scale)
+def _quantised(vectors: pa.Array, dims: int, scale: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row numbers, matrix of whole numbers) of the usable ones of vectors of one length."""
+    rows = np.floor(vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64) * scale).reshape(-1, dims)
     usable = np.isfinite(rows).all(axis=1)
     if ((rows[usable] ** 2).sum(axis=1) >= LONGEST).any():
         raise ValueError("a vector is too long for its scores to be whole numbers of 64 bits")
-    return np.flatnonzero(usable), rows[usable].astype(np.int64)
-
-
-def _packer(size: int, scale: int, state: tuple[str, ...] = ()):
-    """Rows (id, vector, *state) to blocks of at most ``size`` vectors in id order."""
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            batch = batch[batch["id"].notna() & batch["vector"].notna()]
-            for dims, group in batch.groupby(batch["vector"].map(len)):
-                group = group.sort_values("id")
-                for at in range(0, len(group), size):
-                    part = group.iloc[at:at + size]
-                    kept, rows = _quantised(part["vector"], scale) if dims else ([], None)
-                    if len(kept):
-                        part = part.iloc[kept]
-                        norms = (rows.astype(np.int64) ** 2).sum(axis=1)
-                        yield pd.DataFrame([{
-                            "dims": dims, "ids": part["id"].to_numpy(np.int64).tobytes(),
-                            "vectors": rows.tobytes(),
-                            "state": part[list(state)].to_numpy(np.int64).tobytes(),
-                            "norm": int(norms.max())}])
-
-    return pack
-
-
-def _scores(row) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(query ids, candidate ids, integer scores, where a candidate is the query itself)."""
-    queries, candidates = np.frombuffer(row.q_ids, np.int64), np.frombuffer(row.ids, np.int64)
-    left = np.frombuffer(row.q_vectors, np.int64).reshape(len(queries), -1)
-    right = np.frombuffer(row.vectors, np.int64).reshape(len(candidates), -1)
-    # Products of whole numbers are exact in doubles while sums stay below 2**53.
-    exact = row.dims * int(np.abs(left).max()) * int(np.abs(right).max()) < 1 << 53
-    kind = np.float64 if exact else np.int64
-    scores = (left.astype(kind) @ right.astype(kind).T).astype(np.int64)
-    return queries, candidates, scores, queries[:, None] == candidates[None, :]
-
-
-def _count_bins(interval: int, width: int):
-    """Pairs of blocks to (query_id, bin, n): scores per bin of the query's interval,
-    which starts at ``low`` and is ``interval`` wide.
-
-    Bins below a block's own ``need`` highest scores cannot hold the k-th
-    highest score overall, so they are left out.
-    """
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    return np.flatnonzero(usable), rows[usable]
+
+
+def _longest(rows: np.ndarray) -> float:
+    return float(np.sqrt((rows ** 2).sum(axis=1).max()))
+
+
+class _Best:
+    """The ``k`` best candidates so far of each query, best first; candidates come in id order."""
+
+    def __init__(self, ids: np.ndarray, rows: np.ndarray, k: int):
+        self.ids, self.rows, self.k, self.longest = ids, rows, k, _longest(rows)
+        self.scores = np.full((len(ids), k), NOTHING)
+        self.found = np.zeros((len(ids), k), np.int64)
+
+    def add(self, ids: np.ndarray, rows: np.ndarray) -> None:
+        # No partial sum exceeds the product of the lengths, so floats below their precision are exact.
+        bound = self.longest * _longest(rows) + 1
+        kind = np.float32 if bound < 1 << 24 else np.float64 if bound < 1 << 53 else np.int64
+        right = rows.astype(kind).T
+        for at in range(0, len(self.ids), QUERY_BLOCK):
+            self._merge(slice(at, at + QUERY_BLOCK), ids, self.rows[at:at + QUERY_BLOCK].astype(kind) @ right)
+
+    def _merge(self, block: slice, ids: np.ndarray, scores: np.ndarray) -> None:
+        queries = self.ids[block]
+        for own in np.flatnonzero(np.isin(queries, ids)):
+            scores[own, ids == queries[own]] = NOTHING
+        beaten = self.scores[block, -1].astype(scores.dtype)
+        if len(ids) > self.k and (beaten == NOTHING).any():
+            kth = np.partition(scores, -self.k, axis=1)[:, -self.k]
+            beaten = np.maximum(beaten, np.maximum(kth - 1, NOTHING))
+        at, which = np.nonzero(scores > beaten[:, None])
+        if not len(at):
+            return
+        changed = np.unique(at)
+        query = np.concatenate([np.repeat(changed, self.k), at])
+        score = np.concatenate([self.scores[block][changed].ravel(), scores[at, which].astype(np.int64)])
+        found = np.concatenate([self.found[block][changed].ravel(), ids[which]])
+        order = np.lexsort((found, -score, query))
+        starts = np.searchsorted(query[order], changed)
+        kept = order[starts[:, None] + np.arange(self.k)]
+        self.scores[block][changed], self.found[block][changed] = score[kept], found[kept]
+
+    def result(self) -> pa.RecordBatch:
+        at, rank = np.nonzero(self.scores > NOTHING)
+        return pa.RecordBatch.from_pydict({
+            "query_id": self.ids[at], "vec_id": self.found[at, rank], "score": self.scores[at, rank]})
+
+
+def _searcher(k: int, scale: int):
+    """Rows (dims, wanted, id, vector) of a part, by length with the queries first, to its best scores."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length, queries, best = None, [], None
         for batch in batches:
-            for row in batch.itertuples():
-                queries, _, scores, itself = _scores(row)
-                low, need = np.frombuffer(row.q_state, np.int64).reshape(-1, 2).T
-                offsets = scores - low[:, None]
-                bins = offsets // width
-                bins[itself | (offsets < 0) | (offsets >= interval)] = BINS
-                bins += np.arange(len(queries))[:, None] * (BINS + 1)
-                counts = np.bincount(bins.ravel(), minlength=len(queries) * (BINS + 1))
-                counts = counts.reshape(len(queries), -1)[:, :BINS]
-                above = counts[:, ::-1].cumsum(axis=1)[:, ::-1] - counts
-                at, bin_no = np.nonzero((counts > 0) & (above < need[:, None]))
-                yield pd.DataFrame({"query_id": queries[at], "bin": bin_no, "n": counts[at, bin_no]})
-
-    return count
-
-
-def _select(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of blocks to the scores above each query's k-th, and as many equal ones as needed."""
-    for batch in batches:
-        for row in batch.itertuples():
-            queries, candidates, scores, itself = _scores(row)
-            kth, need = np.frombuffer(row.q_state, np.int64).reshape(-1, 2).T
-            equal = (scores == kth[:, None]) & ~itself
-            equal &= equal.cumsum(axis=1) <= need[:, None]
-            at, which = np.nonzero((scores > kth[:, None]) & ~itself | equal)
-            yield pd.DataFrame({"query_id": queries[at], "vec_id": candidates[which],
-                                "score": scores[at, which]})
+            dims, wanted = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("dims", "wanted"))
+            ids = batch.column("id").to_numpy()
+            turns = np.flatnonzero((np.diff(dims) != 0) | (np.diff(wanted.astype(int)) != 0)) + 1
+            for start, end in zip([0, *turns], [*turns, len(ids)]):
+                if start == end:
+                    continue
+                if dims[start] != length:
+                    if best:
+                        yield best.result()
+                    length, queries, best = dims[start], [], None
+                for at in range(start, end, CANDIDATE_BLOCK):
+                    size = min(CANDIDATE_BLOCK, end - at)
+                    kept, rows = _quantised(batch.column("vector").slice(at, size), length, scale)
+                    if not len(kept):
+                        continue
+                    if wanted[start]:
+                        queries.append((ids[at:at + size][kept], rows))
+                        continue
+                    if queries:
+                        best, queries = _Best(*map(np.concatenate, zip(*queries)), k), []
+                    if best:
+                        best.add(ids[at:at + size][kept], rows)
+        if best:
+            yield best.result()
+
+    return search
 
 
 def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5, id_column: str = "vec_id",
@@ -127,46 +133,32 @@ def top_k(candidates: DataFrame, queries: DataFrame, k: int = 5, id_column: str
     vector counts. Other columns are not read.
     """
     spark = candidates.sparkSession
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    vector = F.col(vector_column).cast("array<double>")
-    vector = F.when(~F.exists(vector, lambda x: x.isNull()), vector).alias("vector")
-    blocks = replace_table(
-        candidates.select(F.col(id_column).alias("id"), vector)
-        .mapInPandas(_packer(CANDIDATE_BLOCK, scale), BLOCK_SCHEMA)
-        .withColumn("shard", F.pmod(F.xxhash64("ids"), F.lit(shards)).cast("int")),
-        new_run_dir(spark, "candidate_blocks"))
-    wanted = (queries.select(F.col(id_column).alias("id"), vector)
-              .groupBy("id").agg(F.min("vector").alias("vector")))
-
-    def paired(states: DataFrame) -> DataFrame:
-        """Every block of queries beside every block of candidates, a shard at a time."""
-        packed = (states.mapInPandas(_packer(QUERY_BLOCK, scale, ("low", "need")), BLOCK_SCHEMA)
-                  .select("dims", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"),
-                          F.col("state").alias("q_state"),
-                          F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-        return blocks.join(packed, ["shard", "dims"])
-
-    # No score lies beyond the product of the largest norms.
-    norms = [blocks.agg(F.max("norm")).first()[0] or 0,
-             wanted.mapInPandas(_packer(QUERY_BLOCK, scale), BLOCK_SCHEMA).agg(F.max("norm")).first()[0] or 0]
-    bound = int(max(norms)) + 1
-    state = wanted.withColumns({"low": F.lit(-bound), "need": F.lit(k).cast("long")})
-    width = 2 * bound + 1
-    while width > 1:
-        interval, width = width, -(-width // BINS)
-        counted = (paired(state).mapInPandas(_count_bins(interval, width), "query_id long, bin long, n long")
-                   .groupBy("query_id", "bin").agg(F.sum("n").alias("n")))
-        down = Window.partitionBy("query_id").orderBy(F.desc("bin"))
-        found = (counted.withColumn("above", F.sum("n").over(down) - F.col("n"))
-                 .withColumnRenamed("query_id", "id")
-                 .join(state.select("id", "low", "need"), "id")
-                 .where(F.col("above") < F.col("need"))
-                 .groupBy("id").agg(F.min_by(F.struct(
-                     (F.col("low") + F.col("bin") * width).alias("low"),
-                     (F.col("need") - F.col("above")).alias("need")), "bin").alias("next")))
-        state = replace_table(wanted.join(found, "id").select("id", "vector", "next.low", "next.need"),
-                              new_run_dir(spark, "kth_scores"))
+    vector = F.when(~F.exists(vector_column, lambda x: x.isNull()), F.col(vector_column))
+
+    def usable(rows: DataFrame) -> DataFrame:
+        return (rows.select(F.col(id_column).cast("long").alias("id"), vector.alias("vector"))
+                .where(F.col("id").isNotNull() & (F.size("vector") > 0)))
+
+    wanted = usable(queries).groupBy("id").agg(F.min("vector").alias("vector"))
+    offered = usable(candidates)
+    components = wanted.agg(F.sum(F.size("vector"))).first()[0] or 0
+    groups = -(-components // QUERY_COMPONENTS) or 1
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards = min(most, offered.count() // PART_CANDIDATES + 1)
+
+    def dealt(rows: DataFrame, is_query: bool) -> DataFrame:
+        """Each row in every part where it is needed: part = group of queries * shards + shard of candidates."""
+        own, others = (groups, shards) if is_query else (shards, groups)
+        place = F.pmod(F.xxhash64("id", "vector"), F.lit(own)).cast("int")
+        other = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
+        placed = rows.select("id", "vector", place.alias("own"), other.alias("other"))
+        group, shard = ("own", "other") if is_query else ("other", "own")
+        return placed.select((F.col(group) * shards + F.col(shard)).alias("part"), F.size("vector").alias("dims"),
+                             F.lit(is_query).alias("wanted"), "id", "vector")
+
+    parts = (dealt(wanted, True).unionByName(dealt(offered, False)).repartitionById(groups * shards, "part")
+             .sortWithinPartitions("dims", F.desc("wanted"), "id").drop("part"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return (paired(state).mapInPandas(_select, "query_id long, vec_id long, score long")
+    return (parts.mapInArrow(_searcher(k, scale), "query_id long, vec_id long, score long")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

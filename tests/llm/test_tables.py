@@ -33,6 +33,25 @@ def test_top_k_matches_a_full_sort(spark):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected)
 
 
+def test_top_k_with_queries_and_candidates_in_many_parts(spark, monkeypatch):
+    monkeypatch.setattr(top_k, "PART_CANDIDATES", 100)
+    monkeypatch.setattr(top_k, "QUERY_COMPONENTS", 60)
+    monkeypatch.setattr(top_k, "CANDIDATE_BLOCK", 16)
+    random.seed(8)
+    rows = [(i, [float(random.randint(-2, 2)) for _ in range(3 + i % 2)], 0) for i in range(600)]
+    table = spark.createDataFrame(rows, VECTORS)
+    found = top_k.top_k(table, table.where("vec_id % 7 = 0"), k=4, scale=1)
+    # Every part gets all queries, so they must not pass through one place as a whole.
+    assert "BroadcastExchange" not in found._jdf.queryExecution().toString()
+    expected = set()
+    for query in range(0, 600, 7):
+        scored = sorted((-sum(a * b for a, b in zip(rows[query][1], v, strict=True)), i)
+                        for i, v, _ in rows if i != query and i % 2 == query % 2)
+        expected |= {(query, rank, i, -score) for rank, (score, i) in enumerate(scored[:4], 1)}
+    got = found.collect()
+    assert {tuple(r) for r in got} == expected and len(got) == len(expected)
+
+
 def test_top_k_with_few_or_no_candidates(spark):
     table = spark.createDataFrame([(0, [1.0, 0.0], 0), (1, [0.0, 1.0], 0)], VECTORS)
     assert [tuple(r) for r in top_k.top_k(table, table.where("vec_id = 0")).collect()] == [(0, 1, 1, 0)]

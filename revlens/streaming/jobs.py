@@ -33,12 +33,13 @@ def file_message_stream(spark: SparkSession, folder: str, name_glob: str | None
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages landed as Parquet files in the broker's record layout.
 
-    ``name_glob`` restricts the files read; ``max_files_per_trigger`` bounds
-    the size of each micro-batch.
+    ``name_glob`` restricts what is read of the folder, be it single files or tables
+    of many files; ``max_files_per_trigger`` bounds the size of each micro-batch.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
+        # In braces even a plain name is a pattern; Spark streams no single file by its path.
+        folder = f"{folder.rstrip('/')}/{{{name_glob}}}"
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)

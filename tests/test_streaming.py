@@ -235,3 +235,23 @@ def test_windows_and_copies_across_micro_batches(spark, data_root, tmp_path):
         if r["value"] not in best or rank < best[r["value"]]:
             best[r["value"]] = rank
     assert kept == {(p, o) for _, p, o in best.values()}
+
+
+@pytest.fixture(scope="module")
+def many_files(data_root, tmp_path_factory):
+    """The tables with the message topic as a folder of several files."""
+    tables = tmp_path_factory.mktemp("tables")
+    for name in ("reviews", "review_messages"):
+        table = pq.read_table(f"{data_root}/{SCALE}/{name}.parquet")
+        (tables / f"{name}.parquet").mkdir()
+        for i in range(3):
+            pq.write_table(table.slice(i * len(table) // 3, (i + 1) * len(table) // 3 - i * len(table) // 3),
+                           tables / f"{name}.parquet" / f"part-{i}.parquet")
+    return str(tables)
+
+
+def test_late_reviews_of_a_topic_in_many_files(spark, data_root, many_files):
+    found, want = (Counter(map(tuple, queries.late_reviews(spark, tables).collect()))
+                   for tables in (many_files, f"{data_root}/{SCALE}"))
+    assert found == want and found
+    assert queries.stream_hourly_review_counts(spark, many_files).agg(F.sum("messages")).first()[0] == len(_messages(data_root))

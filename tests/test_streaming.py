@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from revlens.model import sentiment as model_ops
 from revlens.operators.reviews import current_reviews
-from revlens.plans import queries
+from revlens.plans import queries, steps
 from revlens.sources.keyed import KeyedTable
 from revlens.sources.tables import MESSAGE_SCHEMA
 from revlens.streaming import jobs
@@ -255,3 +255,9 @@ def test_late_reviews_of_a_topic_in_many_files(spark, data_root, many_files):
                    for tables in (many_files, f"{data_root}/{SCALE}"))
     assert found == want and found
     assert queries.stream_hourly_review_counts(spark, many_files).agg(F.sum("messages")).first()[0] == len(_messages(data_root))
+
+
+def test_messages_of_a_topic_in_many_files_are_classified(spark, data_root, many_files):
+    scored = steps.stream_classify(spark, many_files)
+    assert (Counter((r["partition"], r["offset"]) for r in scored.where("sentiment is not null").collect())
+            == Counter((r["partition"], r["offset"]) for r in brute.valid_messages(_messages(data_root))))

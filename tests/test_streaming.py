@@ -261,3 +261,8 @@ def test_messages_of_a_topic_in_many_files_are_classified(spark, data_root, many
     scored = steps.stream_classify(spark, many_files)
     assert (Counter((r["partition"], r["offset"]) for r in scored.where("sentiment is not null").collect())
             == Counter((r["partition"], r["offset"]) for r in brute.valid_messages(_messages(data_root))))
+
+
+def test_stream_source_reads_a_topic_in_many_files(spark, data_root, many_files):
+    assert (Counter((r["partition"], r["offset"]) for r in steps.stream_source(spark, many_files).collect())
+            == Counter((r["partition"], r["offset"]) for r in _messages(data_root)))

@@ -67,3 +67,19 @@ def test_tastes_without_ratings(spark):
     ratings = spark.createDataFrame([], "user_id string, business_id string, stars double")
     businesses = spark.createDataFrame([("b", "Bar", "Rome")], "business_id string, name string, city string")
     assert taste.recommended(taste.learn_tastes(spark, ratings), ratings, businesses).count() == 0
+
+
+def test_recommendations_rank_the_shortlist_of_each_city_anew(spark):
+    tastes = taste.Tastes(
+        3.0, spark.createDataFrame([("u", 0.1, [1.0, 0.0]), ("v", 0.0, None)], "user_id string, user_effect double, user_factors array<float>"),
+        spark.createDataFrame([(f"b{i}", 0.1 * i, [0.3 * (i % 3), 1.0]) for i in range(8)],
+                              "business_id string, business_effect double, business_factors array<float>"))
+    businesses = spark.createDataFrame([(f"b{i}", f"name {i}", " X" if i < 6 else "y") for i in range(8)],
+                                       "business_id string, name string, city string")
+    reviews = spark.createDataFrame([("u", "b5"), ("u", "b0"), ("u", "b7"), ("v", "b1")], "user_id string, business_id string")
+    found = taste.recommended(tastes, reviews, businesses, n=2, shortlist=4)
+    # Businesses that a user knows are left out before a city's list becomes rows.
+    assert "LeftAnti" not in found._jdf.queryExecution().toString()
+    got = {(r["user_id"], r["rank"]): (r["business_id"], r["name"], round(r["expected"], 3)) for r in found.collect()}
+    assert got == {("u", 1): ("b2", "name 2", 3.9), ("u", 2): ("b4", "name 4", 3.8),
+                   ("v", 1): ("b5", "name 5", 3.5), ("v", 2): ("b4", "name 4", 3.4)}

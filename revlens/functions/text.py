@@ -95,7 +95,11 @@ def term_counts(df: DataFrame, key: str = "review_id", text_col: str = "text") -
     Terms stand for themselves, so no vocabulary is fitted and none is left
     out. A document without terms has an empty list.
     """
-    seen = text_terms(df, text_col).select(key, F.explode_outer("terms").alias("term"))
-    return (seen.groupBy(key, "term").agg(F.count("*").alias("count"))
-            .groupBy(key).agg(F.sort_array(F.collect_list(
-                F.when(F.col("term").isNotNull(), F.struct("term", "count")))).alias("features")))
+    seen = text_terms(df, text_col).groupBy(key).agg(F.array_sort(F.flatten(F.collect_list("terms"))).alias("sorted"))
+    # In term order, a term's count is the way from its first place to that of the next term.
+    place = F.sequence(F.lit(0), F.size("sorted") - 1)
+    starts = F.filter(place, lambda i: (i == 0) | (F.get("sorted", i) != F.get("sorted", i - 1)))
+    firsts = seen.withColumn("starts", F.when(F.size("sorted") > 0, starts).otherwise(F.array().cast("array<int>")))
+    return firsts.select(key, F.transform("starts", lambda i, n: F.struct(
+        F.get("sorted", i).alias("term"),
+        (F.coalesce(F.get("starts", n + 1), F.size("sorted")) - i).cast("long").alias("count"))).alias("features"))

@@ -164,3 +164,14 @@ def test_every_term_is_counted(spark, data_root):
     texts = {r["review_id"]: r["text"] for r in docs.collect()}
     got = {r["review_id"]: [tuple(f) for f in r["features"]] for r in term_counts(docs).collect()}
     assert got == {i: sorted(Counter(brute.terms(t)).items()) for i, t in texts.items()}
+
+
+def test_term_counts_are_made_inside_the_rows(spark):
+    """A row for each term would make many times the size of the texts to shuffle."""
+    from revlens.functions.text import term_counts
+
+    docs = spark.createDataFrame([("a", "b b c"), ("a", "b"), ("n", ""), (None, "x x")], "review_id string, text string")
+    counts = term_counts(docs)
+    assert "Generate" not in counts._jdf.queryExecution().toString()
+    assert {r["review_id"]: [tuple(f) for f in r["features"]] for r in counts.collect()} == {
+        "a": [("b", 3), ("b b", 1), ("b c", 1), ("c", 1)], "n": [], None: [("x", 2), ("x x", 1)]}

@@ -49,3 +49,15 @@ def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     only_left = list((left - right).items())[:limit]
     only_right = list((right - left).items())[:limit]
     return f"only in Spark: {only_left}\nonly in DuckDB: {only_right}"
+
+
+def most_join_rows(df):
+    """The most rows that any join made while ``df`` was computed; ``df`` must have been collected."""
+    def most(node):
+        name, metrics = node.getClass().getSimpleName(), node.metrics()
+        found = [metrics.apply("numOutputRows").value()] if "Join" in name and metrics.contains("numOutputRows") else []
+        inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}
+        below = [getattr(node, inner[name])()] if name in inner else []
+        children = node.children()
+        return max([0, *found, *map(most, below + [children.apply(i) for i in range(children.size())])])
+    return most(df._jdf.queryExecution().executedPlan())

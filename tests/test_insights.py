@@ -12,6 +12,7 @@ from revlens.plans import insights, queries
 from revlens.plans.inputs import current_of, stored_current_of
 
 
+from tests.helpers import most_join_rows
 def plain_influence(people, links, damping=0.85):
     """Repeats the equation until nothing changes."""
     lists = {u: [v for a, v in links if a == u] for u in people}
@@ -83,3 +84,29 @@ def test_recommendations_rank_the_shortlist_of_each_city_anew(spark):
     got = {(r["user_id"], r["rank"]): (r["business_id"], r["name"], round(r["expected"], 3)) for r in found.collect()}
     assert got == {("u", 1): ("b2", "name 2", 3.9), ("u", 2): ("b4", "name 4", 3.8),
                    ("v", 1): ("b5", "name 5", 3.5), ("v", 2): ("b4", "name 4", 3.4)}
+
+
+def test_what_a_famous_friend_likes_is_counted_once(spark):
+    # Made up: everybody follows one person who likes every business, and one or two others.
+    size = 100
+    people = [f"u{i:03}" for i in range(size)]
+    users = spark.createDataFrame([(u,) for u in [*people, "star"]], "user_id string")
+    links = [(u, "star") for u in people] + [(people[i], people[(i + k) % size]) for i in range(size) for k in (1, 7)[:1 + i % 2]]
+    shops = [f"b{i:03}" for i in range(size)]
+    likes = [("star", b, 1.0) for b in shops]
+    likes += [(people[i], shops[(i * k) % size], float(k != 3)) for i in range(size) for k in ((1, 2, 3) if i % 50 else (1,))]
+    likes = list({(u, b): (u, b, label) for u, b, label in likes}.values())
+    edges = spark.createDataFrame(links, "user_id string, friend_id string")
+    current = spark.createDataFrame(likes, "user_id string, business_id string, label double")
+    businesses = spark.createDataFrame([(b, b) for b in shops], "business_id string, name string")
+    found = taste.businesses_friends_like(users, edges, current, businesses, famous=size)
+    got = {(r["user_id"], r["rank"]): (r["business_id"], r["friends"]) for r in found.collect()}
+    want = {}
+    for user in people:
+        friends = {v for u, v in links if u == user}
+        counts = Counter(b for u, b, label in likes if u in friends and label == 1)
+        known = {b for u, b, _ in likes if u == user}
+        order = sorted((-n, b) for b, n in counts.items() if b not in known)[:10]
+        want |= {(user, rank): (b, -n) for rank, (n, b) in enumerate(order, 1)}
+    assert {k: v for k, v in got.items() if k[0] != "star"} == want
+    assert most_join_rows(found) < size * size / 2

@@ -65,11 +65,10 @@ def reviews_within_two_hops(requests: DataFrame, edges: DataFrame, current: Data
     """Current reviews of each request's business by people one or two hops away.
 
     Output: request_id, reviewer_id, hops (least number of hops), review_id.
-    The search runs from both ends and meets in the middle: the requester's
-    friends on one side; on the other, every reviewer of a requested business
-    (reachable in one hop through itself) and each of the reviewer's followers
-    (reachable in two). One join on (middle person, business) finds all paths,
-    so nothing grows with the square of a degree.
+    A path leads from the requester over a friend to a reviewer. Each friend listing a reviewer is
+    an edge on which the businesses asked about by way of the friend meet those the reviewer wrote
+    about. The shorter of the two lists is followed and looked up in the other, so neither people
+    with very many reviews and followers nor those with very many requests multiply.
     """
     req = (requests.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
            .select("request_id", "user_id", "business_id"))
@@ -80,11 +79,16 @@ def reviews_within_two_hops(requests: DataFrame, edges: DataFrame, current: Data
                .select(F.col("user_id").alias("reviewer_id"), "business_id", "review_id"))
     itself = reviews.select(F.col("reviewer_id").alias("via"), "business_id", "reviewer_id",
                             "review_id", F.lit(1).alias("hops"))
-    # Only people who are some requester's friend can be in the middle.
-    middle = edges.join(first.select(F.col("via").alias("user_id")).distinct(), "user_id", "left_semi")
-    followers = (middle.join(reviews, middle.friend_id == reviews.reviewer_id)
-                 .select(F.col("user_id").alias("via"), "business_id", "reviewer_id", "review_id",
-                         F.lit(2).alias("hops")))
+    asked = first.select("via", "business_id").distinct()
+    middle = (edges.select(F.col("user_id").alias("via"), F.col("friend_id").alias("reviewer_id"))
+              .join(asked.groupBy("via").agg(F.count("*").alias("asked")), "via")
+              .join(reviews.groupBy("reviewer_id").agg(F.count("*").alias("written")), "reviewer_id"))
+    by_request = (middle.where("asked <= written").join(asked, "via")
+                  .join(reviews, ["reviewer_id", "business_id"]))
+    by_review = middle.where("asked > written").join(reviews, "reviewer_id")
+    followers = (by_request.select("via", "business_id", "reviewer_id", "review_id")
+                 .unionByName(by_review.select("via", "business_id", "reviewer_id", "review_id"))
+                 .withColumn("hops", F.lit(2)))
     return (first.join(itself.unionByName(followers), ["via", "business_id"])
             .where(F.col("reviewer_id") != F.col("user_id"))
             .groupBy("request_id", "reviewer_id", "review_id")

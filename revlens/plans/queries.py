@@ -297,7 +297,7 @@ def friend_of_friend_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each page request, current reviews of the business by people within two friend hops."""
     return graph.reviews_within_two_hops(input_table(spark, tables_dir, "view_requests"),
                                          stored_edges_of(spark, tables_dir),
-                                         stored_current_of(spark, tables_dir))
+                                         stored_current_of(spark, tables_dir, "user_id", "business_id", "review_id"))
 
 
 def friend_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from revlens.operators import discovery, graph, scorecard
 from revlens.plans import queries
 from tests import brute
+from tests.helpers import most_join_rows
 
 
 def _scored(spark, rows):
@@ -118,3 +119,15 @@ def test_business_view_of_unknown_business_and_friendless_user(spark):
     got = {r["request_id"]: r["friend_reviews"]
            for r in discovery.business_view(requests, card, graph.friend_edges(users), current).collect()}
     assert got == {1: ["tasty"], 2: []}
+
+
+def test_reviews_of_a_person_with_many_followers_are_not_paired_with_each(spark):
+    # Made up: each requester has one friend, who follows a person with a review of every business.
+    size = 200
+    requests = spark.createDataFrame([(i, f"u{i}", f"b{i}") for i in range(size)], "request_id long, user_id string, business_id string")
+    edges = spark.createDataFrame([(f"u{i}", f"v{i}") for i in range(size)] + [(f"v{i}", "w") for i in range(size)],
+                                  "user_id string, friend_id string")
+    current = spark.createDataFrame([("w", f"b{i}", f"r{i}") for i in range(size)], "user_id string, business_id string, review_id string")
+    found = graph.reviews_within_two_hops(requests, edges, current)
+    assert {tuple(r) for r in found.collect()} == {(i, "w", 2, f"r{i}") for i in range(size)}
+    assert most_join_rows(found) <= 2 * size

@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.session import new_run_dir, shared_dir
+from revlens.operators.taste import numbered
+from revlens.session import new_run_dir
 from revlens.sources.keyed import replace_table
 
 
@@ -23,41 +24,42 @@ def influence(spark: SparkSession, vertices: DataFrame, edges: DataFrame, dampin
               precision: float = 5e-7) -> DataFrame:
     """``vertices`` with their ``influence``, which is right to a relative error of ``precision``.
 
-    If in two hops no amount shrinks by less than one factor or by more than another, the same holds
-    for all later hops, so the rest of the series lies between two geometric ones. The sum ends
-    with their mean as soon as they are close enough; everybody has at least the unit of the start.
-    Two hops are compared because amounts between two groups of people may swing back and forth.
+    After each two hops the rest of the series is guessed as geometric, at the rate at which the total
+    shrank. Put into the equation, the guess misses each person's own unit by some amount; no
+    influence is wrong by a greater share than the largest miss, since what is missed spreads as
+    the units do. Two hops are compared because amounts between two groups of people may swing
+    back and forth.
     """
-    shared_dir(spark)
-    lists = edges.groupBy("user_id").agg((F.lit(damping) / F.count("*")).alias("share"))
+    people = numbered(spark, vertices)
+    friends = edges.groupBy("user_id").agg((F.lit(damping) / F.count("*")).alias("share"))
+    listing = people.select("user_id", "number").join(friends, "user_id")
+    listed = people.select(F.col("user_id").alias("friend_id"), F.col("number").alias("friend"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    links = replace_table(edges.join(lists, "user_id"), new_run_dir(spark, "weighted_links"))
-    links = links.repartition(parts, "user_id").persist()
+    links = replace_table(edges.join(listing, "user_id").join(listed, "friend_id").select("number", "friend", "share"),
+                          new_run_dir(spark, "weighted_links"))
+    links = links.repartition(parts, "number").persist()
 
     def passed_on(amounts: DataFrame) -> DataFrame:
-        return (links.join(amounts, "user_id").groupBy(F.col("friend_id").alias("user_id"))
+        return (links.join(amounts, "number").groupBy(F.col("friend").alias("number"))
                 .agg(F.sum(F.col("amount") * F.col("share")).alias("amount")).checkpoint())
 
-    start = vertices.select("user_id", F.lit(1.0).alias("amount"))
-    amounts = [start]
-    kept, sent = F.coalesce("second", F.lit(0.0)) / F.col("amount"), F.col("first") + F.coalesce("second", F.lit(0.0))
-    rest = 0.0
-    while not rest:
+    start = people.select("number", F.lit(1.0).alias("amount"))
+    sent = start.count()
+    amounts, missed = [start], 1.0
+    while missed > precision:
         first = passed_on(start)
         second = passed_on(first)
-        hops = (start.join(first.withColumnRenamed("amount", "first"), "user_id", "left")
-                .join(second.withColumnRenamed("amount", "second"), "user_id", "left")
-                .agg(F.min(kept).alias("least"), F.max(kept).alias("most"), F.max(sent).alias("largest")).first())
-        largest = hops["largest"] or 0.0
-        if largest <= precision:
-            rest = 1.0
-        elif hops["most"] < 1:
-            low, high = 1 / (1 - hops["least"]), 1 / (1 - hops["most"])
-            rest = (low + high) / 2 if largest * (high - low) / 2 <= precision else 0.0
-        amounts += [part.withColumn("amount", F.col("amount") * (rest or 1.0)) for part in (first, second)]
-        start = second
+        arrived = second.agg(F.sum("amount")).first()[0] or 0.0
+        rest = 1 / (1 - arrived / sent) if sent else 1.0
+        miss = F.abs(F.col("amount") * (1 - rest) + F.coalesce("second", F.lit(0.0)) * rest)
+        missed = (start.join(second.withColumnRenamed("amount", "second"), "number", "left")
+                  .agg(F.max(miss)).first()[0] or 0.0)
+        amounts += [first, second]
+        start, sent = second, arrived
+    # The last two hops before the guess stand for all that follow them.
+    amounts = amounts[:-3] + [part.withColumn("amount", F.col("amount") * rest) for part in amounts[-3:-1]]
     links.unpersist()
-    sums = replace_table(reduce(DataFrame.unionByName, amounts).groupBy("user_id").agg(F.sum("amount").alias("amount")),
+    sums = replace_table(reduce(DataFrame.unionByName, amounts).groupBy("number").agg(F.sum("amount").alias("amount")),
                          new_run_dir(spark, "influence"))
     total = sums.agg(F.sum("amount")).first()[0] or 1.0
-    return vertices.join(sums, "user_id").withColumn("influence", F.col("amount") / total).drop("amount")
+    return people.join(sums, "number").withColumn("influence", F.col("amount") / total).drop("number", "amount")

@@ -38,6 +38,17 @@ def test_influence_in_small_graphs(spark, links):
 
 def test_influential_people(spark, data_root):
     tables = f"{data_root}/odd"
+def test_people_whom_nobody_lists_need_no_more_hops(spark, monkeypatch):
+    people = spark.createDataFrame([(p, None) for p in "abcdef"], "user_id string, name string")
+    links = [(u, v) for u in "abcde" for v in "abcde" if u != v] + [("f", "a")]
+    kind, hops = type(people), []
+    plain = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: hops.append(df) or plain(df))
+    got = influence(spark, people, spark.createDataFrame(links, "user_id string, friend_id string")).collect()
+    assert {r["user_id"]: r["influence"] for r in got} == pytest.approx(plain_influence("abcdef", links), rel=1e-6)
+    assert len(hops) < 30
+
+
     people = {r["user_id"]: r["name"] for r in queries.friend_graph_vertices(spark, tables).collect()}
     links = [tuple(r) for r in queries.build_friend_graph(spark, tables).collect()]
     got = insights.influential_people(spark, tables).collect()

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Model, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,7 +96,18 @@ def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
     return fit_counted(pipeline, train)[0]
 
 
-def predict(model: PipelineModel, df: DataFrame) -> DataFrame:
+def text_features(df: DataFrame, num_features: int = MODEL_BUCKETS) -> DataFrame:
+    """``df`` with the ``features`` that the pipelines compute from its texts."""
+    return PipelineModel(stages=term_stages() + [hashing_stage(num_features)]).transform(df)
+
+
+def fit_classifier(pipeline: Pipeline, train: DataFrame) -> Model:
+    """Fit only the last stage of a pipeline, on rows that have their ``features`` already."""
+    require_both_labels(train)
+    return pipeline.getStages()[-1].fit(train)
+
+
+def predict(model: Model, df: DataFrame) -> DataFrame:
     """Add ``sentiment`` (the prediction) and ``probability`` of the positive class."""
     scored = model.transform(df)
     return (scored.withColumn("sentiment", F.col("prediction"))

@@ -483,18 +483,20 @@ def sentiment_confusion_matrix(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def logistic_regression_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Test accuracy of naive Bayes and logistic regression on the same split."""
-    current = stored_current_of(spark, tables_dir)
-    rows = model_ops.training_rows(current)
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    lr = model_ops.fit(model_ops.logistic_regression_pipeline(), train)
-    nb_eval = model_ops.evaluation_frame(_test_predictions(current)) \
-        .select(F.lit("naive_bayes").alias("model"), "test_rows", "accuracy")
-    lr_eval = model_ops.evaluation_frame(model_ops.predict(lr, test)) \
-        .select(F.lit("logistic_regression").alias("model"), "test_rows", "accuracy")
-    out = nb_eval.unionByName(lr_eval)
-    return spark.createDataFrame(out.collect(), out.schema)
+    """Test accuracy of naive Bayes and logistic regression on the same split.
+
+    Texts are turned into features once, for the training and the test of both.
+    """
+    rows = model_ops.training_rows(current_of(spark, tables_dir))
+    features = replace_table(model_ops.text_features(rows).select("label", "split", "features"),
+                             new_run_dir(spark, "text_features"))
+    results = []
+    for name, pipeline in (("naive_bayes", model_ops.naive_bayes_pipeline()),
+                           ("logistic_regression", model_ops.logistic_regression_pipeline())):
+        model = model_ops.fit_classifier(pipeline, features.where("split = 'train'"))
+        tested = model_ops.evaluation_frame(model_ops.predict(model, features.where("split = 'test'"))).first()
+        results.append((name, tested["test_rows"], tested["accuracy"]))
+    return spark.createDataFrame(results, "model string, test_rows long, accuracy double")
 
 
 def stars_sentiment_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:

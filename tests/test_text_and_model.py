@@ -175,3 +175,11 @@ def test_term_counts_are_made_inside_the_rows(spark):
     assert "Generate" not in counts._jdf.queryExecution().toString()
     assert {r["review_id"]: [tuple(f) for f in r["features"]] for r in counts.collect()} == {
         "a": [("b", 3), ("b b", 1), ("b c", 1), ("c", 1)], "n": [], None: [("x", 2), ("x x", 1)]}
+
+
+def test_classifier_on_ready_features_is_that_of_the_pipeline(spark):
+    # Made-up reviews.
+    rows = spark.createDataFrame([("good food", 1.0), ("bad food", 0.0), ("good", 1.0)], "text string, label double")
+    pipeline = model_ops.naive_bayes_pipeline(16)
+    ready = model_ops.fit_classifier(pipeline, model_ops.text_features(rows, 16).select("label", "features"))
+    assert ready.theta == model_ops.fit(pipeline, rows).stages[-1].theta

@@ -70,6 +70,15 @@ def text_terms(df: DataFrame, text_col: str = "text", **options) -> DataFrame:
     return model.transform(df).drop("normalized", "tokens")
 
 
+def each_term(df: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` and ``term``, one row for each term of each text.
+
+    A plain explode would first test that a text has terms, which splits the text once more.
+    """
+    terms = text_terms(df).select(*columns, F.explode_outer("terms").alias("term"))
+    return terms.where(F.col("term").isNotNull())
+
+
 def featurize(df: DataFrame, num_features: int = PARITY_BUCKETS, text_col: str = "text",
               **options) -> DataFrame:
     """``df`` with terms and a hashed term-count ``features`` vector."""

@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from revlens.functions.text import featurize, text_terms
+from revlens.functions.text import each_term, featurize, text_terms
 from revlens.model import sentiment as model_ops
 from revlens.operators.reviews import current_reviews
 from revlens.plans import queries
@@ -177,6 +177,13 @@ def test_term_counts_are_made_inside_the_rows(spark):
         "a": [("b", 3), ("b b", 1), ("b c", 1), ("c", 1)], "n": [], None: [("x", 2), ("x x", 1)]}
 
 
+def test_texts_are_split_once_for_their_terms(spark):
+    texts = spark.createDataFrame([(1, "good food"), (2, ""), (3, None)], "id int, text string")
+    terms = each_term(texts, "id")
+    assert sorted(map(tuple, terms.collect())) == [(1, "food"), (1, "good"), (1, "good food")]
+    assert "size(" not in terms._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_classifier_on_ready_features_is_that_of_the_pipeline(spark):
     # Made-up reviews.
     rows = spark.createDataFrame([("good food", 1.0), ("bad food", 0.0), ("good", 1.0)], "text string, label double")

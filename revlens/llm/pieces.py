@@ -7,9 +7,10 @@ vocabulary all pieces may follow each other. For a BPE vocabulary two pieces
 may be neighbours only if merging would leave them apart; one way to reach a
 position remains then, and it is the one that BPE merging takes.
 
-Texts are cut at spaces and marks, across which no piece reaches, and words
-seen before are looked up. Texts and ids travel as Arrow arrays, so no list of Python
-integers is built for a text.
+Texts are cut at spaces and marks, across which no piece reaches. Each different
+word of a batch is looked up once, and for a BPE vocabulary the new ones are read
+side by side, a character of all of them at a time. Texts and ids travel as Arrow
+arrays, so no list of Python integers is built for a text.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import os
 import re
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain, groupby
+from itertools import chain, groupby, islice, pairwise
 
 import ahocorasick
 import numpy as np
@@ -33,7 +34,10 @@ from pyspark.sql import functions as F
 SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 100
 REMEMBERED_PAIRS = 1 << 18
+PAIR_SLOTS = 2_097_143
+BYTES_AT_ONCE = 1 << 22
 START = -1
+BLANK, LINE_FEED, MARK, OTHER = range(4)
 
 
 @dataclass(frozen=True)
@@ -92,6 +96,8 @@ class Merges:
                 else:
                     self.reachable[i] = False
         self.apart = lru_cache(REMEMBERED_PAIRS)(self._apart)
+        # The last pair met for each slot, doubled, and one more if the two stay apart.
+        self._met = np.full(PAIR_SLOTS, -1, np.int64)
 
     def _last_two(self, text: str, at: dict[str, int]) -> list[str] | None:
         """The parts whose merge gives ``text``, if merging its characters ends there."""
@@ -119,6 +125,19 @@ class Merges:
                 limit, right = born_right + 1, self.left[right]
         return False
 
+    def all_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """``apart`` for many neighbours."""
+        pairs = left * len(self.time) + right
+        slots = pairs % PAIR_SLOTS
+        met = self._met[slots]
+        new = np.flatnonzero(met >> 1 != pairs)
+        if len(new):
+            distinct, places = np.unique(pairs[new], return_inverse=True)
+            answers = [self._apart(*divmod(pair, len(self.time))) for pair in distinct.tolist()]
+            met[new] = (2 * distinct + answers)[places]
+            self._met[slots[new]] = met[new]
+        return met & 1 == 1
+
 
 class Codec(dict):
     """Encodes and decodes texts with one vocabulary.
@@ -144,29 +163,45 @@ class Codec(dict):
         texts += alone
         ids += map(self._bytes, alone)
         scores += [min(scores, default=0.0) - 10] * len(alone)
-        self._ids, self._sizes = ids, [len(t) for t in texts]
+        self._ids, self._sizes, self._scores = ids, [len(t) for t in texts], scores
+        self._id_array, self._size_array = pa.array(ids, pa.large_binary()), np.array(self._sizes, np.int64)
         self._known = frozenset(chain.from_iterable(texts))
         self._merges = Merges(texts, scores) if vocabulary.merges else None
         self._single = {t: piece for piece, t in enumerate(texts) if len(t) == 1}
         self._automaton = ahocorasick.Automaton()
-        for piece, (text, score) in enumerate(zip(texts, scores, strict=True)):
+        for piece, text in enumerate(texts):
             if not self._merges or (len(text) > 1 and self._merges.reachable[piece]):
-                self._automaton.add_word(text, (piece, len(text), score))
+                self._automaton.add_word(text, piece)
         self._automaton.make_automaton()
-        self._split = _word_pattern(texts).findall
-        self._mark = self._bytes(SPACE)
+        pattern, self._kinds = _word_ends(texts)
+        self._split = pattern.findall
         self._older: dict[str, bytes] = {}
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._older.get(word) or self._encode_word(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                # Words met since the last time are kept once more.
-                self._older = dict(self)
-                self.clear()
-            self[word] = ids
+    def __missing__(self, chunk: str) -> bytes:
+        ids = self._older.get(chunk)
+        if ids is None:
+            words = self._split(chunk)
+            if len(words) > 1:
+                return b"".join(map(self.__getitem__, words))
+            ids = self._encode_word(chunk)
+        if len(chunk) <= LONGEST_REMEMBERED:
+            self._remember({chunk: ids})
         return ids
 
+    def _remember(self, found: dict[str, bytes]) -> None:
+        if len(self) + len(found) > REMEMBERED_WORDS:
+            # Words met since the last time are kept once more.
+            self._older = dict(self)
+            self.clear()
+        self.update(found)
+
+    def _learn(self, chunks: list[str]) -> None:
+        """Remember the ids of new chunks, found for all of them together."""
+        new = list(islice((c for c in chunks if c not in self and c not in self._older
+                           and len(c) <= LONGEST_REMEMBERED and self._known.issuperset(c)), REMEMBERED_WORDS))
+        if new:
+            self._remember(dict(zip(new, self._merged_paths(new), strict=True)))
+
     def _encode_word(self, word: str) -> bytes:
         if self._known.issuperset(word):
             return self._best_path(word)
@@ -184,14 +219,14 @@ class Codec(dict):
             # One piece ends a position, the one that merging leaves there: if no longer one
             # does, it is the character itself.
             apart, settled = self._merges.apart, -1
-            for end, (piece, size, _) in matches:
-                if end != settled and ((left := last[end - size]) == START or apart(left, piece)):
+            for end, piece in matches:
+                if end != settled and ((left := last[end - self._sizes[piece]]) == START or apart(left, piece)):
                     last[end], settled = piece, end
         else:
             best = [-math.inf] * len(run) + [0.0]
-            for end, (piece, size, score) in matches:
-                if best[end - size] + score > best[end]:
-                    last[end], best[end] = piece, best[end - size] + score
+            for end, piece in matches:
+                if (score := best[end - self._sizes[piece]] + self._scores[piece]) > best[end]:
+                    last[end], best[end] = piece, score
         path, end = [], len(run) - 1
         while end >= 0:
             path.append(self._ids[last[end]])
@@ -199,11 +234,35 @@ class Codec(dict):
         path.reverse()
         return b"".join(path)
 
-    def _packed_ids(self, text: str) -> bytes:
-        if not text:
-            return b""
-        return self._mark.join([b"".join(map(self.__getitem__, self._split(part)))
-                                for part in (" " + text).split(SPACE)])
+    def _merged_paths(self, words: list[str]) -> list[bytes]:
+        """What ``_best_path`` gives for each word if pieces merge; each step takes the next
+        character of all words."""
+        text, sizes = "".join(words), np.fromiter(map(len, words), np.int64, len(words))
+        ends = np.cumsum(sizes)
+        first = np.repeat(ends - sizes, sizes)
+        last = np.fromiter(map(self._single.__getitem__, text), np.int64, len(text))
+        at, piece = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2).T
+        before = at - self._size_array[piece]
+        place = at - first[at]
+        # Matches that reach into the word before are none.
+        order = np.argsort(place, kind="stable")
+        order = order[(before >= first[at] - 1)[order]]
+        at, piece, before = at[order], piece[order], before[order]
+        for a, b in pairwise(np.searchsorted(place[order], range(sizes.max() + 1)).tolist()):
+            left = before[a:b]
+            stays = left < first[at[a:b]]
+            inner = np.flatnonzero(~stays)
+            stays[inner] = self._merges.all_apart(last[left[inner]], piece[a:b][inner])
+            last[at[a:b][stays]] = piece[a:b][stays]
+        taken, here = np.zeros(len(text), bool), ends - 1
+        while len(here):
+            taken[here] = True
+            left = here - self._size_array[last[here]]
+            here = left[left >= first[here]]
+        ids = self._id_array.take(pa.array(last[taken]))
+        bounds = np.cumsum(pc.binary_length(ids).to_numpy())[np.cumsum(taken)[ends - 1] - 1]
+        packed = ids.buffers()[2].to_pybytes()
+        return [packed[a:b] for a, b in pairwise([0, *bounds.tolist()])]
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; the same as the SentencePiece library gives.
@@ -211,15 +270,40 @@ class Codec(dict):
         One exception keeps decoding exact: the mark that stands for a space
         inside pieces is written as bytes where the text itself holds it.
         """
-        return np.frombuffer(self._packed_ids(text), np.int32).tolist()
+        return self.encode_all(pa.array([text], pa.string()))[0].as_py()
 
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text of an Arrow array; null for null."""
-        packed = [None if t is None else self._packed_ids(t) for t in texts.to_pylist()]
-        ends = np.cumsum([0] + [len(p or b"") // 4 for p in packed], dtype=np.int32)
+        rows = max(1, len(texts) * BYTES_AT_ONCE // max(1, texts.nbytes))
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())),
+                                 *(self._encode_some(texts[n:n + rows]) for n in range(0, len(texts), rows))])
+
+    def _encode_some(self, texts: pa.Array) -> pa.Array:
+        chunks, ends = self._chunks(texts)
+        chunks = chunks.dictionary_encode()
+        distinct = chunks.dictionary.to_pylist()
+        if self._merges:
+            self._learn(distinct)
+        ids = pa.array(map(self.__getitem__, distinct), pa.large_binary()).take(chunks.indices)
+        sizes = pc.binary_length(ids).to_numpy() // 4
         return pa.ListArray.from_arrays(
-            pa.array(ends), pa.array(np.frombuffer(b"".join(p or b"" for p in packed), np.int32)),
-            mask=pa.array([p is None for p in packed], pa.bool_()))
+            pa.array(np.concatenate([[0], np.cumsum(sizes)])[ends], pa.int32()),
+            pa.array(np.frombuffer(ids.buffers()[2] or b"", np.int32)), mask=texts.is_null())
+
+    def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """The texts, each behind a space, in chunks that no piece reaches across; and how many
+        chunks end before each text and after the last one. Empty and null texts have none."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        texts = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(texts, 0, 0, " "))
+        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy())])
+        data = texts.buffers()[2]
+        kinds = self._kinds[np.frombuffer(data or b"", np.uint8)[:bounds[-1]]]
+        begins = kinds == LINE_FEED
+        begins[1:] |= (kinds[1:] != kinds[:-1]) & (kinds[:-1] != BLANK)
+        begins[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+        starts = np.append(np.flatnonzero(begins), bounds[-1])
+        chunks = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), data)
+        return chunks, np.searchsorted(starts, bounds)
 
     def decode(self, ids: list[int]) -> str:
         return self.decode_all(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
@@ -241,16 +325,20 @@ class Codec(dict):
         return _packed([self.vocabulary.bytes_at[b] for b in text.encode()])
 
 
-def _word_pattern(texts: list[str]) -> re.Pattern:
+def _word_ends(texts: list[str]) -> tuple[re.Pattern, np.ndarray]:
     """Finds the parts of a text, spaces before them included, across whose ends no piece reaches.
 
     A mark ends a word if no piece holds it beside a letter, and a line feed if no piece holds one.
+    The array has the kind of each byte, by which most of these ends are seen without the pattern.
     """
     joined = {c for t in texts for pair in zip(t, t[1:], strict=False) if any(map(str.isalpha, pair)) for c in pair}
     marks = {c for c in chain.from_iterable(texts) if not c.isalpha() and c not in " \n"} - joined
     ends = " " if any("\n" in t for t in texts) else " \n"
     some = re.escape("".join(sorted(marks)))
-    return re.compile(f" *[^{ends}{some}]+" + (f"| *[{some}]+" if some else "") + "| +|\n")
+    kinds = np.full(256, OTHER, np.uint8)
+    kinds[[ord(c) for c in marks if c.isascii()]] = MARK
+    kinds[[ord(c) for c in ends]] = [BLANK, LINE_FEED][:len(ends)]
+    return re.compile(f" *[^{ends}{some}]+" + (f"| *[{some}]+" if some else "") + "| +|\n"), kinds
 
 
 def _packed(ids: list[int]) -> bytes:

@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -110,6 +111,19 @@ def test_pieces_equal_the_library(codec, library):
     assert [codec.encode(t) for t in texts] == library.encode(texts)
 
 
+def test_many_texts_at_once_equal_the_library_and_repeated_words_are_read_once(library):
+    codec, read = pieces.Codec(pieces.read_vocabulary()), []
+    split = codec._split
+    codec._split = lambda part: read.append(part) or split(part)
+    random.seed(4)
+    parts = ["un", "der", "ing", "ß", "é", "«", "-", "3", "tion", "漢", "🙂", ",", "\n", "  "]
+    words = ["".join(random.choices(parts, k=random.randint(1, 9))) for _ in range(500)]
+    texts = ["", *(" ".join(random.choices(words, k=2_000)) for _ in range(100))]
+    found = codec.encode_all(pa.array([None, *texts])).to_pylist()
+    assert found == [None, *library.encode(texts)]
+    assert sum(map(len, read)) < sum(map(len, texts)) / 20
+
+
 def test_best_scores_win_without_merges():
     words = {"a": 0, "b": 1, "ab": 2, "abab": 3, " ": 4}
     scores = [-1.0, -1.0, -1.5, -9.0, -1.0]

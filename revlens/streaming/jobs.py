@@ -6,6 +6,9 @@ file sink, which is exactly-once by its own log). A replayed micro-batch
 overwrites its own batch partition, so a restart after a failure never counts
 anything twice. Final answers are resolved from the stored tables, never kept
 as running sums in the stream.
+
+A job that writes valid and rejected messages reads its micro-batch twice. Decoded
+messages take about ten times the room of their files, so they are not cached.
 """
 
 from __future__ import annotations
@@ -96,16 +99,13 @@ def start_scoring(stream: DataFrame, model: PipelineModel, table_path: str, reje
     rejected = KeyedTable(spark, rejects_path, ["partition", "offset"], ["partition"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
-        try:
-            rejected.upsert(rejects(decoded), batch_id)
-            valid = valid_reviews(decoded).withColumnRenamed("review", "text")
-            scored = predict(model, valid).withColumnRenamed("text", "review")
-            if model_version:
-                scored = scored.withColumn("model_version", F.lit(model_version))
-            table.upsert(scored.select(*columns), batch_id)
-        finally:
-            decoded.unpersist()
+        decoded = decode(batch)
+        rejected.upsert(rejects(decoded), batch_id)
+        valid = valid_reviews(decoded).withColumnRenamed("review", "text")
+        scored = predict(model, valid).withColumnRenamed("text", "review")
+        if model_version:
+            scored = scored.withColumn("model_version", F.lit(model_version))
+        table.upsert(scored.select(*columns), batch_id)
 
     return start_batches(stream, handle, checkpoint, available_now)
 
@@ -118,14 +118,11 @@ def start_arrivals(stream: DataFrame, model: PipelineModel, table: KeyedTable, r
     carries it with its place in the topic.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
-        try:
-            rejected.upsert(rejects(decoded).withColumn("origin", F.lit(origin)), f"{origin}-{batch_id}")
-            scored = predict(model, valid_reviews(decoded).withColumnRenamed("review", "text"))
-            table.upsert(scored.withColumnRenamed("text", "review").withColumn("origin", F.lit(origin))
-                         .select(*SCORED_COLUMNS, "origin", *ARRIVAL), f"{origin}-{batch_id}")
-        finally:
-            decoded.unpersist()
+        decoded = decode(batch)
+        rejected.upsert(rejects(decoded).withColumn("origin", F.lit(origin)), f"{origin}-{batch_id}")
+        scored = predict(model, valid_reviews(decoded).withColumnRenamed("review", "text"))
+        table.upsert(scored.withColumnRenamed("text", "review").withColumn("origin", F.lit(origin))
+                     .select(*SCORED_COLUMNS, "origin", *ARRIVAL), f"{origin}-{batch_id}")
 
     return start_batches(stream, handle, checkpoint)
 
@@ -153,12 +150,9 @@ def start_routing(stream: DataFrame, log_path: str, rejects_path: str, checkpoin
     rejected = KeyedTable(spark, rejects_path, ["partition", "offset"], ["partition"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch).persist()
-        try:
-            rejected.upsert(rejects(decoded), batch_id)
-            log.upsert(valid_reviews(decoded), batch_id)
-        finally:
-            decoded.unpersist()
+        decoded = decode(batch)
+        rejected.upsert(rejects(decoded), batch_id)
+        log.upsert(valid_reviews(decoded), batch_id)
 
     return start_batches(stream, handle, checkpoint, available_now)
 

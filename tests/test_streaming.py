@@ -266,3 +266,26 @@ def test_messages_of_a_topic_in_many_files_are_classified(spark, data_root, many
 def test_stream_source_reads_a_topic_in_many_files(spark, data_root, many_files):
     assert (Counter((r["partition"], r["offset"]) for r in steps.stream_source(spark, many_files).collect())
             == Counter((r["partition"], r["offset"]) for r in _messages(data_root)))
+
+
+@pytest.mark.parametrize("job", ["scoring", "arrivals", "routing"])
+def test_no_task_holds_decoded_messages_in_a_cache(spark, tmp_path, monkeypatch, job):
+    # Made-up messages for the test: a review and a broken object.
+    payloads = [b'{"review_id":"r1","user_id":"u1","business_id":"b1","text":"fine"}', b"{bad"]
+    spark.createDataFrame([(i, 0, dt.datetime(2023, 1, 1), "reviews", None, p, 0) for i, p in enumerate(payloads)],
+                          MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/topic")
+    cached = []
+    monkeypatch.setattr(jobs, "rejects", lambda decoded: cached.append(decoded.is_cached) or rejects(decoded))
+    monkeypatch.setattr(jobs, "predict", lambda model, rows: rows.withColumn("sentiment", F.lit(1.0)))
+    stream, ends = jobs.file_message_stream(spark, f"{tmp_path}/topic"), f"{tmp_path}/checkpoint"
+    valid, bad = (KeyedTable(spark, f"{tmp_path}/{name}", ["review_id"], ["date"]) for name in ("valid", "bad"))
+    if job == "arrivals":
+        query = jobs.start_arrivals(stream, None, valid, bad, ends, 0)
+    elif job == "scoring":
+        query = jobs.start_scoring(stream, None, valid.path, bad.path, ends)
+    else:
+        query = jobs.start_routing(stream, valid.path, bad.path, ends)
+    jobs.run_until_caught_up(query)
+    assert [r["review_id"] for r in valid.history().collect()] == ["r1"]
+    assert [r["reason"] for r in bad.history().collect()] == ["malformed"]
+    assert cached and not any(cached)

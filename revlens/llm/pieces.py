@@ -35,7 +35,7 @@ SPACE = "\N{LOWER ONE EIGHTH BLOCK}"
 REMEMBERED_WORDS, LONGEST_REMEMBERED = 300_000, 100
 REMEMBERED_PAIRS = 1 << 18
 PAIR_SLOTS = 2_097_143
-BYTES_AT_ONCE = 1 << 22
+BYTES_AT_ONCE = 1 << 21
 START = -1
 BLANK, LINE_FEED, MARK, OTHER = range(4)
 
@@ -275,10 +275,21 @@ class Codec(dict):
     def encode_all(self, texts: pa.Array) -> pa.Array:
         """Token ids of each text of an Arrow array; null for null."""
         rows = max(1, len(texts) * BYTES_AT_ONCE // max(1, texts.nbytes))
-        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())),
-                                 *(self._encode_some(texts[n:n + rows]) for n in range(0, len(texts), rows))])
-
-    def _encode_some(self, texts: pa.Array) -> pa.Array:
+        # A text has at most one id for each byte and one for the space before it. The array is
+        # written from the front, and the system gives memory only to what is written.
+        ids = np.empty(texts.nbytes + len(texts), np.int32)
+        ends = np.zeros(len(texts) + 1, np.int64)
+        for n in range(0, len(texts), rows):
+            found, bounds = self._encode_some(texts[n:n + rows])
+            ids[ends[n]:ends[n] + len(found)] = found
+            ends[n:n + len(bounds)] = ends[n] + bounds
+            del found
+            # Else each worker keeps what Arrow needed on the way.
+            pa.default_memory_pool().release_unused()
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids[:ends[-1]]), mask=texts.is_null())
+
+    def _encode_some(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and how many of them stand before each text and after the last one."""
         chunks, ends = self._chunks(texts)
         chunks = chunks.dictionary_encode()
         distinct = chunks.dictionary.to_pylist()
@@ -286,9 +297,7 @@ class Codec(dict):
             self._learn(distinct)
         ids = pa.array(map(self.__getitem__, distinct), pa.large_binary()).take(chunks.indices)
         sizes = pc.binary_length(ids).to_numpy() // 4
-        return pa.ListArray.from_arrays(
-            pa.array(np.concatenate([[0], np.cumsum(sizes)])[ends], pa.int32()),
-            pa.array(np.frombuffer(ids.buffers()[2] or b"", np.int32)), mask=texts.is_null())
+        return np.frombuffer(ids.buffers()[2] or b"", np.int32), np.concatenate([[0], np.cumsum(sizes)])[ends]
 
     def _chunks(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """The texts, each behind a space, in chunks that no piece reaches across; and how many

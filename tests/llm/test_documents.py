@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import multiprocessing
 import os
 import random
 
@@ -124,6 +125,20 @@ def test_many_texts_at_once_equal_the_library_and_repeated_words_are_read_once(l
     assert sum(map(len, read)) < sum(map(len, texts)) / 20
 
 
+def memory_of_a_long_batch():
+    """The bytes of the texts, of their ids, and the most that Arrow held at once."""
+    texts = pa.array(["the cat and the dog " * 5_000] * 240)
+    found = pieces.Codec(pieces.read_vocabulary()).encode_all(texts)
+    return texts.nbytes, found.nbytes, pa.default_memory_pool().max_memory()
+
+
+def test_a_long_batch_needs_little_memory_besides_its_texts_and_ids():
+    # A process of its own, as the highest use so far is counted from its start.
+    with multiprocessing.get_context("spawn").Pool(1) as own:
+        texts, ids, most = own.apply(memory_of_a_long_batch)
+    assert most < texts + ids
+
+
 def test_best_scores_win_without_merges():
     words = {"a": 0, "b": 1, "ab": 2, "abab": 3, " ": 4}
     scores = [-1.0, -1.0, -1.5, -9.0, -1.0]

Telling terms: count terms straight into categories (telling_terms_by_category)

Symptom: Tasks that count terms run out of memory and write to disk. With a heap of 1.5 GB for six tasks, 360,000 reviews spilled 269 MB to disk (1924 MB in memory).
Evidence: Counts per business and term were 12 million rows after the first step, held in hash tables of up to 152 MB a task, and were then counted again for each category.
Fix: Each text brings the categories of its business, so terms are counted once, by category. Texts of businesses without a category are no longer split into terms.
Effect: at 1 GB of input CPU 1280 -> 968 s, shuffle 5.45 -> 1.01 GB, spill 2.85 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 64 -> 60 s, peak JVM execution memory of a task 1062 -> 302 MB; at 6 GB of input CPU 8325 -> 4365 s, shuffle 37.24 -> 6.38 GB, spill 20.41 -> 0.00 GB, read 2.52 -> 2.52 GB, longest task 66 -> 44 s, peak JVM execution memory of a task 1619 -> 461 MB; with hot keys, at 1 GB of input CPU 1402 -> 827 s, shuffle 4.83 -> 0.98 GB, spill 2.40 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 64 -> 52 s, peak JVM execution memory of a task 1062 -> 302 MB.

@@ -45,17 +45,17 @@ def recommend_businesses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def telling_terms_by_category(spark: SparkSession, tables_dir: str, n: int = TELLING_TERMS) -> DataFrame:
     """Per category and label, the words and word pairs that most set its reviews apart from the others.
 
-    Terms are counted per business before they meet its categories. The counts are written once
-    and ranked from both ends, so that each task passes on only its best terms of a category.
+    Each text brings the categories of its business, so that its terms are counted straight into
+    their totals: counts per business would be far more rows to hold and pass on. The totals are
+    written once and ranked from both ends, so that each task passes on only its best terms of a category.
     """
     texts = labelled(current_of(spark, tables_dir)).select("business_id", "label", "text")
-    terms = each_term(texts, "business_id", "label")
+    categories = (dimensions.business_categories(input_table(spark, tables_dir, "businesses"))
+                  .groupBy("business_id").agg(F.collect_list("category").alias("categories")))
+    terms = each_term(texts.join(categories, "business_id"), "categories", "label")
     counts = [F.count(F.when(F.col("label") == label, 1)).alias(name) for label, name in ((1.0, "positive"), (0.0, "negative"))]
-    of_business = terms.groupBy("business_id", "term").agg(*counts)
-    categories = dimensions.business_categories(input_table(spark, tables_dir, "businesses"))
     totals = replace_table(
-        of_business.join(categories, "business_id").groupBy("category", "term")
-        .agg(F.sum("positive").alias("positive"), F.sum("negative").alias("negative"))
+        terms.select(F.explode("categories").alias("category"), "term", "label").groupBy("category", "term").agg(*counts)
         .withColumn("ratio", (F.col("positive") + 1) / (F.col("negative") + 1)), new_run_dir(spark, "category_terms"))
 
     def ranked(label: float, order) -> DataFrame:

@@ -12,6 +12,8 @@ from revlens.operators import taste
 from revlens.operators.influence import influence
 from revlens.plans import insights, queries
 from revlens.plans.inputs import current_of, stored_current_of
+from revlens.sources.keyed import replace_table
+from revlens.sources.tables import SCHEMAS
 from tests.helpers import most_join_rows
 
 
@@ -123,3 +125,24 @@ def test_what_a_famous_friend_likes_is_counted_once(spark):
         want |= {(user, rank): (b, -n) for rank, (n, b) in enumerate(order, 1)}
     assert {k: v for k, v in got.items() if k[0] != "star"} == want
     assert most_join_rows(found) < size * size / 2
+
+
+def test_telling_terms_are_counted_once_for_all_categories(spark, tmp_path, monkeypatch):
+    # Made-up reviews: one without text, one without stars, one of an unknown business and copies.
+    reviews = [("r1", "u1", "b1", "5", "Good, good soup!"), ("r2", "u2", "b1", "1", "bad soup"), ("r3", "u1", "b2", "4", "soup"),
+               ("r4", "u1", "b3", "5", "no category"), ("r5", "u1", "b9", "5", "unknown"), ("r6", "u3", "b1", "5", None),
+               ("r7", "u4", "b1", None, "unlabelled"), ("r8", "u5", "b2", "1", " the ! "), ("r2", "u2", "b1", "1", "bad soup")]
+    businesses = [("b1", "Food, Bars , Food,"), ("b2", "Bars"), ("b3", None), ("b2", "Bars")]
+    for name, rows, columns in (("reviews", reviews, ["review_id", "user_id", "business_id", "stars", "text"]),
+                                ("businesses", businesses, ["business_id", "categories"])):
+        given = [tuple(dict(zip(columns, row, strict=True)).get(c) for c in SCHEMAS[name].names) for row in rows]
+        spark.createDataFrame(given, SCHEMAS[name]).write.parquet(str(tmp_path / f"{name}.parquet"))
+    stored = []
+    monkeypatch.setattr(insights, "replace_table", lambda df, path: stored.append(df) or replace_table(df, path))
+    got = [(r["category"], r["label"], r["rank"], r["term"], r["positive"], r["negative"])
+           for r in insights.telling_terms_by_category(spark, str(tmp_path), n=2).collect()]
+    assert sorted(got) == [
+        ("Bars", 0.0, 1, "bad", 0, 1), ("Bars", 0.0, 2, "bad soup", 0, 1), ("Bars", 1.0, 1, "good", 2, 0), ("Bars", 1.0, 2, "good good", 1, 0),
+        ("Food", 0.0, 1, "bad", 0, 1), ("Food", 0.0, 2, "bad soup", 0, 1), ("Food", 1.0, 1, "good", 2, 0), ("Food", 1.0, 2, "good good", 1, 0)]
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert len([line for line in plan if "Aggregate [" in line and "term#" in line]) == 1

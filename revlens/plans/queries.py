Vocabulary: count terms and texts from one plain list (bigram_vocabulary)

Symptom: Counting terms takes more CPU than splitting the texts into terms.
Evidence: Over 360,000 reviews the step that splits and counts took almost all of the time. Of about 94 CPU seconds there, counting took half: it built two lists of structs for every text, by functions that Spark does not compile.
Fix: The different terms of a text now stand behind all its terms in one list. Their place in it tells occurrences from texts, and all of it is compiled.
Effect: at 1 GB of input CPU 931 -> 820 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 63 -> 53 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 4527 -> 3449 s, shuffle 3.53 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.88 GB, longest task 69 -> 52 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 923 -> 798 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 62 -> 50 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -405,20 +405,18 @@ def idf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bigram_vocabulary(spark: SparkSession, tables_dir: str, max_terms: int = MODEL_BUCKETS) -> DataFrame:
     """Terms by occurrences (then code point order), with counts and a 0-based index.
 
-    Occurrences and per-document presence are exploded side by side and
-    summed in one partial aggregate per term. The totals are then sorted by
+    A text's terms are listed with its different terms behind them, so one pass
+    counts both occurrences and texts. The totals are then sorted by
     ranges, each range numbers its own rows, and the sizes of the ranges before
     it give its first index, so no task sees more than its range.
     """
-    docs = text_terms(documents_of(spark, tables_dir)).select("terms")
-    marks = F.concat(
-        F.transform("terms", lambda t: F.struct(t.alias("term"), F.lit(1).alias("occ"),
-                                                F.lit(0).alias("doc"))),
-        F.transform(F.array_distinct("terms"), lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"),
-                                                                  F.lit(1).alias("doc"))))
-    seen = docs.select(F.inline(marks))
-    totals = seen.groupBy("term").agg(F.sum("occ").cast("bigint").alias("term_count"),
-                                      F.sum("doc").cast("bigint").alias("doc_count"))
+    listed = (text_terms(documents_of(spark, tables_dir))
+              .select(F.size("terms").alias("length"),
+                      F.posexplode_outer(F.concat("terms", F.array_distinct("terms"))).alias("place", "term"))
+              .where(F.col("term").isNotNull()))
+    totals = listed.groupBy("term").agg(
+        F.count(F.when(F.col("place") < F.col("length"), 1)).alias("term_count"),
+        F.count(F.when(F.col("place") >= F.col("length"), 1)).alias("doc_count"))
     order = [F.col("term_count").desc(), F.col("term").asc()]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared_dir(spark)

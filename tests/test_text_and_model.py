@@ -184,6 +184,20 @@ def test_texts_are_split_once_for_their_terms(spark):
     assert "size(" not in terms._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_vocabulary_counts_occurrences_and_texts_in_one_plain_list(spark, tmp_path, monkeypatch):
+    # Made-up reviews with repeated words, a copy, a text without terms and one missing.
+    texts = {"r1": "soup, soup soup!", "r2": "Soup good", "r3": " the ! ", "r4": None, "r5": "good"}
+    rows = [tuple({"review_id": i, "text": texts[i]}.get(c) for c in REVIEW_SCHEMA.names) for i in [*texts, "r1"]]
+    spark.createDataFrame(rows, REVIEW_SCHEMA).write.parquet(str(tmp_path / "reviews.parquet"))
+    kind, counted = type(spark.range(1)), []
+    plain = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df: counted.append(df) or plain(df))
+    found = [tuple(r) for r in queries.bigram_vocabulary(spark, str(tmp_path), max_terms=4).collect()]
+    assert found == [("soup", 4, 2, 0), ("good", 2, 2, 1), ("soup soup", 2, 1, 2), ("soup good", 1, 1, 3)]
+    # A row for each occurrence is made without first building a list of structs.
+    assert "lambdafunction" not in counted[0]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_classifier_on_ready_features_is_that_of_the_pipeline(spark):
     # Made-up reviews.
     rows = spark.createDataFrame([("good food", 1.0), ("bad food", 0.0), ("good", 1.0)], "text string, label double")

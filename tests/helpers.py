@@ -51,13 +51,22 @@ def diff(left: Counter, right: Counter, limit: int = 5) -> str:
     return f"only in Spark: {only_left}\nonly in DuckDB: {only_right}"
 
 
+def _plan_nodes(node):
+    """The nodes of an executed plan, with those inside finished stages."""
+    name, children = node.getClass().getSimpleName(), node.children()
+    yield name, node
+    inner = "executedPlan" if name == "AdaptiveSparkPlanExec" else "plan" if name.endswith("QueryStageExec") else None
+    for below in [getattr(node, inner)()] if inner else [children.apply(i) for i in range(children.size())]:
+        yield from _plan_nodes(below)
+
+
 def most_join_rows(df):
     """The most rows that any join made while ``df`` was computed; ``df`` must have been collected."""
-    def most(node):
-        name, metrics = node.getClass().getSimpleName(), node.metrics()
-        found = [metrics.apply("numOutputRows").value()] if "Join" in name and metrics.contains("numOutputRows") else []
-        inner = {"AdaptiveSparkPlanExec": "executedPlan", "ShuffleQueryStageExec": "plan", "BroadcastQueryStageExec": "plan"}
-        below = [getattr(node, inner[name])()] if name in inner else []
-        children = node.children()
-        return max([0, *found, *map(most, below + [children.apply(i) for i in range(children.size())])])
-    return most(df._jdf.queryExecution().executedPlan())
+    return max([0, *(node.metrics().apply("numOutputRows").value() for name, node in _plan_nodes(df._jdf.queryExecution().executedPlan())
+                     if "Join" in name and node.metrics().contains("numOutputRows"))])
+
+
+def rows_dealt_by(df, column):
+    """How many rows were shuffled by ``column`` first while ``df`` was computed; ``df`` must have been collected."""
+    return sum(node.metrics().apply("shuffleRecordsWritten").value() for name, node in _plan_nodes(df._jdf.queryExecution().executedPlan())
+               if name == "ShuffleExchangeExec" and f"partitioning({column}#" in node.outputPartitioning().toString())

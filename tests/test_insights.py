@@ -14,7 +14,7 @@ from revlens.plans import insights, queries
 from revlens.plans.inputs import current_of, stored_current_of
 from revlens.sources.keyed import replace_table
 from revlens.sources.tables import SCHEMAS
-from tests.helpers import most_join_rows
+from tests.helpers import most_join_rows, rows_dealt_by
 
 
 def plain_influence(people, links, damping=0.85):
@@ -127,6 +127,29 @@ def test_what_a_famous_friend_likes_is_counted_once(spark):
     assert most_join_rows(found) < size * size / 2
 
 
+def test_users_without_famous_friends_are_counted_apart(spark):
+    # Made up: one user in ten follows a famous person; one shop is unknown and one listed person is no user.
+    people = [f"u{i:02}" for i in range(60)]
+    links = [(people[i], people[(i + k) % 60]) for i in range(60) for k in (1, 2, 3)]
+    links += [(u, "star") for u in people[::10]] + [("outsider", "star"), ("outsider", "u01"), ("u05", "nobody")]
+    likes = [(people[i], f"b{(i * k) % 25:02}", label) for i in range(60) for k, label in ((1, 1.0), (2, 0.0), (7, 1.0), (11, None))]
+    likes = list({(u, b): (u, b, label) for u, b, label in [*likes, *(("star", f"b{i:02}", 1.0) for i in range(0, 30, 2))]}.values())
+    shops = [f"b{i:02}" for i in range(28) if i != 4]
+    found = taste.businesses_friends_like(
+        spark.createDataFrame([(u,) for u in people], "user_id string"), spark.createDataFrame(links, "user_id string, friend_id string"),
+        spark.createDataFrame(likes, "user_id string, business_id string, label double"),
+        spark.createDataFrame([(b, None if b == "b07" else b) for b in shops], "business_id string, name string"), n=4, famous=6)
+    got = {(r["user_id"], r["rank"]): (r["business_id"], r["name"], r["friends"]) for r in found.collect()}
+    want = {}
+    for user in people:
+        friends = {v for u, v in links if u == user}
+        counts = Counter(b for u, b, label in likes if u in friends and label == 1 and b in shops)
+        order = sorted((-n, b) for b, n in counts.items() if b not in {b for u, b, _ in likes if u == user})[:4]
+        want |= {(user, rank): (b, None if b == "b07" else b, -n) for rank, (n, b) in enumerate(order, 1)}
+    assert got == want
+    assert rows_dealt_by(found, "circle") < 150
+
+
 def test_telling_terms_are_counted_once_for_all_categories(spark, tmp_path, monkeypatch):
     # Made-up reviews: one without text, one without stars, one of an unknown business and copies.
     reviews = [("r1", "u1", "b1", "5", "Good, good soup!"), ("r2", "u2", "b1", "1", "bad soup"), ("r3", "u1", "b2", "4", "soup"),
